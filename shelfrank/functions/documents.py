@@ -34,7 +34,7 @@ def csv_records(text: Column) -> Column:
 
     A byte order mark and empty lines are skipped. Quoted fields may hold commas, line breaks and doubled quotes.
     """
-    records = F.regexp_extract_all(F.regexp_replace(text, r"\A﻿", ""), F.lit(_RECORD))
+    records = F.regexp_extract_all(F.regexp_replace(text, r"\A\ufeff", ""), F.lit(_RECORD))
     return F.transform(F.array_remove(records, ""), _csv_fields)
 
 

@@ -145,7 +145,8 @@ class _ShardedIndex:
         lane_count = F.least(F.ceil(load / broadcast_limit(spark)), F.count("*"))
         lanes = F.broadcast(materialize(visits.groupBy("shard").agg(lane_count.alias("lanes"))))
         dealt = visits.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("query_id"), "lanes"))
-        copied = self._shards.join(lanes, "shard").withColumn("lane", every_lane())
+        # The queries may be the products themselves; new column identities keep the two sides apart.
+        copied = self._shards.toDF(*self._shards.columns).join(lanes, "shard").withColumn("lane", every_lane())
         asked, shards = (
             side.drop("lanes").repartition(shuffle_partitions(spark), "shard", "lane").groupBy("shard", "lane")
             for side in (dealt, copied)

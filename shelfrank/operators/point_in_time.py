@@ -29,6 +29,7 @@ class _History:
 
     def __init__(self, events: DataFrame, entity: Entity) -> None:
         self._entity = entity
+        self._steps = min(8 * shuffle_partitions(events.sparkSession), _MAX_PERIODS)
         self._terms = {
             "events": F.lit(1),
             "ratings": F.col("rating").isNotNull().cast("int"),
@@ -45,8 +46,7 @@ class _History:
 
     def _find_cuts(self, events: DataFrame) -> DataFrame:
         """Per hot key, the ``row_seq`` values that divide its own events into periods of about equal size."""
-        key = self._entity.key
-        steps = min(16 * shuffle_partitions(events.sparkSession), _MAX_PERIODS)
+        key, steps = self._entity.key, self._steps
         quantiles = F.percentile_approx("row_seq", [step / steps for step in range(steps)], 4 * steps)
         periods = F.least("lanes", F.lit(steps))
         cuts = F.transform(
@@ -60,9 +60,13 @@ class _History:
         )
 
     def _with_period(self, events: DataFrame, how: str) -> DataFrame:
-        passed = F.array_size(F.filter("cuts", lambda cut: cut < F.col("row_seq")))
-        joined = events.join(F.broadcast(self._cuts), self._entity.key, how)
-        return joined.withColumn("period", F.coalesce(passed, F.lit(0))).drop("cuts")
+        """Add ``period``, the number of its key's cuts that a row lies beyond, by an unrolled binary search."""
+        rows = events.join(F.broadcast(self._cuts), self._entity.key, how).withColumn("period", F.lit(0))
+        for power in reversed(range((self._steps - 1).bit_length())):
+            further = F.col("period") + 2**power
+            is_beyond = F.get("cuts", further - 1) < F.col("row_seq")
+            rows = rows.withColumn("period", F.when(is_beyond, further).otherwise(F.col("period")))
+        return rows.drop("cuts")
 
     def attach(self, events: DataFrame) -> DataFrame:
         """Add the entity's two features to ``events``."""

@@ -13,7 +13,7 @@ from shelfrank.streaming.requests import RequestDesk
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interactions without re-sent copies."""
     job = DistinctInteractions(spark, scratch_path(spark, "distinct_interactions"))
-    return job.drain(stream_table(spark, data_dir, "raw_interactions")).table.read()
+    return job.drain(stream_table(spark, data_dir, "raw_interactions")).interactions()
 
 
 def stream_item_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrank.operators.joins import broadcast_if_small
 from shelfrank.operators.ordering import last_per_key
 from shelfrank.runtime import materialize
+from shelfrank.sources import filesystem
 from shelfrank.sources.tables import small_table, stored_or_empty
 from shelfrank.store.journal import Journal
 
@@ -18,18 +19,39 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         self._spark, self._path, self._schema, self._partition_by = spark, path, schema, partition_by
+        self._columns = T.StructType.fromDDL(schema).names
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add the rows of one batch."""
-        numbered = rows.select(*T.StructType.fromDDL(self._schema).names, F.lit(batch_no).alias("batch_no"))
+        numbered = rows.select(*self._columns, F.lit(batch_no).alias("batch_no"))
         writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._partition_by, "batch_no").parquet(self._path)
 
-    def read(self, batch_no: int | None = None) -> DataFrame:
-        """The rows of all batches, or of one."""
-        rows = stored_or_empty(self._spark, self._path, f"{self._schema}, batch_no bigint")
-        rows = rows if batch_no is None else rows.where(F.col("batch_no") == batch_no)
-        return rows.select(*T.StructType.fromDDL(self._schema).names)
+    def exists(self) -> bool:
+        """Whether any batch has been added."""
+        return filesystem.exists(self._spark, self._path)
+
+    def read(self, folders: Sequence[str] = ()) -> DataFrame:
+        """All rows, or those of some partition ``folders`` such as ``year=2026/month=01``; no others are listed."""
+        return self._scan(folders).select(*self._columns)
+
+    def unseen(self, rows: DataFrame, key: Sequence[str], batch_no: int, among: Column) -> DataFrame:
+        """Those of the stored or materialized ``rows`` whose ``key`` no other batch has added. Null equals null.
+
+        ``rows`` must hold each key once. Only earlier rows that meet ``among`` are searched, so a condition that
+        every copy must meet keeps most of the history unread. A small batch is matched without shuffling the rest.
+        """
+        row_key = F.struct(*key).alias("row_key")
+        earlier = self._scan().where(among & (F.col("batch_no") != batch_no)).select(row_key)
+        known = earlier.join(broadcast_if_small(rows.select(row_key)), "row_key", "semi")
+        return rows.select("*", row_key).join(materialize(known), "row_key", "anti").drop("row_key")
+
+    def _scan(self, folders: Sequence[str] = ()) -> DataFrame:
+        schema = f"{self._schema}, batch_no bigint"
+        if not folders:
+            return stored_or_empty(self._spark, self._path, schema)
+        paths = (f"{self._path}/{folder}" for folder in folders)
+        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*paths)
 
 
 class KeyedTable:

@@ -13,24 +13,38 @@ from shelfrank.schemas import INTERACTION_COLUMNS, INTERACTION_TEXT
 from shelfrank.store.batch_tables import AppendTable, KeyedTable
 from shelfrank.streaming.job import StreamJob
 
+# The 2,400 months that get a folder of their own. Rows with any other event time share one.
+_MONTH = "^(19|20)[0-9]{2}-(0[1-9]|1[0-2])$"
+
 
 def _count_if(condition: Column, weight: Column | int = 1) -> Column:
     return F.when(condition, weight).otherwise(0)
 
 
 class DistinctInteractions(StreamJob):
-    """Appends each distinct interaction once. The state holds one fixed-size digest per row, however long its text."""
+    """Appends each distinct interaction once, however long after the first a copy arrives.
+
+    The stored table is the only memory. Copies share their event time, so a batch is compared with its own event
+    months alone. Streaming ``dropDuplicates`` would hold every row as state and send all copies of one to one task.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.table = AppendTable(spark, f"{root}/interactions", INTERACTION_TEXT)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        digest = F.unhex(F.sha2(F.to_json(F.array(*INTERACTION_COLUMNS)), 256))
-        return stream.select(*INTERACTION_COLUMNS, digest.alias("digest")).dropDuplicates(["digest"])
+        self._table = AppendTable(spark, f"{root}/interactions", f"{INTERACTION_TEXT}, month string", ["month"])
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.append(batch, batch_no)
+        month = F.col("event_timestamp").substr(1, 7)
+        month = F.when(month.rlike(_MONTH), month).otherwise("other").alias("month")
+        rows = batch.select(*INTERACTION_COLUMNS).distinct().select("*", month)
+        if self._table.exists():
+            rows = materialize(rows)
+            months = [row.month for row in rows.select("month").distinct().collect()]
+            rows = self._table.unseen(rows, INTERACTION_COLUMNS, batch_no, among=F.col("month").isin(months))
+        self._table.append(rows, batch_no)
+
+    def interactions(self) -> DataFrame:
+        """The distinct interactions so far."""
+        return self._table.read().drop("month")
 
 
 class LiveItemFeatures(StreamJob):

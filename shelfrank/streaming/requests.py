@@ -5,28 +5,32 @@ from pyspark.sql import functions as F
 
 from shelfrank.model.factors import FactorModel
 from shelfrank.model.recommend import Recommender, ranked_rows
-from shelfrank.runtime import run_together
+from shelfrank.runtime import materialize, run_together
 from shelfrank.store.batch_tables import AppendTable
 from shelfrank.streaming.job import StreamJob
 
 
 class RequestDesk(StreamJob):
-    """Answers each ``request_id`` once. Requests of unknown users or with a negative ``k`` go to ``refusals``."""
+    """Appends the products for each new ``request_id`` to ``answers``, and the request with its status to ``log``.
+
+    The log shows who asked in vain, and is how a repeated delivery is recognised.
+    """
 
     def __init__(self, spark: SparkSession, root: str, model: FactorModel) -> None:
         super().__init__(spark, root)
         self._recommender = Recommender(model)
         answer = "request_id bigint, rank_no int, user_id string, product_id string, score double"
         self.answers = AppendTable(spark, f"{root}/answers", answer)
-        self.refusals = AppendTable(spark, f"{root}/refusals", "request_id bigint, user_id string, status string")
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["request_id"])
+        self.log = AppendTable(spark, f"{root}/log", "request_id bigint, user_id string, status string")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
+        if self.log.exists():
+            batch = materialize(batch.distinct())
+            lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
+            batch = self.log.unseen(batch, ["request_id"], batch_no, F.col("request_id").between(lowest, highest))
         answered = self._recommender.answer(batch)
         run_together(
             self.spark,
             lambda: self.answers.append(ranked_rows(answered, "request_id", "user_id"), batch_no),
-            lambda: self.refusals.append(answered.where(F.col("status") != "ok"), batch_no),
+            lambda: self.log.append(answered, batch_no),
         )

@@ -1,7 +1,9 @@
 """Comparison of Spark results with DuckDB's, as multisets of rows."""
 
+import contextlib
 import importlib
 import importlib.util
+import io
 import math
 from collections.abc import Iterable, Sequence
 from typing import Any
@@ -22,6 +24,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement over a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def statements() -> dict[str, str]:
     """The SQL of every job that has some: the constant of the job's name in the module beside it."""
     found = {}
@@ -55,6 +63,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(actual, rows_of(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type))
