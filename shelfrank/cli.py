@@ -20,7 +20,7 @@ from shelfrank.queries import all_queries
 from shelfrank.runtime import build_session
 from shelfrank.sources.datasets import FilmFiles, ShopExports
 from shelfrank.sources.endpoints import FeedClient
-from shelfrank.sources.tables import save_table, small_table
+from shelfrank.sources.tables import small_table
 from shelfrank.store.feature_store import LATEST
 from shelfrank.streaming.feed import POLL_INTERVAL, FeedPoller
 
@@ -112,7 +112,7 @@ def _requests(spark: SparkSession, options: argparse.Namespace, asked: Sequence[
 def _deliver(rows: DataFrame, output: str | None) -> None:
     """Write all rows to ``output``, or else print the first ones as JSON lines."""
     if output:
-        save_table(rows, output)
+        rows.write.parquet(output)
         return
     shown = rows.take(_SHOWN_ROWS + 1)
     for row in shown[:_SHOWN_ROWS]:
@@ -136,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         if workspace:
             sub.add_argument("--workspace", required=True, help="the folder that holds everything the jobs store")
         if output:
-            sub.add_argument("--output", help="a Parquet table to replace with the result, instead of printing it")
+            sub.add_argument("--output", help="a new folder to write the result to as Parquet, instead of printing it")
         return sub
 
     sub = add(daily)

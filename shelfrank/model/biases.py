@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import lookup_join
+from shelfrank.operators.joins import join_both_sides, lookup_join
 from shelfrank.runtime import materialize
 from shelfrank.store.saved_model import SavedModel
 
@@ -44,7 +44,7 @@ class BiasModel(SavedModel):
 
     def predict(self, events: DataFrame) -> DataFrame:
         """Add a ``prediction`` from 1 to 5. An unknown user or product has no offset."""
-        rows = _attach(_attach(events, self.products, "product"), self.users, "user")
+        rows = join_both_sides(events, self.users, self.products, "left", salt="row_seq")
         estimate = self.mean + F.zeroifnull("user_bias") + F.zeroifnull("product_bias")
         clipped = F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
         return rows.select(*events.columns, clipped.alias("prediction"))

@@ -1,10 +1,11 @@
 """The search that one task runs on one shard of the catalogue; see :mod:`shelfrank.model.search`.
 
-Everything is ranked by ``(cost, product id)``, lowest first. Bounds and costs add their terms in the same order, and
-rounding is monotonic, so a bound never exceeds a cost in its box and ties are decided exactly.
+Products rank by cost and then by id, lowest first. Both are held in one complex number, the cost as its real part and
+the id's position as its imaginary part, because NumPy orders complex numbers by exactly that rule. A box has such a
+key too, from its bound and its first id, and no product inside can rank before it. Bounds and costs add their terms
+in the same order and rounding is monotonic, so this holds for ties as well.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -15,8 +16,12 @@ import pyarrow.compute as pc
 from shelfrank.model.arrays import owners, to_lists, to_matrix
 
 # The most numbers in one working array.
-WORKING_CELLS = 1 << 19
-_MIN_BOX_SIZE = 16
+WORKING_CELLS = 1 << 17
+
+# Each box holds this many smaller boxes or products; a power of two.
+_FANOUT = 4
+# The number of boxes per level that a query follows on its first try. It doubles with each further one.
+_FIRST_WIDTH = 8
 
 
 class Cost(NamedTuple):
@@ -26,8 +31,8 @@ class Cost(NamedTuple):
     best: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
     def bounds(self, queries: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """For each query and each box from ``low`` to ``high``, the least cost of any point inside."""
-        parts = zip(queries.T[:, :, None], low.T, high.T)
+        """For each query, the least cost within each box. The first axis of the corners is the component."""
+        parts = zip(queries.T[:, :, None], low, high)
         return sum(self.term(query, self.best(query, start, end)) for query, start, end in parts)
 
 
@@ -36,91 +41,106 @@ NEGATED_SCORE = Cost(term=lambda query, value: -query * value, best=lambda query
 SQUARED_DISTANCE = Cost(term=lambda query, value: np.square(query - value), best=np.clip)
 
 
-def precedes(cost: np.ndarray, position: np.ndarray, other_cost: np.ndarray, other_position: np.ndarray) -> np.ndarray:
-    """Whether the first entry ranks before the other."""
-    return (cost < other_cost) | ((cost == other_cost) & (position < other_position))
+class _Level(NamedTuple):
+    """The boxes of one size: their corners by component, and the lowest position in each."""
+
+    low: np.ndarray
+    high: np.ndarray
+    first: np.ndarray
+
+    def enclosing(self) -> "_Level":
+        starts = np.arange(0, len(self.first), _FANOUT)
+        low, high = np.minimum.reduceat(self.low, starts, axis=1), np.maximum.reduceat(self.high, starts, axis=1)
+        return _Level(low, high, np.minimum.reduceat(self.first, starts))
 
 
 class BoxSearch:
-    """A table of ``product_id`` and ``factors``, packed into small boxes of neighbouring vectors."""
+    """A table of ``product_id`` and ``factors``, packed into nested boxes of neighbouring vectors."""
 
     def __init__(self, products: pa.Table, rank: int, cost: Cost) -> None:
         products = products.sort_by("product_id")
-        vectors = to_matrix(products["factors"], rank)
         self._ids, self._rank, self._cost = products["product_id"].combine_chunks(), rank, cost
 
-        size = max(math.isqrt(len(vectors)) // 2, _MIN_BOX_SIZE)
-        boxes = sorted(_pack(vectors, np.arange(len(vectors)), size), key=np.min)
-        # Positions follow the order of the ids. A box that is not full repeats its members; the repeats are masked.
-        self._members = np.array([np.resize(box, size) for box in boxes], dtype=np.intp).reshape(-1, size)
-        self._is_member = np.arange(size) < np.array([len(box) for box in boxes]).reshape(-1, 1)
-        self._first = self._members.min(axis=1)
-        self._components = np.ascontiguousarray(vectors.T[:, self._members])
-        self._low, self._high = self._components.min(axis=2).T, self._components.max(axis=2).T
+        components = np.ascontiguousarray(to_matrix(products["factors"], rank).T)
+        positions = _spatial_order(components)
+        points = components.take(positions, axis=1)
+        self._levels = [_Level(points, points, positions)]
+        while len(self._levels[0].first) > _FANOUT * _FIRST_WIDTH:
+            self._levels.insert(0, self._levels[0].enclosing())
 
     def answer(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Turn ``query_id``, ``factors``, ``k`` and ``excluded`` into ``query_id`` and the ranked ``hits``."""
-        depths = np.clip(np.asarray(queries["k"]), 0, len(self._ids))
-        load = np.cumsum(len(self._members) + depths) // WORKING_CELLS
-        starts = np.flatnonzero(np.diff(load, prepend=-1))
-        for start, stop in zip(starts, [*starts[1:], len(depths)]):
-            part = queries.slice(start, stop - start)
-            owner, position, cost = self._best(
-                to_matrix(part["factors"], self._rank), depths[start:stop], self._exclusion_keys(part["excluded"])
-            )
-            hits = pa.StructArray.from_arrays([pa.array(cost), self._ids.take(position)], ["cost", "product_id"])
-            lengths = np.bincount(owner, minlength=part.num_rows)
-            yield part.select(["query_id"]).append_column("hits", to_lists(lengths, hits))
-
-    def _exclusion_keys(self, excluded: pa.ListArray) -> np.ndarray:
-        """The excluded pairs as sorted numbers, with a last one that is above them all."""
-        position = np.asarray(pc.index_in(pc.list_flatten(excluded), self._ids).fill_null(-1))
-        keys = (owners(excluded) * len(self._ids) + position)[position >= 0]
-        return np.append(np.sort(keys), np.iinfo(np.int64).max)
-
-    def _best(self, queries: np.ndarray, depths: np.ndarray, excluded: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Query number, position and cost of every query's best entries, in ranking order.
+        """Turn ``query_id``, ``factors``, ``k`` and ``excluded`` into ``query_id`` and the ranked ``hits``.
 
-        Each query opens boxes from its most promising one on, twice as many in every round, until the next cannot
-        beat the last entry of its list.
+        A query follows only its most promising boxes on each level. Its list is exact if it ends before the best box
+        that was passed over. The other queries try again with more boxes, if need be with all.
         """
-        found = (np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))
-        bounds = self._cost.bounds(queries, self._low, self._high)
-        last_cost, last_position = np.full(len(queries), np.inf), np.full(len(queries), -1)
-        active, boxes_per_round = np.flatnonzero(depths > 0), 1
-        while active.size:
-            entries = [found]
-            while active.size and len(entries) <= boxes_per_round:
-                box = bounds[active].argmin(axis=1)
-                promising = precedes(bounds[active, box], self._first[box], last_cost[active], last_position[active])
-                active, box = active[promising], box[promising]
-                bounds[active, box] = np.inf
-
-                parts = zip(queries[active].T[:, :, None], self._components)
-                cost, position = sum(self._cost.term(query, values[box]) for query, values in parts), self._members[box]
-                enters = precedes(cost, position, last_cost[active, None], last_position[active, None])
-                row, column = np.nonzero(enters & self._is_member[box])
-                entries.append((active[row], position[row, column], cost[row, column]))
-
-            owner, position, cost = map(np.concatenate, zip(*entries))
-            keys = owner * len(self._ids) + position
-            order = np.flatnonzero(excluded[np.searchsorted(excluded, keys)] != keys)
-            order = order[np.lexsort((position[order], cost[order], owner[order]))]
-            place = np.arange(len(order)) - np.searchsorted(owner[order], owner[order]) + 1
-            kept, last = order[place <= depths[owner[order]]], order[place == depths[owner[order]]]
-            found = (owner[kept], position[kept], cost[kept])
-            last_cost[owner[last]], last_position[owner[last]] = cost[last], position[last]
-            boxes_per_round *= 2
-        return found
-
-
-def _pack(vectors: np.ndarray, members: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Halve ``members`` along their widest component until each part fits a box. Equal vectors split by id."""
-    if len(members) > size:
-        points = vectors[members]
-        ordered = members[np.lexsort((members, points[:, np.ptp(points, axis=0).argmax()]))]
-        half = size * math.ceil(len(members) / size / 2)
-        yield from _pack(vectors, ordered[:half], size)
-        yield from _pack(vectors, ordered[half:], size)
-    elif len(members):
-        yield members
+        vectors, excluded = to_matrix(queries["factors"], self._rank), self._excluded_pairs(queries["excluded"])
+        depths = np.clip(np.asarray(queries["k"]), 0, len(self._ids))
+        is_open, width = np.ones(len(depths), dtype=bool), _FIRST_WIDTH
+        while is_open.any():
+            due = np.flatnonzero(is_open & (depths <= width))
+            step = max(WORKING_CELLS // (width * _FANOUT), 1)
+            for start in range(0, len(due), step):
+                rows = due[start : start + step]
+                keys, passed_over = self._descend(vectors[rows], width)
+                certain = self._allowed(keys, keys < passed_over[:, None], rows, excluded)
+                lengths = np.minimum(np.isfinite(certain).sum(axis=1), depths[rows])
+                done = (lengths == depths[rows]) | np.isinf(passed_over)
+                is_open[rows[done]] = False
+                hits = self._hits(certain[done], lengths[done])
+                yield queries.select(["query_id"]).take(rows[done]).append_column("hits", hits)
+            width *= 2
+
+    def _descend(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the keys of the products in its ``width`` best boxes, and the best key of a box passed over."""
+        boxes = np.arange(len(self._levels[0].first))[None, :].repeat(len(queries), axis=0)
+        passed_over = np.full(len(queries), complex(np.inf))
+        for level in self._levels[:-1]:
+            if boxes.shape[1] > width:
+                keys = self._keys(queries, level, boxes)
+                order = np.argpartition(keys, width, axis=1)
+                passed_over = np.minimum(passed_over, keys[np.arange(len(keys)), order[:, width]])
+                boxes = np.take_along_axis(boxes, order[:, :width], axis=1)
+            boxes = (boxes[:, :, None] * _FANOUT + np.arange(_FANOUT)).reshape(len(queries), -1)
+        return self._keys(queries, self._levels[-1], boxes), passed_over
+
+    def _keys(self, queries: np.ndarray, level: _Level, boxes: np.ndarray) -> np.ndarray:
+        """The keys of each query's boxes. The last box of a level may not be full; its gaps cost infinitely much."""
+        low, high, first = (values.take(boxes, axis=-1, mode="clip") for values in level)
+        return np.where(boxes < len(level.first), self._cost.bounds(queries, low, high), np.inf) + 1j * first
+
+    def _excluded_pairs(self, excluded: pa.ListArray) -> np.ndarray:
+        """Query number and position of the excluded products as sorted numbers, and a last one above them all."""
+        position = np.asarray(pc.index_in(pc.list_flatten(excluded), self._ids).fill_null(-1))
+        pairs = (owners(excluded) * len(self._ids) + position)[position >= 0]
+        return np.append(np.sort(pairs), np.iinfo(np.int64).max)
+
+    def _allowed(self, keys: np.ndarray, wanted: np.ndarray, rows: np.ndarray, excluded: np.ndarray) -> np.ndarray:
+        """The ``wanted`` keys of the queries numbered ``rows`` that are not excluded; infinity for all others."""
+        pairs = (rows[:, None] * len(self._ids) + keys.imag.astype(np.int64))[wanted]
+        is_allowed = np.zeros_like(wanted)
+        is_allowed[wanted] = excluded[np.searchsorted(excluded, pairs)] != pairs
+        return np.where(is_allowed, keys, np.inf)
+
+    def _hits(self, keys: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        best = np.sort(keys, axis=1)[np.arange(keys.shape[1]) < lengths[:, None]]
+        fields = {"cost": pa.array(best.real), "product_id": self._ids.take(best.imag.astype(np.int64))}
+        return to_lists(lengths, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+
+def _spatial_order(components: np.ndarray) -> np.ndarray:
+    """The positions in an order in which every aligned run of a power of two is a compact box.
+
+    Runs are halved again and again along their widest component. Equal vectors are split by id.
+    """
+    count = components.shape[1]
+    order = np.arange(count)
+    for power in range(count.bit_length(), _FANOUT.bit_length() - 1, -1):
+        size, half = 2**power, 2 ** (power - 1)
+        whole = count - count % size
+        for runs in (order[:whole].reshape(-1, size), order[None, whole:]):
+            if runs.size > half:
+                points = components.take(runs, axis=1)
+                widest = points[np.ptp(points, axis=2).argmax(axis=0), np.arange(len(runs))]
+                runs[:] = np.take_along_axis(runs, np.argpartition(widest + 1j * runs, half, axis=1), axis=1)
+    return order

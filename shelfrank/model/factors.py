@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import dot, total
 from shelfrank.model.arrays import from_matrix, to_matrix
 from shelfrank.model.solvers import Rule
-from shelfrank.operators.joins import lookup_join
+from shelfrank.operators.joins import join_both_sides
 from shelfrank.store.saved_model import SavedModel
 
 DEFAULT_RANK = 3
@@ -33,16 +33,14 @@ class FactorModel(SavedModel):
         """
         users = self.users.withColumnRenamed("factors", "user_factors")
         products = self.products.withColumnRenamed("factors", "product_factors")
-        rows = lookup_join(rows, products, "product_id", "left", salt=salt or "user_id")
-        rows = lookup_join(rows, users, "user_id", "left", salt=salt or "product_id")
+        rows = join_both_sides(rows, users, products, "left", salt=salt)
         user, product = F.col("user_factors"), F.col("product_factors")
         added = {"user_known": user.isNotNull(), "product_known": product.isNotNull()}
         return rows.withColumns(added | {"score": dot(user, product, self.rank)}).drop(user, product)
 
     def known_seen(self) -> DataFrame:
         """The seen pairs whose user and product are both in the model."""
-        seen = lookup_join(self.seen, self.products.select("product_id"), "product_id", "semi", salt="user_id")
-        return lookup_join(seen, self.users.select("user_id"), "user_id", "semi", salt="product_id")
+        return join_both_sides(self.seen, self.users.select("user_id"), self.products.select("product_id"), "semi")
 
 
 def gram_matrix(side: DataFrame, rank: int) -> np.ndarray:

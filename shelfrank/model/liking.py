@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import add_up
 from shelfrank.operators.events import is_liked
-from shelfrank.operators.joins import lookup_join
+from shelfrank.operators.joins import join_both_sides, lookup_join
 from shelfrank.operators.prepare import SCALED_COLUMNS, UNKNOWN_CATEGORY, current_products, fit_scalings
 from shelfrank.runtime import materialize, run_together
 from shelfrank.store.saved_model import SavedModel
@@ -60,7 +60,7 @@ class LikingModel(SavedModel):
 
         # A training row is taken out of its own features. Otherwise they would give its label away.
         features = _features(own_events=1, own_offset=offset)
-        examples = _attach(events, users, products).select(
+        examples = join_both_sides(events, users, products, "left", salt="row_seq").select(
             array_to_vector(F.array(*features.values())).alias("features"), is_liked().cast("double").alias("label")
         )
         fitted = LogisticRegression(maxIter=50, tol=1e-4, regParam=1e-4).fit(examples)
@@ -72,7 +72,8 @@ class LikingModel(SavedModel):
         features = _features(own_events=0, own_offset=F.lit(0.0))
         log_odds = self.intercept + add_up(weight * features[name] for name, weight in self.weights.items())
         probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
-        return _attach(events, self.users, self.products).select(*events.columns, probability)
+        described = join_both_sides(events, self.users, self.products, "left", salt="row_seq")
+        return described.select(*events.columns, probability)
 
 
 def _describe_products(statistics: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -98,11 +99,6 @@ def _describe_products(statistics: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _attach(events: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    with_products = lookup_join(events, products, "product_id", "left", salt="row_seq")
-    return lookup_join(with_products, users, "user_id", "left", salt="row_seq")
-
-
 def _features(own_events: int, own_offset: Column) -> dict[str, Column]:
     features = {}
     for side in ("user", "product"):

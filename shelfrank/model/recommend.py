@@ -104,7 +104,8 @@ def candidate_summary(model: FactorModel) -> DataFrame:
     candidates = product_count - excluded
     unseen_sum = F.array(*(whole - F.zeroifnull(F.col("seen_sum")[i]) for i, whole in enumerate(catalog_sum)))
     # The difference carries rounding from the seen products; the best score brackets what the mean can be.
-    mean = F.least(F.try_divide(F.greatest(dot(F.col("factors"), unseen_sum, model.rank), best_score), candidates), best_score)
+    score_sum = F.greatest(dot(F.col("factors"), unseen_sum, model.rank), best_score)
+    mean = F.least(F.try_divide(score_sum, candidates), best_score)
     return (
         model.users.join(seen_sums, "user_id", "left")
         .join(best, "user_id", "left")

@@ -19,16 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.model.arrays import to_lists, to_matrix
-from shelfrank.model.box_search import WORKING_CELLS, BoxSearch, Cost, precedes
+from shelfrank.model.box_search import WORKING_CELLS, BoxSearch, Cost
 from shelfrank.operators.joins import broadcast_limit, every_lane, lookup_join, measure
 from shelfrank.operators.ordering import number_rows
-from shelfrank.runtime import materialize, shuffle_partitions
+from shelfrank.runtime import materialize, shuffle_partitions, spill
 
 _HITS = "array<struct<cost: double, product_id: string>>"
 _ANSWER = f"query_id string, hits {_HITS}"
 # About what one query, one of its hits or one excluded id takes on its way to or from a task.
 _ENTRY_BYTES = 32
-_ROUND_GROWTH = 4
+# Each pass lets a query visit this many times as many shards as it has visited so far.
+_REACH_GROWTH = 4
 
 
 class ProductIndex(Protocol):
@@ -90,13 +91,14 @@ class _ShardedIndex:
         self._boxes = products.sparkSession.sparkContext.broadcast(boxes.toArrow().sort_by("first_id"))
 
     def search(self, queries: DataFrame, excluded: DataFrame) -> DataFrame:
-        placed = lookup_join(excluded, self._shards.drop("factors"), "product_id", "inner", salt="query_id")
+        placed = lookup_join(spill(excluded), self._shards.drop("factors"), "product_id", "inner", salt="query_id")
         lists = materialize(placed.groupBy("query_id", "shard").agg(F.collect_list("product_id").alias("excluded")))
 
-        state = queries.withColumn("hits", F.array().cast(_HITS))
+        state = queries.repartition(shuffle_partitions(queries.sparkSession), "query_id")
+        state = state.withColumn("hits", F.array().cast(_HITS))
         finished, visited = [], 0
         while True:
-            reach = _ROUND_GROWTH * visited + 1
+            reach = _REACH_GROWTH * visited + 1
             state = materialize(state.withColumn("shards", self._promising_shards(visited, reach)))
             finished.append(state.where(F.size("shards") == 0).select("query_id", "hits"))
             state = state.where(F.size("shards") > 0)
@@ -115,17 +117,16 @@ class _ShardedIndex:
         @F.arrow_udf("array<bigint>")
         def route(factors: pa.Array, last_cost: pa.Array, last_id: pa.Array) -> pa.Array:
             boxes = shared.value
-            low, high = to_matrix(boxes["low"], rank), to_matrix(boxes["high"], rank)
-            queries, ceiling = to_matrix(factors, rank), np.asarray(last_cost)
-            shards_before_last = np.searchsorted(np.asarray(boxes["first_id"]), np.asarray(last_id))
+            low, high = to_matrix(boxes["low"], rank).T, to_matrix(boxes["high"], rank).T
+            queries = to_matrix(factors, rank)
+            # Keys as in a shard's own search; here the positions are those among the shards' first ids.
+            last_keys = np.asarray(last_cost) + 1j * np.searchsorted(np.asarray(boxes["first_id"]), np.asarray(last_id))
             lengths, chosen = [], []
-            for part in np.array_split(np.arange(len(queries)), len(queries) * len(low) // WORKING_CELLS + 1):
-                bounds = cost.bounds(queries[part], low, high)
-                order = np.argsort(bounds, axis=1, kind="stable")[:, start:stop]
-                bounds = np.take_along_axis(bounds, order, axis=1)
-                promising = precedes(bounds, order, ceiling[part, None], shards_before_last[part, None])
+            for part in np.array_split(np.arange(len(queries)), len(queries) * len(boxes) // WORKING_CELLS + 1):
+                keys = np.sort(cost.bounds(queries[part], low, high) + 1j * np.arange(len(boxes)))[:, start:stop]
+                promising = keys < last_keys[part, None]
                 lengths.append(promising.sum(axis=1))
-                chosen.append(order[promising])
+                chosen.append(keys.imag[promising].astype(np.int64))
             return to_lists(np.concatenate(lengths), boxes["shard"].combine_chunks().take(np.concatenate(chosen)))
 
         last = F.get("hits", F.col("k") - 1)

@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.events import both_sides
-from shelfrank.operators.joins import lookup_join
-from shelfrank.operators.prepare import ROW_ORDER
+from shelfrank.operators.events import PAIR, both_sides, rating_events
+from shelfrank.operators.joins import join_both_sides, lookup_join
+from shelfrank.operators.prepare import ROW_ORDER, SCALED_COLUMNS, Encoding, weighted_catalog, weighted_events
 from shelfrank.runtime import materialize, run_together
 
 INTERACTION_FEATURES = ("user_id", "product_id", "rating", "price_scaled", "popularity_scaled", "category_code")
@@ -73,9 +73,29 @@ def build_features(prepared: DataFrame) -> Features:
     users, items = run_together(
         rows.sparkSession, lambda: materialize(user_features(rows)), lambda: materialize(item_features(rows))
     )
-    with_items = lookup_join(rows, items, ITEM.key, "left", salt="row_seq")
-    with_both = lookup_join(with_items, users, USER.key, "left", salt="row_seq")
-    return Features(with_both.select(*ROW_ORDER, *FEATURE_COLUMNS), users, items)
+    table = join_both_sides(rows, users, items, "left", salt="row_seq")
+    return Features(table.select(*ROW_ORDER, *FEATURE_COLUMNS), users, items)
+
+
+def features_from_raw(interactions: DataFrame, products: DataFrame) -> Features:
+    """The same as ``build_features(prepare(interactions, products))``, for when the prepared rows are not stored.
+
+    All that is known of a product is put together on the catalogue first, which saves the events a pass and a join.
+    """
+    events = rating_events(interactions).select("row_seq", *PAIR, "rating")
+
+    def product_side() -> tuple[DataFrame, DataFrame]:
+        catalog = weighted_catalog(item_features(events).withColumnRenamed(ITEM.count, "weight"), products.drop("name"))
+        totals = catalog.groupBy(ITEM.key).agg(F.max(ITEM.mean).alias(ITEM.mean), F.sum("weight").alias(ITEM.count))
+        items, encoding = run_together(events.sparkSession, lambda: materialize(totals), lambda: Encoding.fit(catalog))
+        records = encoding.apply(catalog).select(ITEM.key, "record_seq", *SCALED_COLUMNS.values(), "category_code")
+        return items, materialize(lookup_join(records, items, ITEM.key, "inner", salt="record_seq"))
+
+    (items, records), users = run_together(
+        events.sparkSession, product_side, lambda: materialize(user_features(weighted_events(interactions, products)))
+    )
+    table = join_both_sides(events, users, records, "left", salt="row_seq")
+    return Features(table.select(*ROW_ORDER, *FEATURE_COLUMNS), users, items)
 
 
 def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A table is broadcast only after its size has been measured. Beyond the limit, ho
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrank.functions.numbers import add_up, total
-from shelfrank.runtime import materialize, shuffle_partitions
+from shelfrank.runtime import materialize, run_together, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.shelfrank.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -91,9 +92,9 @@ class SaltedFacts:
     its rows the same way.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str], salt: str) -> None:
+    def __init__(self, facts: DataFrame, keys: Sequence[str], salt: str, hot: DataFrame | None = None) -> None:
         self._keys = list(keys)
-        self._hot = hot_keys(facts, keys)
+        self._hot = hot_keys(facts, keys) if hot is None else hot
         self._dealt = self._with_lanes(facts).withColumn("lane", F.pmod(F.xxhash64(salt), "lanes")).drop("lanes")
 
     def join(self, lookup: DataFrame, how: str) -> DataFrame:
@@ -123,9 +124,33 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     A small lookup is broadcast, and a large one goes through :class:`SaltedFacts`. Measuring it takes a pass of its
     own, so pass a stored or materialized table.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"A lookup join cannot be of type {how!r}")
+    _check_join_type(how)
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     return SaltedFacts(facts, keys, salt).join(lookup, how)
+
+
+def join_both_sides(
+    facts: DataFrame, users: DataFrame, products: DataFrame, how: str, *, salt: str | None = None
+) -> DataFrame:
+    """A :func:`lookup_join` on ``product_id`` and one on ``user_id``. Facts that repeat a pair need a ``salt``.
+
+    Hot users are looked for in ``facts`` themselves, so that the first join is not computed twice.
+    """
+    _check_join_type(how)
+    sides = {"product_id": (products, "user_id"), "user_id": (users, "product_id")}
+    are_small = run_together(facts.sparkSession, *(partial(is_small, lookup) for lookup, _ in sides.values()))
+    joined = facts
+    for small, (key, (lookup, other_key)) in zip(are_small, sides.items()):
+        if small:
+            joined = joined.join(F.broadcast(lookup), key, how)
+        else:
+            joined = SaltedFacts(joined, [key], salt or other_key, hot_keys(facts, [key])).join(lookup, how)
+    return joined
+
+
+def _check_join_type(how: str) -> None:
+    # A join that keeps unmatched lookup rows would return them once per lane.
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"A lookup join cannot be of type {how!r}")

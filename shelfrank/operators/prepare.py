@@ -41,12 +41,17 @@ def current_products(products: DataFrame) -> DataFrame:
     return last_per_key(typed_products(products), ["product_id"], ["record_seq"])
 
 
-def weighted_catalog(events: DataFrame, products: DataFrame) -> DataFrame:
-    """The records of all products that have events, each with the number of those events as its ``weight``.
+def event_counts(events: DataFrame) -> DataFrame:
+    """The number of events of each product as its ``weight``."""
+    return events.groupBy("product_id").agg(F.count("*").alias("weight"))
+
+
+def weighted_catalog(weights: DataFrame, products: DataFrame) -> DataFrame:
+    """The records of the products in ``weights``, such as :func:`event_counts`, each with that table's columns.
 
     A product that the catalogue lacks gets a record without values. Null categories become ``Unknown``.
     """
-    weights = materialize(events.groupBy("product_id").agg(F.count("*").alias("weight")))
+    weights = materialize(weights)
     listed = lookup_join(typed_products(products), weights, "product_id", "inner", salt="record_seq")
     unlisted = weights.join(products.select("product_id").distinct(), "product_id", "anti")
     records = listed.unionByName(unlisted, allowMissingColumns=True)
@@ -93,7 +98,7 @@ def prepare(interactions: DataFrame, products: DataFrame, encoding: Encoding | N
     events = rating_events(interactions)
     if dict(events.dtypes)["event_timestamp"] == "string":
         events = events.withColumn("event_timestamp", to_timestamp(F.col("event_timestamp")))
-    catalog = weighted_catalog(events, products)
+    catalog = weighted_catalog(event_counts(events), products)
     records = materialize((encoding or Encoding.fit(catalog)).apply(catalog))
     return lookup_join(events, records, "product_id", "inner", salt="row_seq").select(*PREPARED_COLUMNS)
 

@@ -33,7 +33,7 @@ def approx_sparsity(events: DataFrame) -> DataFrame:
 
 
 def approx_medians(events: DataFrame, products: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """For price and popularity, an observed value whose rank among the prepared rows is within ``rank_error`` of half."""
+    """For price and popularity, a value whose rank among the prepared rows is within ``rank_error`` of half."""
     values = typed_products(products).select("product_id", *SCALED_COLUMNS)
     summaries = (
         F.struct(

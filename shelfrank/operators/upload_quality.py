@@ -26,7 +26,7 @@ def schema_drift(uploads: DataFrame) -> DataFrame:
 def csv_file_verdicts(uploads: DataFrame) -> DataFrame:
     """Per interaction file, its fault counts and ``passed``. A header-only file can pass; an empty one cannot."""
 
-    def judge(records: Column) -> Column:
+    def count_faults(records: Column) -> Column:
         header = F.get(records, 0)
         rows = F.transform(
             F.slice(records, 2, F.size(records)),
@@ -34,7 +34,7 @@ def csv_file_verdicts(uploads: DataFrame) -> DataFrame:
         )
         return let(rows, lambda cells: _counts(INTERACTIONS, header, cells, as_text=lambda cell: cell))
 
-    return _verdicts(uploads, INTERACTIONS, let(csv_records(F.col("file_text")), judge))
+    return _verdicts(uploads, INTERACTIONS, let(csv_records(F.col("file_text")), count_faults))
 
 
 def json_file_verdicts(uploads: DataFrame) -> DataFrame:
@@ -46,13 +46,13 @@ def json_file_verdicts(uploads: DataFrame) -> DataFrame:
     def cell(value: Column) -> Column:
         return F.when(~F.is_variant_null(value), value)
 
-    def judge(records: Column, keys: Column) -> Column:
+    def count_faults(records: Column, keys: Column) -> Column:
         rows = F.transform(records, lambda record: F.transform(keys, lambda key: cell(record[key])))
         return let(rows, lambda cells: _counts(PRODUCTS, keys, cells, as_text=lambda value: value.try_cast("string")))
 
     counts = let(
         json_records(F.col("file_text"), "variant"),
-        lambda records: let(_json_keys(records), lambda keys: judge(records, keys)),
+        lambda records: let(_json_keys(records), lambda keys: count_faults(records, keys)),
     )
     return _verdicts(uploads, PRODUCTS, counts)
 

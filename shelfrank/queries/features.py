@@ -34,7 +34,7 @@ def _replay(spark: SparkSession, data_dir: str, store: FeatureStore, calls: Sequ
 
     def write(call: Row) -> Save:
         received = interactions.where(F.col("received_at") <= time_literal(call.saved_at))
-        table = features.build_features(prepare(received, products)).table
+        table = features.features_from_raw(received, products).table
         return store.write(table, call.version_label, call.saved_at)
 
     for save in run_together(spark, *(partial(write, call) for call in calls)):
@@ -59,7 +59,8 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model-ready feature table and reload the three serving tables from it."""
-    return store_features(Workspace(spark, scratch_path(spark, "workspace")), prepare(*inputs.shop(spark, data_dir)))
+    workspace = Workspace(spark, scratch_path(spark, "workspace"))
+    return store_features(workspace, features.features_from_raw(*inputs.shop(spark, data_dir)))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the serving tables, reload them, and return their numbers of rows and of keys."""
-    built = features.build_features(prepare(*inputs.shop(spark, data_dir)))
+    built = features.features_from_raw(*inputs.shop(spark, data_dir))
     serving = ServingTables(spark, scratch_path(spark, "serving"))
     for _ in range(2):
         serving.publish(built)
@@ -97,7 +98,7 @@ def register_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the feature table under the label of the run time, retry the save, and return the store's metadata."""
     interactions, products = inputs.shop(spark, data_dir)
     run_time = inputs.newest(interactions, "received_at")
-    table = features.build_features(prepare(interactions, products)).table
+    table = features.features_from_raw(interactions, products).table
     store = _new_store(spark)
     for _ in range(2):
         store.save(table, version_label(run_time), run_time)
@@ -119,10 +120,9 @@ def read_feature_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source and transformation of every feature in every version. They depend on its columns, not its rows."""
-    store, layout = _new_store(spark), small_table(spark, [], features.FEATURE_TABLE)
-    writes = (partial(store.write, layout, call.version_label, call.saved_at) for call in _save_calls(spark, data_dir))
-    for save in run_together(spark, *writes):
-        store.register(save)
+    store = _new_store(spark)
+    for call in _save_calls(spark, data_dir):
+        store.document(call.version_label)
     return store.catalog()
 
 
@@ -141,6 +141,6 @@ def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: _replay(spark, data_dir, store, list(last_calls.values())),
-        lambda: save_table(features.build_features(prepare(*inputs.shop(spark, data_dir))).table, store.current_path),
+        lambda: save_table(features.features_from_raw(*inputs.shop(spark, data_dir)).table, store.current_path),
     )
     return store.lookup(read_table(spark, data_dir, "feature_requests"))

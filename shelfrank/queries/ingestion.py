@@ -12,7 +12,7 @@ from shelfrank.plans.ingest import backfill, convert_film_files, ingest
 from shelfrank.queries import inputs
 from shelfrank.runtime import materialize, run_together, scratch_path
 from shelfrank.sources import files, uploads
-from shelfrank.sources.tables import read_table, save_table
+from shelfrank.sources.tables import read_table, save_table, small_table
 from shelfrank.store.raw_zone import INTERACTIONS_SOURCE, RawZone
 
 _MANIFEST_COLUMNS = ("source", "ingested_at", "date_folder", "file_format", "row_count")
@@ -86,7 +86,7 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest without film files or feed, which falls back on the shop's exports, and return the manifest."""
+    """Ingest the shop's exports because the film files are absent, with the feed down, and return the manifest."""
     interactions, products = inputs.shop(spark, data_dir)
     exports = inputs.new_shop_exports(spark)
     run_time, *_ = run_together(
@@ -96,7 +96,8 @@ def ingest_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: files.write_json(products.orderBy("record_seq").drop("record_seq"), exports.products_path),
     )
     zone = RawZone(spark, scratch_path(spark, "raw"))
-    ingest(zone, [inputs.new_film_files(spark), exports], run_time)
+    no_answers = small_table(spark, [], schemas.RESPONSE)
+    ingest(zone, [inputs.new_film_files(spark), exports], run_time, no_answers)
     return zone.manifest().select(*_MANIFEST_COLUMNS, "distinct_products")
 
 

@@ -6,7 +6,14 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import profile, sketches
-from shelfrank.operators.prepare import category_codes, fit_scalings, prepare, weighted_catalog, weighted_events
+from shelfrank.operators.prepare import (
+    category_codes,
+    event_counts,
+    fit_scalings,
+    prepare,
+    weighted_catalog,
+    weighted_events,
+)
 from shelfrank.queries import inputs
 from shelfrank.runtime import scratch_path
 from shelfrank.sources.tables import read_table, save_table, small_table
@@ -15,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weighted_catalog(inputs.events(spark, data_dir), read_table(spark, data_dir, "raw_products"))
+    return weighted_catalog(event_counts(inputs.events(spark, data_dir)), read_table(spark, data_dir, "raw_products"))
 
 
 def prepare_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

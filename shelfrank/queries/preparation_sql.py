@@ -57,7 +57,9 @@ SELECT product_id, CAST(row_number() OVER (ORDER BY count(*) DESC, product_id) A
 FROM joined GROUP BY product_id QUALIFY rank_no <= 20
 """
 
-INTERACTION_CROSSTAB = f"WITH {JOINED} SELECT user_id, product_id, count(*) AS interaction_count FROM joined GROUP BY ALL"
+INTERACTION_CROSSTAB = f"""
+WITH {JOINED} SELECT user_id, product_id, count(*) AS interaction_count FROM joined GROUP BY ALL
+"""
 
 SPARSITY = f"""
 WITH {EVENTS}

@@ -99,7 +99,7 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five unseen products for every user, from factors and product attributes, with flags for those the model lacks."""
+    """Five unseen products per user from factors and product attributes, flagging ids that the model lacks."""
     ratings = Ratings.of(inputs.events(spark, data_dir)).stored()
     deployed = inputs.deployed_model(spark, data_dir, ratings)
     hybrid = hybrid_model(deployed, ratings, read_table(spark, data_dir, "raw_products"))

@@ -63,7 +63,8 @@ FROM ({RANKING_METRICS_PER_USER}) LEFT JOIN ({SCORE_HOLDOUT_PAIRS}) USING (user_
 TEMPORAL_HOLDOUT_METRICS = f"""
 WITH {EVENTS},
 dated AS (
-    SELECT *, received_at >= (SELECT max(received_at) - INTERVAL 168 HOUR FROM raw_interactions) AS is_recent FROM events
+    SELECT *, received_at >= (SELECT max(received_at) - INTERVAL 168 HOUR FROM raw_interactions) AS is_recent
+    FROM events
 ),
 train AS (SELECT * FROM dated WHERE NOT is_recent), {RANKED},
 relevant AS (SELECT user_id, product_id, count(*) AS likes FROM dated WHERE is_recent AND rating >= 4 GROUP BY ALL),

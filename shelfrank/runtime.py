@@ -12,23 +12,26 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.sources import filesystem
+
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Checkpoints are removed once no DataFrame refers to them, which a long-running stream depends on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sweeps and micro-batches repeat the same plans: keep their generated code, and build them without call sites.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _MAX_CONCURRENT_ACTIONS = 8
 _folder_lock = threading.Lock()
 
 
 def build_session(app_name: str = "shelfrank") -> SparkSession:
     """A session with the recommended settings. Master, memory and partition counts are left to spark-submit."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,10 +64,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spill(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet: for large tables, where compression and column pruning pay."""
-    path = scratch_path(rows.sparkSession, "spill")
+    """Like :func:`materialize`, but as Parquet: for large tables, where compression and column pruning pay.
+
+    The folder made here is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "spill")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    filesystem.remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,4 +1,4 @@
-"""Small metadata files on whatever Hadoop file system a path names. Tables never go through here."""
+"""Path checks and small metadata files, on whatever Hadoop file system a path names. No table goes through here."""
 
 import posixpath
 import uuid
@@ -23,6 +23,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return count_matches(spark, path) > 0
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if it is unused or holds only the parts of a written table, and raise otherwise.
+
+    Spark's overwrite mode clears whatever a path names. This check keeps a mistyped path from costing other files.
+    """
+    filesystem, hadoop_path = _resolve(spark, path)
+    has_others = count_matches(spark, f"{path}/*") > count_matches(spark, f"{path}/{{part-*,_*,.*.crc}}")
+    if has_others or filesystem.isFile(hadoop_path):
+        raise FileExistsError(f"{path} holds something other than a written table and will not be replaced")
+    return path
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that the caller has just made removed when the application ends."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem.deleteOnExit(hadoop_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -31,7 +31,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return the stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(filesystem.replaceable(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -21,7 +21,8 @@ from shelfrank.sources.tables import table_path
 
 START = datetime(2026, 3, 8, 2, 30)
 USERS = ["17", "0017", "U020", "u020", "U020 ", "", "NA", "é", *(f"U{number}" for number in range(22))]
-PRODUCTS = ["9", "10", "P1 ", "p1", "", "null", "\uff5e", "\U0001f600", "api-1", *(f"P{number}" for number in range(31))]
+PRODUCTS = ["9", "10", "P1 ", "p1", "", "null", "\uff5e", "\U0001f600", "api-1"]
+PRODUCTS += [f"P{number}" for number in range(31)]
 RATINGS = [*"1234455", "4.0", " 4", "+5", "45e-1", ".5", "3.", "0", "-1", "10", "4d", "NaN", "1e999", "4\n", "", None]
 TIMES = ["2026-03-08 02:30:00", "2025-12-31 23:59:59", "2026-03-09 00:00:00"] * 6 + [
     "2026-02-30 00:00:00", "2026-03-08", "2026-3-8 2:30:00", "2026-03-08T02:30:00", "2026-03-08 02:30:00 ", "", None,
@@ -53,7 +54,8 @@ def make_tables(seed: int) -> dict[str, list[tuple]]:
         for _ in range(500)
     ]
     cells += [cells[0]] * 150 + cells[:20] + [("U1", product, "3", TIMES[0], "1", "s") for product in PRODUCTS]
-    products = [(pick([*PRODUCTS, "unrated", None]), pick(TEXTS), pick(CATEGORIES), *rng.sample(NUMBERS, 2)) for _ in range(45)]
+    listed = [*PRODUCTS, "unrated", None]
+    products = [(pick(listed), pick(TEXTS), pick(CATEGORIES), *rng.sample(NUMBERS, 2)) for _ in range(45)]
     requests = [(moment(), pick([*USERS, "nobody"]), pick([None, -1, 0, 1, 3, 2**31 - 1])) for _ in range(60)]
     labels = ["v1", "v2", "v3", "v0", "V1", "latest", "LATEST", "", None]
     lookups = [(moment(), skewed(USERS) or "nobody", skewed(PRODUCTS) or "nothing", pick(labels)) for _ in range(120)]
@@ -119,7 +121,8 @@ def _responses(rng: random.Random) -> list[tuple]:
         return json.dumps({"total": 3, "products": products * rng.choice([1, 1, 1, 2])})
 
     def answer() -> tuple:
-        bodies = [good()[:-9], good() + " x", "", "<html>", "[]", "{}", '{"products": []}', '{"products": {"id": 1}}', None]
+        bodies = [good()[:-9], good() + " x", "", "<html>", "[]", "{}"]
+        bodies += ['{"products": []}', '{"products": {"id": 1}}', None]
         bodies += ['{"products": [1]}', '{"products": [{"id": 1}]}', good().replace('"title"', '"Title"')]
         return rng.choice([(200, good()), (204, good()), (503, good()), (None, None), *[(200, rng.choice(bodies))] * 3])
 

@@ -95,7 +95,8 @@ def test_singular_values(spark, medium_dir):
 
 def test_a_warm_start_is_ten_coordinate_sweeps(spark, awkward_dir, either_scale):
     cells = dense_matrix(awkward_dir, hold_out=False, users="model_users", products="model_products").cells
-    users, products = (factor_matrix(sql_rows(awkward_dir, f"FROM {name}")) for name in ("model_users", "model_products"))
+    users = factor_matrix(sql_rows(awkward_dir, "FROM model_users"))
+    products = factor_matrix(sql_rows(awkward_dir, "FROM model_products"))
     for _ in range(10):
         for own, other, targets in ((users, products, cells), (products, users, cells.T)):
             for component in range(3):
@@ -186,7 +187,8 @@ def test_predictions_exist_for_strangers_and_ignore_the_rating_to_predict(table,
     history = events(*((f"u{number % 2}", "a", rating) for number, rating in enumerate(ratings)))
     asked = events(("u0", "a", 1.0), ("u0", "a", 5.0), ("new", "new", 1.0), ("new", "new", 5.0))
     for model in (BiasModel.fit(history), LikingModel.fit(history, table(schemas.TABLES["raw_products"]))):
-        known, same, stranger, same_stranger = (row[-1] for row in sorted(model.save(str(tmp_path)).predict(asked).collect()))
+        predicted = sorted(model.save(str(tmp_path)).predict(asked).collect())
+        known, same, stranger, same_stranger = (row[-1] for row in predicted)
         assert known == same and stranger == same_stranger and np.isfinite([known, stranger]).all()
 
 
@@ -194,12 +196,15 @@ def test_new_users_and_products_are_matched_through_attributes(table, events):
     books, pans = [f"book{number}" for number in range(6)], [f"pan{number}" for number in range(6)]
     listed = [*((key, "books") for key in [*books, "new book"]), *((key, "pans") for key in [*pans, "new pan"])]
     catalog = table(schemas.TABLES["raw_products"], *((1, key, "n", category, "9", "3") for key, category in listed))
-    history = [*(("reader", key, 5.0) for key in books), *(("new cook", key, 5.0) for key in pans), ("silent", "pan3", None)]
+    history = [("reader", key, 5.0) for key in books] + [("new cook", key, 5.0) for key in pans]
+    history.append(("silent", "pan3", None))
     ratings = Ratings.of(events(*history))
-    factors = table(schemas.PRODUCT_FACTORS, *((key, [1.0, 0.0]) for key in books), *((key, [0.0, 1.0]) for key in pans))
+    vectors = [(key, [1.0, 0.0]) for key in books] + [(key, [0.0, 1.0]) for key in pans]
+    factors = table(schemas.PRODUCT_FACTORS, *vectors)
     model = FactorModel(table(schemas.USER_FACTORS, ("reader", [5.0, 0.0])), factors, ratings.seen, rank=2)
     best = Recommender(hybrid_model(model, ratings, catalog)).for_everyone(1)
-    assert_rows(best.select("user_id", "product_id"), [("reader", "new book"), ("new cook", "new pan"), ("silent", "pan3")])
+    expected = [("reader", "new book"), ("new cook", "new pan"), ("silent", "pan3")]
+    assert_rows(best.select("user_id", "product_id"), expected)
 
 
 def test_hybrid_lists_cover_every_user_with_unseen_products(spark, medium_dir):

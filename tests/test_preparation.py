@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from shelfrank import schemas
 from shelfrank.operators import profile
-from shelfrank.operators.events import ingest_date, rating_events
+from shelfrank.operators.events import ingest_date
+from shelfrank.operators.features import build_features, features_from_raw
 from shelfrank.operators.fingerprints import table_fingerprint
-from shelfrank.operators.prepare import Encoding, prepare, weighted_catalog
+from shelfrank.operators.prepare import Encoding, event_counts, prepare, weighted_catalog
 from shelfrank.operators.sketches import ReachSummaries
 from shelfrank.queries import inputs, preparation
 from shelfrank.queries.inputs_sql import EVENTS, JOINED
 from shelfrank.queries.preparation_sql import SPARSITY
-from tests.comparison import assert_rows, sql_rows
+from tests.comparison import assert_rows, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -28,7 +29,7 @@ def interactions(table):
 
 @pytest.fixture
 def products(table):
-    records = [("a", "beauty", "10"), ("b", None, "20"), ("c", "Action", "40"), ("d", "Action", "?"), ("e", "toys", "30")]
+    records = zip("abcde", ["beauty", None, "Action", "Action", "toys"], ["10", "20", "40", "?", "30"])
     rows = ((number, key, "name", category, price, "3") for number, (key, category, price) in enumerate(records))
     return table(schemas.TABLES["raw_products"], *rows)
 
@@ -52,7 +53,7 @@ def test_the_median_weighs_products_by_their_events_and_codes_follow_code_points
 
 
 def test_a_learnt_encoding_applies_to_new_data(interactions, products):
-    encoding = Encoding.fit(weighted_catalog(rating_events(interactions("a", "b")), products))
+    encoding = Encoding.fit(weighted_catalog(event_counts(interactions("a", "b")), products))
     prepared = prepare(interactions("a", "e", "unlisted"), products, encoding)
     assert_rows(
         prepared.select("product_id", "price_scaled", "category_code"),
@@ -60,6 +61,13 @@ def test_a_learnt_encoding_applies_to_new_data(interactions, products):
     )
 
 
+def test_features_of_prepared_rows_equal_those_built_from_the_raw_tables(spark, awkward_dir):
+    tables = inputs.shop(spark, awkward_dir)
+    for staged, direct in zip(build_features(prepare(*tables)), features_from_raw(*tables)):
+        assert staged.dtypes == direct.dtypes
+        assert_rows(staged, rows_of(direct))
+
+
 def test_correlation_uses_complete_pairs_and_is_null_for_constants(table):
     rows = table("x double, y double, z double", (1.0, 4.0, 0.1), (2.0, 2.0, 0.1), (3.0, 0.0, 0.1), (None, 9.0, 7.0))
     assert_rows(
@@ -77,7 +85,8 @@ def test_profile_of_no_rows(interactions, products):
 
 
 def test_fingerprints_see_content_but_not_order(table):
-    variants = [[], [("x", None)], [(None, "x")], [("x", "")], [("", "x")], [("x", None)] * 2, [("ab", "c")], [("a", "bc")]]
+    single_rows = [("x", None), (None, "x"), ("x", ""), ("", "x"), ("ab", "c"), ("a", "bc")]
+    variants = [[], [("x", None)] * 2, *([row] for row in single_rows)]
     assert len({table_fingerprint(table("a string, b string", *rows)).digest for rows in variants}) == len(variants)
     rows = table("a string, b string", *(rows[0] for rows in variants[1:]))
     assert table_fingerprint(rows.repartition(3)) == table_fingerprint(rows.orderBy(F.desc("a")).coalesce(1))
@@ -95,9 +104,11 @@ def test_estimated_medians_are_values_near_the_middle(spark, data_dir):
     estimates = preparation.approx_medians(spark, data_dir).collect()
     assert [row.column_name for row in estimates] == ["price", "popularity_score"]
     for name, count, median in estimates:
-        values = [value for value, in sql_rows(data_dir, f"WITH {JOINED} SELECT {name} FROM joined") if value is not None]
+        present = f"WITH {JOINED} SELECT {name} FROM joined WHERE {name} IS NOT NULL"
+        values = [value for value, in sql_rows(data_dir, present)]
         assert count == len(values) and median in values
-        assert max(sum(value < median for value in values), sum(value > median for value in values)) <= 0.501 * count + 1
+        below, above = sum(value < median for value in values), sum(value > median for value in values)
+        assert max(below, above) <= 0.501 * count + 1
 
 
 def test_frequent_products_are_all_found(spark, data_dir):

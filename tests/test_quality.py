@@ -8,8 +8,10 @@ from shelfrank.operators.quarantine import quarantine
 from shelfrank.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of
 
-TYPED = "user_id string, product_id string, rating bigint, event_timestamp string, purchase_flag bigint, session_id string"
-VALID = [("A1", "B1", 3, "2025-02-03 04:05:06", 0, "A1-session"), ("A2", "B2", 1, "2025-02-04 04:05:06", 1, "A2-session")]
+TYPED = """
+    user_id string, product_id string, rating bigint, event_timestamp string, purchase_flag bigint, session_id string
+"""
+VALID = [("A1", "B1", 3, "2025-02-03 04:05:06", 0, "s1"), ("A2", "B2", 1, "2025-02-04 04:05:06", 1, "s2")]
 
 
 def test_valid_interactions_have_no_issues(table):
@@ -21,7 +23,10 @@ def test_an_empty_table_passes(table):
 
 
 def test_absent_columns_fail_in_every_row_but_only_the_rating_has_its_own_issue(table):
-    issues = ["Schema mismatch - missing interaction columns: event_timestamp, rating", "Ratings outside allowed range 1-5"]
+    issues = [
+        "Schema mismatch - missing interaction columns: event_timestamp, rating",
+        "Ratings outside allowed range 1-5",
+    ]
     rows = table(TYPED, *VALID).drop("rating", "event_timestamp")
     assert_rows(validate(rows, INTERACTIONS), [(2, 0, 0, 2, 2, issues, False)])
 
@@ -47,7 +52,8 @@ def test_extra_columns_are_judged_too_whatever_their_names(table):
 
 
 def test_one_failing_dataset_fails_the_whole_report(table):
-    report = quality_report({INTERACTIONS: table(TYPED, *VALID), PRODUCTS: table(schemas.PRODUCT, ("a", "n", "c", 0.0, 1.0))})
+    free_product = table(schemas.PRODUCT, ("a", "n", "c", 0.0, 1.0))
+    report = quality_report({INTERACTIONS: table(TYPED, *VALID), PRODUCTS: free_product})
     assert_rows(
         report.select("dataset", "issues", "datasets_checked", "passed"),
         [("interactions", [], 2, False), ("products", ["Invalid price values"], 2, False)],

@@ -70,12 +70,14 @@ def test_numbering_and_running_totals_continue_across_ranges(table, many_ranges)
     values = random.Random(0).sample(range(10**6), 500)
     rows = table("value bigint", *((value,) for value in values))
     assert_rows(ordering.number_rows(rows, ["value"], "position"), zip(sorted(values), range(500)))
-    assert_rows(ordering.running_total(rows, ["value"], "value", "sum"), zip(sorted(values), accumulate(sorted(values))))
+    totals = zip(sorted(values), accumulate(sorted(values)))
+    assert_rows(ordering.running_total(rows, ["value"], "value", "sum"), totals)
     assert ordering.number_rows(rows.limit(0), ["value"], "position").count() == 0
 
 
 def test_one_row_per_key_keeps_its_nulls(table):
-    rows = table("position int, key string, value string", (2, "a", "x"), (1, "a", None), (None, "b", "y"), (3, "b", None))
+    values = [(2, "a", "x"), (1, "a", None), (None, "b", "y"), (3, "b", None)]
+    rows = table("position int, key string, value string", *values)
     assert_rows(ordering.first_per_key(rows, ["key"], ["position"]), [(1, "a", None), (None, "b", "y")])
     assert_rows(ordering.last_per_key(rows, ["key"], ["position"]), [(2, "a", "x"), (3, "b", None)])
 
@@ -95,7 +97,8 @@ def test_scaling_equals_that_of_the_repeated_values(table, either_scale, many_ra
     filled = values + [median] * gaps
     scaling = fit_scaling(table("price double, weight bigint", *weights.items()), "price")
     assert (scaling.value_count, scaling.filled_count, scaling.median) == (len(values), gaps, median)
-    assert (scaling.mean, scaling.std) == pytest.approx((statistics.fmean(filled), statistics.pstdev(filled)), rel=1e-12)
+    assert scaling.mean == pytest.approx(statistics.fmean(filled), rel=1e-12)
+    assert scaling.std == pytest.approx(statistics.pstdev(filled), rel=1e-12)
 
 
 def test_scaling_does_not_depend_on_partitioning(table):

@@ -59,7 +59,11 @@ def as_lists(answers):
 
 @settings(max_examples=120, deadline=None, database=None, derandomize=True)
 @given(
-    st.integers(0, 999), st.integers(0, 300), st.integers(1, 5), st.sampled_from([1, 3, 999]), st.sampled_from(list(COSTS))
+    seed=st.integers(0, 999),
+    product_count=st.integers(0, 300),
+    rank=st.integers(1, 5),
+    levels=st.sampled_from([1, 3, 999]),
+    name=st.sampled_from(list(COSTS)),
 )
 def test_one_shard_equals_brute_force(seed, product_count, rank, levels, name):
     products, queries = make_case(seed, product_count, rank, levels)
@@ -107,7 +111,8 @@ def test_requests_get_statuses_short_lists_and_ties_by_text_order(table):
         table("user_id string, product_id string", ("u", "best")),
         rank=1,
     )
-    requests = table("request_id bigint, user_id string, k int", (1, "u", None), (2, "u", 0), (3, "u", -1), (4, "U", -1))
+    asked = [(1, "u", None), (2, "u", 0), (3, "u", -1), (4, "U", -1)]
+    requests = table("request_id bigint, user_id string, k int", *asked)
     assert_rows(
         replies(Recommender(model).answer(requests)),
         [

@@ -73,7 +73,12 @@ def test_each_lookup_gets_its_own_status(table, store, features):
     )
     assert_rows(
         store.lookup(requests).select("request_id", "status", "rating", "item_popularity"),
-        [(1, "ok", None, 1), (2, "not_found", None, None), (3, "unknown_version", None, None), (4, "not_found", None, None)],
+        [
+            (1, "ok", None, 1),
+            (2, "not_found", None, None),
+            (3, "unknown_version", None, None),
+            (4, "not_found", None, None),
+        ],
     )
 
 
@@ -90,7 +95,8 @@ def test_a_load_with_a_repeated_key_is_refused_whole(spark, features, tmp_path):
 
 def test_saving_a_model_again_replaces_all_of_it(spark, table, tmp_path):
     def model(name, *factors):
-        users, products = (table(schema, (name, list(factors))) for schema in (schemas.USER_FACTORS, schemas.PRODUCT_FACTORS))
+        users = table(schemas.USER_FACTORS, (name, list(factors)))
+        products = table(schemas.PRODUCT_FACTORS, (name, list(factors)))
         return FactorModel(users, products, table("user_id string, product_id string", (name, name)), len(factors))
 
     with pytest.raises(FileNotFoundError):

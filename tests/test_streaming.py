@@ -160,7 +160,8 @@ def test_http_failures_become_answers(monkeypatch):
 
 
 def test_the_poller_calls_lands_and_validates(spark, table, tmp_path):
-    client = FeedClient(transport=lambda call, timeout: (200 if call["url"] == "up" else 500, GOOD_BODY), backoff_seconds=0)
+    answers = {"up": (200, GOOD_BODY), "down": (500, GOOD_BODY)}
+    client = FeedClient(transport=lambda call, timeout: answers[call["url"]], backoff_seconds=0)
     poller = FeedPoller(spark, str(tmp_path), table("url string", ("up",), ("down",)), client)
     poller.poll(NOON)
     query = poller.start("1 day")

@@ -208,7 +208,8 @@ def test_product_file_verdicts(spark, data_dir, json_files):
                 sum(outside(record.get("price"), lambda price: price > 0) for record in records),
                 sum(outside(record.get("popularity_score"), lambda score: 0 <= score <= 5) for record in records),
             )
-            expected.append((path, len(rows), *faults, not any(faults) and set(PRODUCT_COLUMNS) <= set(keys_of(records))))
+            has_columns = set(PRODUCT_COLUMNS) <= set(keys_of(records))
+            expected.append((path, len(rows), *faults, has_columns and not any(faults)))
     assert_rows(quality.validate_json_files(spark, data_dir), expected)
 
 
