@@ -13,12 +13,12 @@ from shelfrank.functions.times import time_literal, utc_now
 from shelfrank.model.factors import DEFAULT_RANK
 from shelfrank.model.nmf import NmfSettings
 from shelfrank.model.recommend import DEFAULT_K, Recommender, replies
-from shelfrank.plans.daily import STAGES, DailyJob, UnfinishedStageError
+from shelfrank.plans.daily import STAGES, DailyJob, UnfinishedStageError, passed_with_quarantine
 from shelfrank.plans.report import report_sections
 from shelfrank.plans.stages import QualityGateError, Run, Workspace
 from shelfrank.queries import all_queries
 from shelfrank.runtime import build_session
-from shelfrank.sources.datasets import FilmFiles, ShopExports
+from shelfrank.sources.datasets import Dataset, FilmFiles, ShopExports
 from shelfrank.sources.endpoints import FeedClient
 from shelfrank.sources.tables import small_table
 from shelfrank.store.feature_store import LATEST
@@ -49,16 +49,13 @@ def daily(spark: SparkSession, options: argparse.Namespace) -> None:
     workspace = Workspace(spark, options.workspace)
     continues = options.resume or options.stage not in (None, "ingest")
     run_time = options.run_time or (workspace.raw.newest_batch()[0] if continues else utc_now())
+    quarantine = options.quarantine
+    if quarantine is None:
+        quarantine = options.stage == "quarantine" or (continues and passed_with_quarantine(workspace))
 
-    datasets = []
-    if options.film_files:
-        datasets.append(FilmFiles(*options.film_files))
-    if options.shop_exports:
-        datasets.append(ShopExports(*options.shop_exports, not options.json_lines, MISSING_TOKENS))
     requests = _endpoints(spark, options.feed_url).withColumn("polled_at", time_literal(run_time))
     responses = FeedClient().fetch(requests) if options.feed_url else None
-
-    job = DailyJob(Run(workspace, run_time, datasets, responses, options.quarantine, NmfSettings(options.rank)))
+    job = DailyJob(Run(workspace, run_time, _datasets(options), responses, quarantine, NmfSettings(options.rank)))
     for result in [job.run_stage(options.stage)] if options.stage else job.progress():
         print(json.dumps(result._asdict()))
 
@@ -99,6 +96,16 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(all_queries()[options.name](spark, options.data_dir), options.output)
 
 
+def _datasets(options: argparse.Namespace) -> list[Dataset]:
+    datasets: list[Dataset] = []
+    if options.film_files:
+        datasets.append(FilmFiles(*options.film_files))
+    if options.shop_exports:
+        arrays = not options.json_lines
+        datasets.append(ShopExports(*options.shop_exports, json_arrays=arrays, missing_tokens=MISSING_TOKENS))
+    return datasets
+
+
 def _endpoints(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     return small_table(spark, [(url,) for url in dict.fromkeys(urls)], "url string")
 
@@ -144,7 +151,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--shop-exports", nargs=2, metavar=("CSV", "JSON"), help="the source to use otherwise")
     sub.add_argument("--json-lines", action="store_true", help="the JSON has one record per line, not one array")
     sub.add_argument("--feed-url", nargs="+", default=[], help="product endpoints to land beside the batch")
-    sub.add_argument("--quarantine", action="store_true", help="set bad rows aside instead of stopping")
+    sub.add_argument(
+        "--quarantine",
+        action=argparse.BooleanOptionalAction,
+        help="set bad rows aside instead of stopping; a continued run does what was done when the gate last passed",
+    )
     sub.add_argument("--rank", type=int, default=DEFAULT_RANK, help="the number of factors")
     sub.add_argument("--run-time", type=_utc_time, help="the time of the run, in UTC unless it has a zone")
     sub.add_argument("--resume", action="store_true", help="continue the newest run instead of starting one")

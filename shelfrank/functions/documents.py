@@ -16,6 +16,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "null", "NaN")
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_LEAD_IN = r"\A\x{FEFF}?+(?:\r?\n)*+"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -34,10 +35,15 @@ def csv_records(text: Column) -> Column:
 
     A byte order mark and empty lines are skipped. Quoted fields may hold commas, line breaks and doubled quotes.
     """
-    records = F.regexp_extract_all(F.regexp_replace(text, r"\A\ufeff", ""), F.lit(_RECORD))
+    records = F.regexp_extract_all(F.regexp_replace(text, _LEAD_IN, ""), F.lit(_RECORD))
     return F.transform(F.array_remove(records, ""), _csv_fields)
 
 
+def csv_header(text: Column) -> Column:
+    """The first of :func:`csv_records` without splitting the others; null if there is none."""
+    return let(F.nullif(F.regexp_extract(text, _LEAD_IN + _RECORD, 1), F.lit("")), _csv_fields)
+
+
 def _csv_fields(record: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))

@@ -39,6 +39,11 @@ def round_to_cents(number: Column) -> Column:
     return F.rint(number * 100) / 100
 
 
+def number_list(numbers: Iterable[float], kind: str) -> Column:
+    """A constant, non-empty array of many numbers. ``lit`` would build and plan one expression per element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of the columns from left to right, or 0 if there are none."""
     return reduce(operator.add, terms, F.lit(0))

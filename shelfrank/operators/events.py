@@ -20,8 +20,10 @@ def rating_events(interactions: DataFrame) -> DataFrame:
 
     A rating that is present but not numeric leaves the event in, with a null rating.
     """
-    complete = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("rating").isNotNull()
-    return interactions.where(complete).withColumn("rating", as_number(interactions, "rating"))
+    rating = as_number(interactions, "rating")
+    given = F.col("rating") if dict(interactions.dtypes)["rating"] == "string" else rating
+    complete = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & given.isNotNull()
+    return interactions.where(complete).withColumn("rating", rating)
 
 
 def is_liked(threshold: float = LIKED_RATING) -> Column:

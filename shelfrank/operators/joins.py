@@ -63,21 +63,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
 
 
+def lane_budget(spark: SparkSession) -> int:
+    """The number of lanes that a whole table would fill."""
+    return min(_LANES_PER_PARTITION * shuffle_partitions(spark), _MAX_LANES)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys too large for one task, as ``key_hash`` and the number of ``lanes`` to split each into.
+    """The keys too large for one task: ``key_hash``, ``key_rows`` and the number of ``lanes`` to split each into.
 
-    A frequent-items sketch finds them in one pass without a shuffle. There are at most four per shuffle partition
-    and never more than 100,000, so the result may be broadcast.
+    Only hashes and partial counts are shuffled. Each such key fills more than a lane, so there are fewer of them than
+    :func:`lane_budget`, and the result may be broadcast.
     """
-    all_lanes = min(_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_LANES)
-    frequent = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(all_lanes), F.lit(10 * all_lanes))
-    lanes = F.ceil(F.col("count") / F.col("row_count") * all_lanes)
-    return materialize(
-        rows.agg(frequent.alias("frequent"), F.count("*").alias("row_count"))
-        .select(F.inline("frequent"), "row_count")
-        .select(F.col("item").alias("key_hash"), lanes.alias("lanes"))
-        .where(F.col("lanes") > 1)
-    )
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("key_rows"))
+    share = F.col("key_rows") / counts.agg(F.sum("key_rows")).scalar()
+    lanes = F.ceil(share * lane_budget(rows.sparkSession))
+    return materialize(counts.withColumn("lanes", lanes).where(F.col("lanes") > 1))
 
 
 def every_lane() -> Column:
@@ -115,7 +115,7 @@ class SaltedFacts:
 
     def _with_lanes(self, rows: DataFrame) -> DataFrame:
         joined = rows.join(F.broadcast(self._hot), F.xxhash64(*self._keys) == F.col("key_hash"), "left")
-        return joined.withColumn("lanes", F.coalesce("lanes", F.lit(1))).drop("key_hash")
+        return joined.withColumn("lanes", F.coalesce("lanes", F.lit(1))).drop("key_hash", "key_rows")
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, *, salt: str) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import number_list
 from shelfrank.runtime import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
@@ -64,4 +65,4 @@ def _total_before_range(ranges: DataFrame, weight: Column) -> Column:
     """The weight of all earlier ranges. One number per partition is collected."""
     totals = dict(ranges.groupBy("range_no").agg(F.sum(weight)).collect())
     offsets = accumulate((totals.get(range_no, 0) for range_no in range(max(totals, default=0))), initial=0)
-    return F.lit(list(offsets))[F.col("range_no")]
+    return number_list(offsets, "bigint")[F.col("range_no")]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.features import ITEM, USER, Entity
 from shelfrank.operators.joins import hot_keys
-from shelfrank.runtime import materialize, run_together, shuffle_partitions
+from shelfrank.runtime import materialize, run_together
 
-_MAX_PERIODS = 4096
+_PERIODS_PER_LANE = 8
 
 
 def point_in_time_features(events: DataFrame) -> DataFrame:
@@ -24,18 +24,18 @@ def point_in_time_features(events: DataFrame) -> DataFrame:
 class _History:
     """The periods of an entity's hot keys, and the totals that each period starts from.
 
-    A hot key has at most as many periods as lanes, so both tables are bounded by the number of shuffle partitions.
+    A hot key has a few periods per lane, so the size of both tables follows the lane budget and not the data.
     """
 
     def __init__(self, events: DataFrame, entity: Entity) -> None:
         self._entity = entity
-        self._steps = min(8 * shuffle_partitions(events.sparkSession), _MAX_PERIODS)
         self._terms = {
             "events": F.lit(1),
             "ratings": F.col("rating").isNotNull().cast("int"),
             "rating_sum": F.col("rating"),
         }
         self._cuts = materialize(self._find_cuts(events))
+        self._most_cuts = self._cuts.agg(F.max(F.size("cuts"))).first()[0] or 0
         periods = (
             self._with_period(events, "inner")
             .groupBy(entity.key, "period")
@@ -45,27 +45,28 @@ class _History:
         self._openings = materialize(periods.withColumns({name: F.sum(name).over(earlier) for name in self._terms}))
 
     def _find_cuts(self, events: DataFrame) -> DataFrame:
-        """Per hot key, the ``row_seq`` values that divide its own events into periods of about equal size."""
-        key, steps = self._entity.key, self._steps
-        quantiles = F.percentile_approx("row_seq", [step / steps for step in range(steps)], 4 * steps)
-        periods = F.least("lanes", F.lit(steps))
-        cuts = F.transform(
-            F.sequence(F.lit(1), periods - 1), lambda period: F.col("quantiles")[F.floor(period * steps / periods)]
-        )
+        """Per hot key, the sorted ``row_seq`` values at which its periods end.
+
+        They are a few of its own events per lane, picked by hash, so they follow the key's bursts and gaps.
+        """
+        key = self._entity.key
+        cut_share = _PERIODS_PER_LANE * F.col("lanes") / F.col("key_rows")
         return (
             events.join(F.broadcast(hot_keys(events, [key])), F.xxhash64(key) == F.col("key_hash"))
-            .groupBy(key, "lanes")
-            .agg(quantiles.alias("quantiles"))
-            .select(key, cuts.alias("cuts"))
+            .where(F.xxhash64("row_seq") / 2.0**64 + 0.5 < cut_share)
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list("row_seq")).alias("cuts"))
         )
 
     def _with_period(self, events: DataFrame, how: str) -> DataFrame:
         """Add ``period``, the number of its key's cuts that a row lies beyond, by an unrolled binary search."""
         rows = events.join(F.broadcast(self._cuts), self._entity.key, how).withColumn("period", F.lit(0))
-        for power in reversed(range((self._steps - 1).bit_length())):
+        for power in reversed(range(self._most_cuts.bit_length())):
             further = F.col("period") + 2**power
             is_beyond = F.get("cuts", further - 1) < F.col("row_seq")
-            rows = rows.withColumn("period", F.when(is_beyond, further).otherwise(F.col("period")))
+            period = F.when(is_beyond, further).otherwise(F.col("period"))
+            # Catalyst would expand plain columns into one another, tripling the expression with every step.
+            rows = rows.withColumn("period", F.explode(F.array(period)))
         return rows.drop("cuts")
 
     def attach(self, events: DataFrame) -> DataFrame:

@@ -1,50 +1,75 @@
 """Estimates from mergeable summaries of bounded size, for when exact answers would need a shuffle of every id."""
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import number_list, total
 from shelfrank.operators.events import PAIR, ingest_date
-from shelfrank.operators.joins import lookup_join
-from shelfrank.operators.prepare import SCALED_COLUMNS, typed_products
 from shelfrank.operators.profile import empty_share
-from shelfrank.sources.tables import stored_or_empty
+from shelfrank.sources.tables import small_table, stored_or_empty
 
 # HyperLogLog sizes as powers of two. Their standard errors are about 0.8% and 1.1%.
 _TABLE_SKETCH_BITS = 14
 _PRODUCT_SKETCH_BITS = 13
 
+_MERGERS = 512
+
 
 def _distinct_sketch(bits: int, *columns: str) -> Column:
     # The sketch itself ignores empty text, which is a valid id here, so it is given a hash.
     return F.hll_sketch_agg(F.xxhash64(*columns), bits)
 
 
+def _partial_sketches(events: DataFrame, *sketches: Column) -> DataFrame:
+    """Sketches merged over groups of tasks, so that the last merge gets a few hundred rather than one from each."""
+    return events.withColumn("merger", F.spark_partition_id() % _MERGERS).groupBy("merger").agg(*sketches)
+
+
 def approx_sparsity(events: DataFrame) -> DataFrame:
     """The exact ``event_count``, estimated numbers of users, products and pairs, and the sparsity they imply."""
     counted = {"user_count": ["user_id"], "product_count": ["product_id"], "pair_count": PAIR}
-    estimates = (
-        F.hll_sketch_estimate(_distinct_sketch(_TABLE_SKETCH_BITS, *columns)).alias(name)
-        for name, columns in counted.items()
+    sketches = (_distinct_sketch(_TABLE_SKETCH_BITS, *columns).alias(name) for name, columns in counted.items())
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+    return (
+        _partial_sketches(events.select(*PAIR), F.count("*").alias("events"), *sketches)
+        .agg(total("events").alias("event_count"), *estimates)
+        .withColumn("sparsity", empty_share())
     )
-    return events.agg(F.count("*").alias("event_count"), *estimates).withColumn("sparsity", empty_share())
 
 
-def approx_medians(events: DataFrame, products: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """For price and popularity, a value whose rank among the prepared rows is within ``rank_error`` of half."""
-    values = typed_products(products).select("product_id", *SCALED_COLUMNS)
+def approx_medians(catalog: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
+    """Per column of rows with a ``weight``: its ``value_count``, and a value within ``rank_error`` of the middle.
+
+    Spark's quantile summary takes no weights. Each weight is therefore split into powers of two, the values of each
+    power are summarised as evenly spaced quantiles, and the median is read off those, with no sort of the catalogue.
+    """
+    points = math.ceil(1 / rank_error)
+    midpoints = number_list([(point + 0.5) / points for point in range(points)], "double")
     summaries = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, 0.5, math.ceil(1 / rank_error)).alias("median_value"),
+        catalog.unpivot("weight", list(columns), "column_name", "value")
+        .dropna()
+        .withColumn("power", F.explode(F.sequence(F.lit(0), F.length(F.bin("weight")) - 1)))
+        .where(F.getbit("weight", "power") == 1)
+        .groupBy("column_name", "power")
+        .agg(F.count("*").alias("rows"), F.percentile_approx("value", midpoints, 2 * points).alias("quantiles"))
+    )
+    mass = F.call_function("shiftleft", F.col("rows"), F.col("power")).alias("mass")
+    column = Window.partitionBy("column_name")
+    medians = (
+        summaries.select("column_name", mass, F.explode("quantiles").alias("value"))
+        .withColumn("is_upper_half", 2 * F.sum("mass").over(column.orderBy("value")) >= F.sum("mass").over(column))
+        .groupBy("column_name")
+        .agg(
+            F.call_function("div", F.sum("mass"), F.lit(points)).alias("value_count"),
+            F.min(F.when(F.col("is_upper_half"), F.col("value"))).alias("median_value"),
         )
-        for name in SCALED_COLUMNS
     )
-    prepared = lookup_join(events, values, "product_id", "inner", salt="row_seq")
-    return prepared.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    names = small_table(catalog.sparkSession, [(name,) for name in columns], "column_name string")
+    return names.join(medians, "column_name", "left").fillna({"value_count": 0})
 
 
 def frequent_products(events: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
@@ -55,10 +80,15 @@ def frequent_products(events: DataFrame, share: float = 0.005, error: float = 0.
     if not 0 < 2 * error < share:
         raise ValueError("error must be positive and less than half of share")
     # A sketch that tracks n items miscounts each by less than 3 / n of all events.
-    reported, tracked = math.ceil(1 / (share - 2 * error)), math.ceil(4 / error)
-    frequent = F.call_function("approx_top_k", F.col("product_id"), F.lit(min(reported, tracked)), F.lit(tracked))
+    tracked = math.ceil(4 / error)
+    reported = min(math.ceil(1 / (share - 2 * error)), tracked)
+    sketch = F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        events.agg(frequent.alias("frequent"), F.count("*").alias("event_count"))
+        _partial_sketches(events.select("product_id"), F.count("*").alias("events"), sketch)
+        # Grouping by a constant gives no row for no events, where a global merge of no sketches would fail.
+        .groupBy(F.lit(True))
+        .agg(frequent.alias("frequent"), F.sum("events").alias("event_count"))
         .select(F.inline("frequent").alias("product_id", "estimated_count"), "event_count")
         .where(F.col("estimated_count") >= (share - error) * F.col("event_count"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.documents import csv_cell, csv_records, json_records, let
+from shelfrank.functions.documents import csv_cell, csv_header, csv_records, json_records, let
 from shelfrank.functions.numbers import add_up
 from shelfrank.operators.quality import INTERACTIONS, PRODUCTS, Rule, Standard
 from shelfrank.runtime import spread
@@ -15,7 +15,7 @@ from shelfrank.sources.uploads import uploads_of
 def schema_drift(uploads: DataFrame) -> DataFrame:
     """Per file, the required columns it lacks and the issue text for them. An unreadable file has no columns."""
     text, is_csv, missing = F.col("file_text"), F.col("dataset") == INTERACTIONS.dataset, F.col("missing_columns")
-    absent = F.when(is_csv, INTERACTIONS.missing_columns(F.get(csv_records(text), 0))).otherwise(
+    absent = F.when(is_csv, INTERACTIONS.missing_columns(csv_header(text))).otherwise(
         PRODUCTS.missing_columns(_json_keys(json_records(text)))
     )
     issue = F.when(is_csv, INTERACTIONS.schema_issue(missing)).otherwise(PRODUCTS.schema_issue(missing))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators import profile, sketches
 from shelfrank.operators.prepare import (
+    SCALED_COLUMNS,
     category_codes,
     event_counts,
     fit_scalings,
@@ -80,7 +81,7 @@ def approx_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The medians of price and popularity over the prepared rows, from a summary of bounded size."""
-    return sketches.approx_medians(inputs.events(spark, data_dir), read_table(spark, data_dir, "raw_products"))
+    return sketches.approx_medians(_catalog(spark, data_dir), list(SCALED_COLUMNS))
 
 
 def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:

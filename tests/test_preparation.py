@@ -1,5 +1,7 @@
 """Preparation and profiling on hand-worked tables, and estimates against exact figures."""
 
+import math
+import random
 from datetime import date
 
 import pytest
@@ -7,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfrank import schemas
 from shelfrank.operators import profile
-from shelfrank.operators.events import ingest_date
+from shelfrank.operators.events import ingest_date, rating_events
 from shelfrank.operators.features import build_features, features_from_raw
 from shelfrank.operators.fingerprints import table_fingerprint
 from shelfrank.operators.prepare import Encoding, event_counts, prepare, weighted_catalog
-from shelfrank.operators.sketches import ReachSummaries
+from shelfrank.operators.sketches import ReachSummaries, approx_medians, approx_sparsity, frequent_products
 from shelfrank.queries import inputs, preparation
 from shelfrank.queries.inputs_sql import EVENTS, JOINED
 from shelfrank.queries.preparation_sql import SPARSITY
@@ -39,6 +41,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def test_a_malformed_rating_is_an_event_but_a_missing_one_is_not(table):
+    as_text = table("user_id string, product_id string, rating string", ("u", "p", "NaN"), ("u", "q", None))
+    as_numbers = table("user_id string, product_id string, rating double", ("u", "p", math.nan), ("u", "q", 4.0))
+    assert_rows(rating_events(as_text), [("u", "p", None)])
+    assert_rows(rating_events(as_numbers), [("u", "q", 4.0)])
+
+
 def test_the_median_weighs_products_by_their_events_and_codes_follow_code_points(interactions, products):
     prepared = prepare(interactions("a", "a", "b", "c", "d"), products)
     assert_rows(
@@ -111,6 +120,21 @@ def test_estimated_medians_are_values_near_the_middle(spark, data_dir):
         assert max(below, above) <= 0.501 * count + 1
 
 
+def test_a_coarse_median_summary_keeps_its_rank_error(table):
+    rng = random.Random(0)
+    rows = [(rng.lognormvariate(0, 2), rng.choice([1, 2, 3, 1000, 2**33 + 5])) for _ in range(5000)]
+    catalog = table("price double, weight bigint", *rows).repartition(6).withColumn("none", F.lit(None).cast("double"))
+    none, (_, count, median) = sorted(approx_medians(catalog, ["price", "none"], rank_error=0.02).collect())
+    assert none == ("none", 0, None) and count == sum(weight for _, weight in rows)
+    assert sum(weight for value, weight in rows if value < median) <= 0.52 * count
+    assert sum(weight for value, weight in rows if value > median) <= 0.52 * count
+
+
+def test_estimates_of_no_events(interactions):
+    assert_rows(approx_sparsity(interactions()), [(0, 0, 0, 0, None)])
+    assert_rows(frequent_products(interactions()), [])
+
+
 def test_frequent_products_are_all_found(spark, data_dir):
     exact = dict(sql_rows(data_dir, f"WITH {EVENTS} SELECT product_id, count(*) FROM events GROUP BY ALL"))
     events, reported = sum(exact.values()), preparation.approx_top_items(spark, data_dir).collect()

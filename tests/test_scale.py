@@ -134,6 +134,16 @@ def test_point_in_time_features_equal_plain_windows_but_split_hot_keys(spark, ma
     assert features.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1800
 
 
+def test_point_in_time_features_can_be_planned_with_thousands_of_periods(spark):
+    events = spark.range(20_000).selectExpr("id AS row_seq", "'u' AS user_id", "'p' AS product_id", "1D AS rating")
+    spark.conf.set("spark.sql.shuffle.partitions", 2000)
+    try:
+        counts = rows_of(point_in_time_features(events).select("row_seq", "user_activity_frequency", "item_popularity"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert sorted(counts) == [(position,) * 3 for position in range(20_000)]
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in runtime.scratch_path(spark, "anything")
 
