@@ -10,12 +10,15 @@ The result is again a :class:`FactorModel`, and is served, saved and evaluated l
   user. It orders the list of a user about whom nothing else is known.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import dot
 from shelfrank.model.factors import FactorModel, factor_sum
 from shelfrank.model.nmf import fold_in
+from shelfrank.model.recommend import DEFAULT_K, Recommender, ranked_rows
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.prepare import UNKNOWN_CATEGORY, current_products
 from shelfrank.operators.split import Ratings
@@ -65,6 +68,31 @@ def hybrid_model(
     )
 
 
+def hybrid_lists(hybrid: FactorModel, base: FactorModel, k: int = DEFAULT_K, new_places: int = 1) -> DataFrame:
+    """``k`` unseen products per user of ``hybrid``, one row each, with flags for the ids that ``base`` lacks.
+
+    Predicted factors are averages and would hardly ever beat the extremes among fitted ones. So ``new_places`` of
+    each list are kept for the user's best new products, which gives those the chance to be rated.
+    """
+    if not 0 <= new_places <= k:
+        raise ValueError("new_places must be from 0 to k")
+    new_products = materialize(hybrid.products.join(base.products, "product_id", "anti"))
+    reserved = Recommender(replace(hybrid, products=new_products)).all_lists(k).withColumnRenamed("hits", "new_hits")
+    chosen = F.slice(F.array_union(F.slice("new_hits", 1, new_places), "hits"), 1, k)
+    lists = (
+        Recommender(hybrid)
+        .all_lists(k)
+        .join(reserved, "user_id")
+        .join(base.users.select("user_id", F.lit(False).alias("is_new_user")), "user_id", "left")
+        .fillna({"is_new_user": True})
+        .withColumn("hits", F.sort_array(chosen))
+    )
+    is_new_product = F.array_contains("new_hits.product_id", F.col("product_id")).alias("is_new_product")
+    return ranked_rows(lists, "user_id", "is_new_user", "new_hits").select(
+        "user_id", "rank_no", "product_id", "score", "is_new_user", is_new_product
+    )
+
+
 def _listed_popularity() -> Column:
     """A valid popularity score, which counts like that many events."""
     score = F.col("popularity_score")

@@ -25,9 +25,13 @@ class Recommender:
 
     def for_everyone(self, k: int = DEFAULT_K) -> DataFrame:
         """The ``k`` best unseen products of every user of the model, one row each."""
+        return ranked_rows(self.all_lists(k), "user_id")
+
+    def all_lists(self, k: int = DEFAULT_K) -> DataFrame:
+        """The same with one row per ``user_id``. Its ``hits`` hold the negated score as ``cost``, so they sort."""
         if k < 0:
             raise ValueError("k must not be negative")
-        return ranked_rows(self._lists(self._model.users.withColumn("k", F.lit(k)), self._model.seen), "user_id")
+        return self._lists(self._model.users.withColumn("k", F.lit(k)), self._model.seen)
 
     def lists_for(self, users: DataFrame) -> DataFrame:
         """The ``hits`` of those distinct ``user_id`` and ``k`` whose user the model knows."""

@@ -17,14 +17,15 @@ from shelfrank.runtime import materialize, run_together, shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.shelfrank.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-_SLOT_BYTES = 8
+# What a value takes besides its content, and what a row takes besides its values once it is in a hash table.
+_SLOT_BYTES, _ROW_BYTES = 8, 32
 # A key is cut into lanes of about a quarter of an average partition each.
 _LANES_PER_PARTITION = 4
 _MAX_LANES = 100_000
 
 
 class Size(NamedTuple):
-    """The row count of a table and its uncompressed bytes."""
+    """The row count of a table and the bytes it takes in memory."""
 
     rows: int
     bytes: int
@@ -37,7 +38,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def measure(rows: DataFrame) -> Size:
     """Measure a table with one pass. Plan estimates won't do: they start from compressed file sizes."""
-    row_bytes = add_up(_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    row_bytes = _ROW_BYTES + add_up(_bytes(rows[field.name], field.dataType) for field in rows.schema)
     return Size(*rows.agg(F.count("*"), total(row_bytes)).first())
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.model import evaluate, recommend
 from shelfrank.model.factors import DEFAULT_RANK
-from shelfrank.model.hybrid import hybrid_model
+from shelfrank.model.hybrid import hybrid_lists, hybrid_model
 from shelfrank.model.recommend import Recommender
 from shelfrank.operators.events import PAIR, both_sides
 from shelfrank.operators.split import Ratings, hold_out_last_liked
 from shelfrank.queries import inputs
-from shelfrank.runtime import scratch_path, spill
+from shelfrank.runtime import scratch_path
 from shelfrank.sources.tables import read_table, save_table
 
 
@@ -102,16 +102,7 @@ def hybrid_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unseen products per user from factors and product attributes, flagging ids that the model lacks."""
     ratings = Ratings.of(inputs.events(spark, data_dir)).stored()
     deployed = inputs.deployed_model(spark, data_dir, ratings)
-    hybrid = hybrid_model(deployed, ratings, read_table(spark, data_dir, "raw_products"))
-    lists = spill(Recommender(hybrid).for_everyone().withColumnRenamed("score", "hybrid_score"))
-    return deployed.score(lists).select(
-        "user_id",
-        "rank_no",
-        "product_id",
-        F.col("hybrid_score").alias("score"),
-        (~F.col("user_known")).alias("is_new_user"),
-        (~F.col("product_known")).alias("is_new_product"),
-    )
+    return hybrid_lists(hybrid_model(deployed, ratings, read_table(spark, data_dir, "raw_products")), deployed)
 
 
 def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:

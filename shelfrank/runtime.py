@@ -81,9 +81,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is about to be parsed. Inputs with enough splits are not shuffled."""
+    """Give every core a share of a small scan that is about to be parsed; its rows may all be in one row group.
+
+    An input with more splits than there are cores is not shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,5 +1,7 @@
 """Fitted models against dense linear algebra and held-out accuracy."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -214,3 +216,11 @@ def test_hybrid_lists_cover_every_user_with_unseen_products(spark, medium_dir):
     assert_rows(lists.groupBy("user_id", "is_new_user").agg(F.count_distinct("product_id")), expected)
     seen = {(dense.users[row], dense.products[column]) for row, column in np.argwhere(dense.cells)}
     assert not seen & set(rows_of(lists.select("user_id", "product_id")))
+
+
+def test_every_hybrid_list_has_a_place_for_a_new_product(spark, medium_dir):
+    known = dict(sql_rows(medium_dir, "FROM model_products"))
+    rows = sorted(serving.hybrid_recommender(spark, medium_dir).collect())
+    assert all(row.is_new_product == (row.product_id not in known) for row in rows)
+    assert {row.user_id for row in rows if row.is_new_product} == {row.user_id for row in rows}
+    assert all(row.rank_no == 1 or row.score <= before.score for before, row in pairwise(rows))

@@ -35,7 +35,7 @@ def test_lookup_join_equals_a_plain_join(facts, lookup, either_scale, how):
 
 def test_lookup_is_broadcast_only_while_it_measures_small(facts, lookup, limit_broadcasts):
     size = joins.measure(lookup)
-    assert size == (302, 302 * (8 + 8 + 1))
+    assert size == (302, 302 * (32 + 8 + 8 + 1))
     limit_broadcasts(size.bytes)
     assert "SortMergeJoin" not in plan_of(joins.lookup_join(facts, lookup, "key", "left", salt="id"))
     limit_broadcasts(size.bytes - 1)
