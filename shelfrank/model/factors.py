@@ -57,6 +57,11 @@ def factor_sum(weight: Column, rank: int) -> Column:
     return F.array(*(total(weight * F.col("factors")[component]) for component in range(rank)))
 
 
+def mean_factors(side: DataFrame, rank: int) -> list[float]:
+    """The average row of a factor table; zeros if it has none."""
+    return list(side.agg(*(F.zeroifnull(F.avg(F.col("factors")[component])) for component in range(rank))).first())
+
+
 def solve_rows(rows: DataFrame, rule: Rule, gram: np.ndarray) -> DataFrame:
     """Set each row's ``factors`` by ``rule`` from its ``targets`` and, if the rule continues, its current factors."""
     rank, kept = len(gram), rows.drop("factors")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import dot
-from shelfrank.model.factors import FactorModel, factor_sum
+from shelfrank.model.factors import FactorModel, factor_sum, mean_factors
 from shelfrank.model.nmf import fold_in
 from shelfrank.model.recommend import DEFAULT_K, Recommender, ranked_rows
 from shelfrank.operators.joins import lookup_join
@@ -55,7 +55,7 @@ def hybrid_model(
     widened = FactorModel(model.users, products.drop("appeal"), ratings.seen, model.rank)
     users = materialize(model.users.unionByName(fold_in(widened, ratings)))
 
-    average_user = users.agg(_mean_factors(model.rank)).first()[0]
+    average_user = mean_factors(users, model.rank)
     best_score, top_appeal = products.agg(
         F.max(dot(F.lit(average_user), F.col("factors"), model.rank)), F.max("appeal")
     ).first()
@@ -99,14 +99,10 @@ def _listed_popularity() -> Column:
     return F.when(score.between(0, 5), score).otherwise(0.0)
 
 
-def _mean_factors(rank: int) -> Column:
-    return F.array(*(F.zeroifnull(F.avg(F.col("factors")[component])) for component in range(rank)))
-
-
 def _predict_factors(products: DataFrame, rank: int) -> DataFrame:
     """Add ``predicted``, refined from the mean of all known products to the category and then the price band."""
     known = products.where(F.col("factors").isNotNull())
-    refined = products.withColumn("predicted", F.lit(known.agg(_mean_factors(rank)).first()[0]))
+    refined = products.withColumn("predicted", F.lit(mean_factors(known, rank)))
     damped = F.zip_with("sums", "predicted", lambda sums, wider: (sums + _DAMPING * wider) / (F.col("size") + _DAMPING))
     for group in (["category"], ["category", "price_band"]):
         groups = known.groupBy(*group).agg(factor_sum(F.lit(1), rank).alias("sums"), F.count("*").alias("size"))

@@ -1,6 +1,7 @@
 """Fitted models against dense linear algebra and held-out accuracy."""
 
-from itertools import pairwise
+from contextlib import closing
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
@@ -12,9 +13,10 @@ from shelfrank.model.biases import BiasModel
 from shelfrank.model.factors import FactorModel
 from shelfrank.model.hybrid import hybrid_model
 from shelfrank.model.liking import LikingModel
+from shelfrank.model.matrix import lay_out_matrix
 from shelfrank.model.recommend import Recommender
 from shelfrank.model.solvers import NON_NEGATIVE_EXACT
-from shelfrank.model.spectrum import singular_values
+from shelfrank.model.spectrum import singular_values, subspace_sweeps
 from shelfrank.operators.split import Ratings, hold_out_last_liked
 from shelfrank.plans.training import TrainingRuns
 from shelfrank.queries import inputs, serving, training
@@ -65,6 +67,25 @@ def test_the_fit_is_close_to_the_best_of_its_rank(spark, request, data):
     assert not users[~dense.cells.any(axis=1)].any() and not products[~dense.cells.any(axis=0)].any()
 
 
+def test_smoothing_fills_zero_components_and_keeps_the_fit(spark, medium_dir):
+    dense = dense_matrix(medium_dir)
+    model = nmf.smooth_users(nmf.fit_model(inputs.holdout(spark, medium_dir).stored()))
+    users, has_ratings = factor_matrix(model.users.collect()), dense.cells.any(axis=1)
+    assert users[has_ratings].min() > 0 and not users[~has_ratings].any()
+    explained = np.square(dense.cells).sum() - np.square(dense.cells - scores_of(model)).sum()
+    assert explained >= 0.98 * dense.best_explained(3)
+
+
+def test_a_sweep_is_the_same_after_the_cache_is_lost(spark, awkward_dir, either_scale):
+    ratings = inputs.holdout(spark, awkward_dir).stored()
+    with closing(lay_out_matrix(ratings, 3)) as matrix:
+        undisturbed, disturbed = (subspace_sweeps(matrix, 3, seed=1) for _ in range(2))
+        *_, expected = islice(undisturbed, 2)
+        next(disturbed)
+        spark.catalog.clearCache()
+        assert next(disturbed).product_gram.diagonal() == pytest.approx(expected.product_gram.diagonal())
+
+
 def test_layout_and_partitioning_do_not_change_the_fit(spark, awkward_dir, limit_broadcasts):
     ratings, settings = inputs.holdout(spark, awkward_dir).stored(), nmf.NmfSettings(max_iterations=2)
     by_rows = nmf.fit_model(ratings, settings)
