@@ -94,7 +94,7 @@ def features_from_raw(interactions: DataFrame, products: DataFrame) -> Features:
     (items, records), users = run_together(
         events.sparkSession, product_side, lambda: materialize(user_features(weighted_events(interactions, products)))
     )
-    table = join_both_sides(events, users, records, "left", salt="row_seq")
+    table = join_both_sides(events, users, records, "inner", salt="row_seq", products_salt="record_seq")
     return Features(table.select(*ROW_ORDER, *FEATURE_COLUMNS), users, items)
 
 

@@ -86,22 +86,45 @@ def every_lane() -> Column:
     return F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
 
 
-class SaltedFacts:
-    """A table whose hot keys are dealt into lanes, ready for shuffle joins on those keys.
+class _Lanes(NamedTuple):
+    """The lanes of the ``hot`` values of ``keys``, numbered in ``column``. Every other value has the one lane 0."""
+
+    keys: Sequence[str]
+    hot: DataFrame
+    column: str
+
+    def deal(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Put each row in one lane. The choice is not random, so a retried task makes it the same way."""
+        return self._assign(rows, F.pmod(F.xxhash64(salt), "lanes"))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Put each row in all lanes of its key."""
+        return self._assign(rows, every_lane())
+
+    def _assign(self, rows: DataFrame, lane: Column) -> DataFrame:
+        joined = rows.join(F.broadcast(self.hot), F.xxhash64(*self.keys) == F.col("key_hash"), "left")
+        return joined.fillna({"lanes": 1}).withColumn(self.column, lane).drop(*self.hot.columns)
 
-    The lane comes from the ``salt`` column, which should vary within a key. It is not random, so a retried task deals
-    its rows the same way.
-    """
+
+class SaltedFacts:
+    """A table whose hot keys are dealt into lanes by ``salt``, a column that varies within a key, ready for joins."""
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], salt: str, hot: DataFrame | None = None) -> None:
         self._keys = list(keys)
-        self._hot = hot_keys(facts, keys) if hot is None else hot
-        self._dealt = self._with_lanes(facts).withColumn("lane", F.pmod(F.xxhash64(salt), "lanes")).drop("lanes")
+        self._lanes = _Lanes(keys, hot_keys(facts, keys) if hot is None else hot, "lane")
+        self._dealt = self._lanes.deal(facts, salt)
+
+    def join(self, lookup: DataFrame, how: str, lookup_salt: str | None = None) -> DataFrame:
+        """Join ``lookup``, of which only the rows of hot keys are copied, once to each lane.
 
-    def join(self, lookup: DataFrame, how: str) -> DataFrame:
-        """Join ``lookup``, of which only the rows of hot keys are copied, once to each lane."""
-        copied = self._with_lanes(lookup.dropna(subset=self._keys)).withColumn("lane", every_lane()).drop("lanes")
-        return self._dealt.join(copied.hint("merge"), [*self._keys, "lane"], how).drop("lane")
+        With a ``lookup_salt``, the same is also done the other way round, for keys that are hot in the lookup.
+        """
+        facts, lookup, lanes = self._dealt, lookup.dropna(subset=self._keys), ["lane"]
+        if lookup_salt:
+            lookup_lanes = _Lanes(self._keys, hot_keys(lookup, self._keys), "lookup_lane")
+            facts, lookup = lookup_lanes.copy(facts), lookup_lanes.deal(lookup, lookup_salt)
+            lanes.append(lookup_lanes.column)
+        return facts.join(self._lanes.copy(lookup).hint("merge"), [*self._keys, *lanes], how).drop(*lanes)
 
     def persist(self) -> None:
         """Cache the facts partitioned and sorted for the join, so that repeated joins shuffle only their lookups."""
@@ -114,44 +137,48 @@ class SaltedFacts:
         """Release the cache."""
         self._dealt.unpersist()
 
-    def _with_lanes(self, rows: DataFrame) -> DataFrame:
-        joined = rows.join(F.broadcast(self._hot), F.xxhash64(*self._keys) == F.col("key_hash"), "left")
-        return joined.withColumn("lanes", F.coalesce("lanes", F.lit(1))).drop("key_hash", "key_rows")
 
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, *, salt: str) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str, *, salt: str, lookup_salt: str | None = None
+) -> DataFrame:
     """Join skewed ``facts`` to a ``lookup`` table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
     A small lookup is broadcast, and a large one goes through :class:`SaltedFacts`. Measuring it takes a pass of its
-    own, so pass a stored or materialized table.
+    own, so pass a stored or materialized table. An inner join to a lookup that repeats keys takes a ``lookup_salt``.
     """
-    _check_join_type(how)
+    _check_join_type(how, lookup_salt)
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    return SaltedFacts(facts, keys, salt).join(lookup, how)
+    return SaltedFacts(facts, keys, salt).join(lookup, how, lookup_salt)
 
 
 def join_both_sides(
-    facts: DataFrame, users: DataFrame, products: DataFrame, how: str, *, salt: str | None = None
+    facts: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    how: str,
+    *,
+    salt: str | None = None,
+    products_salt: str | None = None,
 ) -> DataFrame:
-    """A :func:`lookup_join` on ``product_id`` and one on ``user_id``. Facts that repeat a pair need a ``salt``.
+    """A :func:`lookup_join` on ``user_id`` and one on ``product_id``. Facts that repeat a pair need a ``salt``.
 
-    Hot users are looked for in ``facts`` themselves, so that the first join is not computed twice.
+    Hot keys are looked for in ``facts`` themselves, so that the first join is not computed twice.
     """
-    _check_join_type(how)
-    sides = {"product_id": (products, "user_id"), "user_id": (users, "product_id")}
-    are_small = run_together(facts.sparkSession, *(partial(is_small, lookup) for lookup, _ in sides.values()))
+    _check_join_type(how, products_salt)
+    sides = [(users, "user_id", salt or "product_id", None), (products, "product_id", salt or "user_id", products_salt)]
+    are_small = run_together(facts.sparkSession, partial(is_small, users), partial(is_small, products))
     joined = facts
-    for small, (key, (lookup, other_key)) in zip(are_small, sides.items()):
+    for small, (lookup, key, fact_salt, lookup_salt) in zip(are_small, sides):
         if small:
             joined = joined.join(F.broadcast(lookup), key, how)
         else:
-            joined = SaltedFacts(joined, [key], salt or other_key, hot_keys(facts, [key])).join(lookup, how)
-    return joined
+            joined = SaltedFacts(joined, [key], fact_salt, hot_keys(facts, [key])).join(lookup, how, lookup_salt)
+    return joined.select(*facts.columns, *joined.drop(*facts.columns).columns)
 
 
-def _check_join_type(how: str) -> None:
-    # A join that keeps unmatched lookup rows would return them once per lane.
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"A lookup join cannot be of type {how!r}")
+def _check_join_type(how: str, lookup_salt: str | None) -> None:
+    # Rows that are copied to lanes must count only where they match, or they would come back once per lane.
+    if how not in (("inner",) if lookup_salt else ("inner", "left", "semi", "anti")):
+        raise ValueError(f"This lookup join cannot be of type {how!r}")

@@ -100,7 +100,8 @@ def prepare(interactions: DataFrame, products: DataFrame, encoding: Encoding | N
         events = events.withColumn("event_timestamp", to_timestamp(F.col("event_timestamp")))
     catalog = weighted_catalog(event_counts(events), products)
     records = materialize((encoding or Encoding.fit(catalog)).apply(catalog))
-    return lookup_join(events, records, "product_id", "inner", salt="row_seq").select(*PREPARED_COLUMNS)
+    prepared = lookup_join(events, records, "product_id", "inner", salt="row_seq", lookup_salt="record_seq")
+    return prepared.select(*PREPARED_COLUMNS)
 
 
 def weighted_events(interactions: DataFrame, products: DataFrame) -> DataFrame:

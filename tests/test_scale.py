@@ -53,6 +53,14 @@ def test_a_hot_key_is_spread_over_partitions_and_cached_facts_stay_in_place(fact
     assert "Exchange" not in above_the_cache
 
 
+def test_a_key_that_is_hot_in_the_lookup_is_spread_too(table, facts, limit_broadcasts, many_ranges):
+    limit_broadcasts(1)
+    few = table("key bigint, row bigint", *((key, key) for key in range(500)))
+    joined = runtime.materialize(joins.lookup_join(few, facts, "key", "inner", salt="row", lookup_salt="id"))
+    assert_rows(joined, rows_of(few.join(facts, "key")))
+    assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 1800
+
+
 def test_joins_that_would_repeat_lookup_rows_are_refused(facts, lookup):
     with pytest.raises(ValueError, match="full"):
         joins.lookup_join(facts, lookup, "key", "full", salt="id")
