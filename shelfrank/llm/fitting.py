@@ -7,15 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.columns import uniform
 from shelfrank.operators.joins import lookup_join
 from shelfrank.runtime import materialize
 
 
-def uniform(*values: Column | str) -> Column:
-    """A number strictly between 0 and 1 that depends on ``values`` alone, so that a retried task draws it again."""
-    return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(1 << 52)
-
-
 def sample_excerpts(docs: DataFrame, text: str, label: Column, max_rows: int, max_chars: int) -> pa.Table:
     """At most ``max_rows`` rows of ``label`` and ``excerpt``: up to ``max_chars`` characters from anywhere in a text.
 

@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.llm.columns import in_fold
+from shelfrank.llm.jaccard import JaccardJoin
+from shelfrank.llm.kneser_ney import fit_kneser_ney, score_documents
 from shelfrank.llm.language import fit_language_model
 from shelfrank.llm.lengths import LengthHistogram
+from shelfrank.llm.licenses import fit_license_classifier
+from shelfrank.llm.mixing import Mixture, cyclic_weights
 from shelfrank.llm.packing import pack_documents
+from shelfrank.llm.pii import fit_pii_tagger
+from shelfrank.llm.pii_patterns import PATTERN_KINDS
 from shelfrank.llm.repetition import repetition_report
+from shelfrank.llm.vector_search import ApproximationFiles, fixed_point
 from shelfrank.runtime import spread
 from shelfrank.sources.tables import table_path
 
@@ -16,11 +24,6 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
-def _in_fold(folds: int, fold: int) -> Column:
-    """Whether a document is in one of ``folds`` stable parts of the corpus. One without an id is in none."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
-
-
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of repetition, and whether the quality rules keep it."""
     reports = spread(read_documents(spark, data_dir)).select("doc_id", repetition_report("text").alias("report"))
@@ -32,6 +35,62 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return LengthHistogram.of_texts(spread(read_documents(spark, data_dir))).profile()
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of those by pattern."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, by_pattern = read_documents(spark, data_dir), F.filter("found", lambda span: span.by_pattern)
+    found = spread(docs).select("doc_id", fit_pii_tagger(docs).spans("text").alias("found"))
+    digest = F.sha2(listed(by_pattern), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, PATTERN_KINDS), digest, listed("found").alias("spans"))
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of 3-word shingles, and its group under links of 90% similarity or more."""
+    return JaccardJoin(read_documents(spark, data_dir), shingle_words=3, min_percent=90).components()
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence ``families``, empty if it has no notice, and the evidence for its weakest notice."""
+    docs = read_documents(spark, data_dir)
+    found = spread(docs).select("doc_id", fit_license_classifier(docs).notices("text").alias("notices"))
+    return found.select(
+        "doc_id",
+        F.array_join(F.array_sort(F.array_distinct("notices.family")), ",").alias("families"),
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_min("notices.probability").alias("probability"),
+        F.array_min("notices.similarity").alias("template_similarity"),
+    )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix with source weights 1, 2, 3, 1, ... takes of each document, and the shards they go to."""
+    ledger = Mixture(read_documents(spark, data_dir), cyclic_weights([1, 2, 3])).ledger()
+    shards = F.array_join(F.col("placements.shard").cast("array<string>"), ",")
+    return ledger.withColumn("shards", shards).drop("placements")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five others with the highest fixed-point inner product."""
+    embeddings, vector = spark.read.parquet(table_path(data_dir, "embeddings")), fixed_point("embedding")
+    index = ApproximationFiles.build(embeddings, "vec_id", vector)
+    return index.search(embeddings.where(F.col("vec_id") % 50 == 0), "vec_id", vector, k=5)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model. A seventh of the documents are ``held_out`` from it."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", in_fold("doc_id", 7, 2).alias("held_out"))
+    model = fit_kneser_ney(docs.where("NOT held_out"), order=3)
+    counts = ["lm.n_tokens", "lm.n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens")]
+    scores = ["lm.base_score", "lm.score", "lm.perplexity"]
+    return score_documents(model, spread(docs)).select("doc_id", "held_out", *counts, *scores)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of at most 2048 tokens, each with a checksum in place of its ids."""
     pieces = pack_documents(read_documents(spark, data_dir))
@@ -41,7 +100,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third of the documents are ``held_out`` from training."""
-    docs, held_out = read_documents(spark, data_dir), _in_fold(3, 1)
+    docs, held_out = read_documents(spark, data_dir), in_fold("doc_id", 3, 1)
     model = fit_language_model(docs.where(~held_out))
     found = spread(docs).select("doc_id", held_out.alias("held_out"), model.identify("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

@@ -11,16 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import offsets_of, owners_of
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 12
 
 
-def word_count(text: Column | str) -> Column:
-    """The number of words of a text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-
-
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the offsets at which they meet."""
     if not len(texts):
@@ -61,10 +55,11 @@ class Words:
     """The words of some texts, in order.
 
     Text ``t`` has the bytes ``data[bounds[t]:bounds[t + 1]]`` and the words ``first[t]:first[t + 1]``. Word ``w`` has
-    the bytes ``starts[w]:ends[w]`` and equals ``distinct[codes[w]]``.
+    the bytes ``starts[w]:ends[w]``, which ``inside`` marks, and equals ``distinct[codes[w]]``.
     """
 
     data: np.ndarray
+    inside: np.ndarray
     bounds: np.ndarray
     first: np.ndarray
     starts: np.ndarray
@@ -83,7 +78,7 @@ class Words:
         starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
         words = as_strings(data[inside], offsets_of(ends - starts)).dictionary_encode()
         codes = np.asarray(words.indices, np.int64)
-        return cls(data, bounds, np.searchsorted(starts, bounds), starts, ends, codes, words.dictionary)
+        return cls(data, inside, bounds, np.searchsorted(starts, bounds), starts, ends, codes, words.dictionary)
 
     @property
     def counts(self) -> np.ndarray:
@@ -99,6 +94,12 @@ class Words:
         continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
         return ends - starts - (np.searchsorted(continuations, ends) - np.searchsorted(continuations, starts))
 
+    def byte_offsets(self, texts: np.ndarray, code_points: np.ndarray) -> np.ndarray:
+        """Where in ``data`` these code points of these texts start."""
+        continuations, origins = np.flatnonzero(self.data & 0xC0 == 0x80), self.bounds[texts]
+        overall = origins - np.searchsorted(continuations, origins) + code_points
+        return overall + np.searchsorted(continuations - np.arange(len(continuations)), overall, "right")
+
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of whole texts, null read as empty, with the rows they are from. Only a lone text may exceed the size."""
@@ -112,13 +113,15 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slic
         start = end
 
 
-def per_text(kernel: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
+def per_text(
+    kernel: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, max_bytes: int = CHUNK_BYTES
+) -> Column:
     """The column that ``kernel`` computes from :func:`chunks` of ``text``, one value per text."""
 
     @F.arrow_udf(result_type)
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for _, chunk in chunks(texts):
+            for _, chunk in chunks(texts, max_bytes):
                 yield kernel(chunk)
 
     return in_chunks(text)
