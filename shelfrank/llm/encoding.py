@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -62,7 +63,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[Encoded]:
         """The ids of a batch of texts, in chunks of bounded size. A null text has none."""
         parts = list(chunks(texts))
-        if not (self._by_fragment and parts):
+        if not (self._by_fragment and pc.max(pc.binary_length(texts)).as_py()):
             yield from (Encoded(rows, *self._encode_each(chunk.to_pylist())) for rows, chunk in parts)
             return
         fragments, firsts = zip(*(self._cut(chunk) for _, chunk in parts))

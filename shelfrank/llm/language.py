@@ -88,7 +88,7 @@ class LanguageModel:
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
         return struct_of(
             lang=pc.if_else(has_letter, pa.array(self.languages).take(totals.argmax(axis=1)), UNDETERMINED),
-            score=pc.if_else(has_letter, totals.max(axis=1) / totals.sum(axis=1), 0.0),
+            score=pc.if_else(has_letter, (totals.max(axis=1) / totals.sum(axis=1)).round(9), 0.0),
         )
 
     def convolve(self, windows: np.ndarray) -> np.ndarray:
