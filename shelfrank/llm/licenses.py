@@ -5,6 +5,7 @@ ordinary prose apart. Its probabilities are calibrated on held-out examples. A f
 enough and the paragraph also contains most of one of its templates; otherwise the licence is ``unknown``.
 """
 
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ NOTICES_TYPE = "array<struct<family: string, start: long, end: long, probability
 _NONE, _UNKNOWN = 0, 1
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 # Sampled lines that match this might be notices, and are not used as examples of ordinary prose.
-_LEGAL_WORDS = "(?i)licen[cs]e|copyright|rights reserved|public domain|permission|redistribut"
+_LEGAL_WORDS = "(?i)licen[cs]e|copyright|rights reserved|public domain|permission|redistribut|proprietary"
 
 
 @dataclass(frozen=True)
@@ -172,9 +173,11 @@ def fit_license_classifier(
 
 
 def _examples(templates: dict[int, list[str]], prose: list[str], settings: LicenseSettings) -> list[tuple[str, int]]:
-    """Prose; prose with stray words of the templates, which make no notice; and damaged templates within prose."""
+    """Prose; prose with scraps of the templates, which make no notice; and damaged templates within prose."""
     random = Random(settings.seed)
-    strays = sorted({word for own in templates.values() for template in own for word in template.split()})
+    split = [template.split() for own in templates.values() for template in own]
+    runs = {" ".join(words[at : at + size]) for words in split for size in (1, 2, 3) for at in range(len(words))}
+    scraps = sorted(run for run in runs if not re.search(f"{_LEGAL_WORDS}|[0-9-]", run))
     examples = [(line, _NONE) for line in prose]
     for _ in range(settings.examples_per_class):
         for label, own in templates.items():
@@ -182,9 +185,8 @@ def _examples(templates: dict[int, list[str]], prose: list[str], settings: Licen
             notice = " ".join(word for word in words if len(words) < 12 or random.random() > 0.05)
             before, after = (random.choice(prose) if random.random() < 0.3 else "" for _ in range(2))
             examples.append((f"{before} {notice} {after}", label))
-        for count in (1, 2, 4, 8, 16):
-            plain = [word for word in random.sample(strays, count) if word.isalpha()]
-            examples.append((" … ".join([random.choice(prose), *plain]), _NONE))
+        for count in (1, 1, 2, 2, 4, 8, 16):
+            examples.append((" ".join([random.choice(prose), *random.sample(scraps, count)]), _NONE))
     random.shuffle(examples)
     return examples
 

@@ -46,7 +46,7 @@ class PiiSettings:
     max_examples: int = 1500
     excerpt_chars: int = 400
     min_texts: int = 4
-    steps: int = 60
+    steps: int = 120
     sweeps: int = 6
     min_probability: float = 0.85
     seed: int = 0
@@ -175,7 +175,10 @@ class _Tokens:
         return labels
 
     def graph(self) -> Graph:
-        """Chain edges join adjacent nodes. A skip edge joins a node to the next distant one equal but for case."""
+        """Chain edges join adjacent nodes. A skip edge joins a node to the next distant one equal but for case.
+
+        A word that merely stutters gets neither, or a long run of it would talk itself into any label.
+        """
         words, nodes = self._words, self.nodes
 
         def around(values: np.ndarray, shift: int) -> np.ndarray:
@@ -200,7 +203,7 @@ class _Tokens:
         ]
         features = np.stack([hash_rows([*parts, np.uint64(n)], len(nodes)) for n, parts in enumerate(templates)])
 
-        adjacent = np.flatnonzero((np.diff(nodes) == 1) & (after[:-1] & _ENDS_SPAN == 0))
+        adjacent = np.flatnonzero((np.diff(nodes) == 1) & (after[:-1] & _ENDS_SPAN == 0) & opens_run(word)[1:])
         mention = hash_rows([word, self.node_owner.view(np.uint64)], len(nodes))
         order = sort_order(mention)
         first, second = order[:-1], order[1:]
