@@ -4,7 +4,8 @@ Spark's file readers need one schema for all files and keep the leading records
 responses each have their own columns and must be judged whole, so they are taken apart with expressions instead.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
 }
+# The JSON numbers that Spark would spell in its own way: all but plain integers.
+_RESPELLED_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-0"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -71,22 +74,34 @@ def is_json(text: Column) -> Column:
     return _json_value(text, "string").isNotNull()
 
 
-def json_records(text: Column, value_type: str = "string") -> Column:
+def json_records(text: Column) -> Column:
     """One map per object if ``text`` is a complete JSON array of objects, or null.
 
-    As strings, values that are not JSON strings come as their JSON text. As variants, they keep their JSON type.
+    Values that are not JSON strings come as their JSON text.
     """
     return let(
-        json_document(text, f"array<map<string, {value_type}>>"),
+        json_document(text, "array<map<string, string>>"),
         lambda records: F.when(F.forall(records, lambda record: record.isNotNull()), records),
     )
 
 
+def numbers_as_written(text: Column, keys: Iterable[str]) -> Column:
+    """Quote the numbers under ``keys``, so that ``1.50`` is not read as ``1.5``. Broken JSON stays broken."""
+    member = rf'("(?:{"|".join(map(re.escape, keys))})"\s*+:\s*+)({_RESPELLED_NUMBER})(?=\s*+[,}}])'
+    return F.regexp_replace(text, member, '$1"$2"')
+
+
 def _json_value(text: Column, schema: str) -> Column:
     """An array of the one value in ``text``, or null."""
-    # from_json stops after the first value. Inside a frame, anything left over breaks the frame and is noticed.
-    framed = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    return let(
-        F.from_json(framed, f"content array<{schema}>, closed boolean, rejected string", _STRICT_JSON),
-        lambda frame: F.when(frame.rejected.isNull() & frame.closed & (F.size(frame.content) == 1), frame.content),
-    )
+
+    # from_json stops after the first value, so the text is set in a frame that anything left over would disturb. Text
+    # that closes the frame itself would have to hold its own digest, and text that reopens it adds a member.
+    def unframe(own: Column, seal: Column) -> Column:
+        def content(parsed: Column) -> Column:
+            is_intact = parsed.rejected.isNull() & (F.map_keys(parsed.frame) == F.array(F.lit("content"), seal))
+            return F.when(is_intact & (F.size(parsed.frame["content"]) == 1), parsed.frame["content"])
+
+        framed = F.concat(F.lit('{"frame":{"content":['), own, F.lit('],"'), seal, F.lit('":[]}}'))
+        return let(F.from_json(framed, f"frame map<string, array<{schema}>>, rejected string", _STRICT_JSON), content)
+
+    return let(text, lambda own: let(F.md5(own), lambda seal: unframe(own, seal)))

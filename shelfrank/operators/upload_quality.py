@@ -1,7 +1,9 @@
 """A verdict for every uploaded file on its own columns. A file is one row, so it is judged in place, unshuffled."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Hashable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,63 +34,80 @@ def csv_file_verdicts(uploads: DataFrame) -> DataFrame:
             F.slice(records, 2, F.size(records)),
             lambda fields: F.transform(header, lambda _, position: csv_cell(fields, position)),
         )
-        return let(rows, lambda cells: _counts(INTERACTIONS, header, cells, as_text=lambda cell: cell))
+        return let(rows, lambda cells: _counts(INTERACTIONS, header, cells, distinct_rows(cells)))
 
-    return _verdicts(uploads, INTERACTIONS, let(csv_records(F.col("file_text")), count_faults))
+    def distinct_rows(rows: Column) -> Column:
+        # As text, the rows are told apart by hashing; as arrays they would be compared pair by pair.
+        return F.array_size(F.array_distinct(F.transform(rows, lambda cells: F.to_json(cells))))
+
+    counts = let(csv_records(F.col("file_text")), count_faults)
+    return _verdicts(uploads_of(uploads, INTERACTIONS.dataset), INTERACTIONS, counts)
 
 
 def json_file_verdicts(uploads: DataFrame) -> DataFrame:
     """Per product file, its fault counts and ``passed``. The counts of an unreadable file are null.
 
-    Records are equal if their JSON values are: key order is irrelevant, and ``4.5`` differs from ``"4.5"``.
+    Records are equal if their JSON values are: key order is irrelevant, ``100`` equals ``1e2``, and ``4.5`` differs
+    from ``"4.5"``.
     """
 
-    def cell(value: Column) -> Column:
-        return F.when(~F.is_variant_null(value), value)
-
     def count_faults(records: Column, keys: Column) -> Column:
-        rows = F.transform(records, lambda record: F.transform(keys, lambda key: cell(record[key])))
-        return let(rows, lambda cells: _counts(PRODUCTS, keys, cells, as_text=lambda value: value.try_cast("string")))
+        rows = F.transform(records, lambda record: F.transform(keys, lambda key: record[key]))
+        return let(rows, lambda cells: _counts(PRODUCTS, keys, cells, F.col("distinct_records")))
+
+    @F.arrow_udf("int")
+    def distinct_records(texts: pa.Array) -> pa.Array:
+        return pa.array((_distinct_values(text.as_py()) for text in texts), pa.int32())
 
     counts = let(
-        json_records(F.col("file_text"), "variant"),
+        json_records(F.col("file_text")),
         lambda records: let(_json_keys(records), lambda keys: count_faults(records, keys)),
     )
-    return _verdicts(uploads, PRODUCTS, counts)
+    files = uploads_of(uploads, PRODUCTS.dataset).withColumn("distinct_records", distinct_records("file_text"))
+    return _verdicts(files, PRODUCTS, counts)
+
+
+def _distinct_values(text: str | None) -> int | None:
+    """The distinct objects of a JSON array. Spark's types either lose the kind of a value or keep its spelling."""
+
+    def frozen(value: object) -> Hashable:
+        if isinstance(value, dict):
+            return frozenset((key, frozen(member)) for key, member in value.items())
+        return tuple(map(frozen, value)) if isinstance(value, list) else (isinstance(value, bool), value)
+
+    try:
+        records = json.loads(text or "")
+        return len({frozen({key: value for key, value in record.items() if value is not None}) for record in records})
+    except (ValueError, TypeError, AttributeError, RecursionError):
+        return None
 
 
 def _json_keys(records: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(records, lambda record: F.map_keys(record))))
 
 
-def _counts(standard: Standard, names: Column, rows: Column, as_text: Callable[[Column], Column]) -> Column:
+def _counts(standard: Standard, names: Column, rows: Column, distinct: Column) -> Column:
     """The counts of one file as a struct. Each of ``rows`` is an array with one cell for each of ``names``."""
 
     def failures(rule: Rule) -> Column:
         position = F.array_position(names, rule.column).cast("int") - 1
-        values = F.transform(rows, lambda cells: as_text(F.get(cells, position)))
+        values = F.transform(rows, lambda cells: F.get(cells, position))
         return F.array_size(F.filter(values, lambda value: rule.fails(value))).alias(rule.metric)
 
-    # As text, the rows are told apart by hashing; as arrays they would be compared pair by pair.
-    distinct = F.array_distinct(F.transform(rows, lambda cells: F.to_json(cells)))
     return F.struct(
         F.array_size(rows).cast("bigint").alias("row_count"),
         F.array_size(F.filter(F.flatten(rows), lambda cell: cell.isNull())).alias("missing_values"),
-        (F.array_size(rows) - F.array_size(distinct)).alias("duplicate_rows"),
+        (F.array_size(rows) - distinct).alias("duplicate_rows"),
         *(failures(rule) for rule in standard.value_rules),
         F.size(standard.missing_columns(names)).alias("missing_columns"),
     )
 
 
-def _verdicts(uploads: DataFrame, standard: Standard, counts: Column) -> DataFrame:
+def _verdicts(files: DataFrame, standard: Standard, counts: Column) -> DataFrame:
     faults = add_up(F.col(name) for name in (*standard.metrics, "missing_columns"))
-    return (
-        uploads_of(uploads, standard.dataset)
-        .select("file_path", F.inline(F.array(counts)))
-        .select(
-            "file_path",
-            "row_count",
-            *(F.col(name).cast("bigint") for name in standard.metrics),
-            faults.eqNullSafe(0).alias("passed"),
-        )
+    return files.select("file_path", F.inline(F.array(counts))).select(
+        "file_path",
+        "row_count",
+        *(F.col(name).cast("bigint") for name in standard.metrics),
+        faults.eqNullSafe(0).alias("passed"),
     )

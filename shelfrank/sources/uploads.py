@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.documents import csv_cell, csv_records, json_records, let
+from shelfrank.functions.documents import csv_cell, csv_records, json_records, let, numbers_as_written
 from shelfrank.functions.numbers import to_decimal, to_integer
 from shelfrank.functions.times import to_timestamp
 from shelfrank.runtime import spread
 from shelfrank.schemas import INTERACTION_COLUMNS
 
+_TEXT_KEYS = ("product_id", "name", "category")
+
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The uploads below ``folder``: ``.csv`` files as dataset ``interactions``, ``.json`` files as ``products``."""
@@ -60,7 +62,8 @@ def uploaded_interactions(uploads: DataFrame) -> DataFrame:
 
 def parse_product_files(uploads: DataFrame) -> DataFrame:
     """Each product file's ``records``, which are null unless the file is one complete JSON array of objects."""
-    return uploads_of(uploads, "products").select("file_path", json_records(F.col("file_text")).alias("records"))
+    records = json_records(numbers_as_written(F.col("file_text"), _TEXT_KEYS))
+    return uploads_of(uploads, "products").select("file_path", records.alias("records"))
 
 
 def uploaded_products(parsed_files: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def uploaded_products(parsed_files: DataFrame) -> DataFrame:
     return parsed_files.select("file_path", F.posexplode("records").alias("position", "record")).select(
         "file_path",
         (F.col("position") + 1).alias("record_no"),
-        *(record[name].alias(name) for name in ("product_id", "name", "category")),
+        *(record[name].alias(name) for name in _TEXT_KEYS),
         *(to_decimal(record[name]).alias(name) for name in ("price", "popularity_score")),
     )
 

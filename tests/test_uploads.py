@@ -9,11 +9,11 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfrank.functions.documents import MISSING_TOKENS, csv_records
+from shelfrank.functions.documents import MISSING_TOKENS, csv_records, is_json, json_records, numbers_as_written
 from shelfrank.queries import ingestion, quality
 from shelfrank.schemas import INTERACTION_COLUMNS, PRODUCT_COLUMNS
 from shelfrank.sources import uploads
@@ -58,6 +58,11 @@ JSON_FILES = [
     '[{"Product_id": "P1", "maker": {"name": "inner"}, "category": "\\u00e9\\n\\ud83d\\ude00", "price": [1]}]',
     "[{'product_id': 'P1'}]",
     '[{"price": NaN}]',
+    f'[{PRODUCT}]],"x":[[]',
+    f'[{PRODUCT}]],"content":[[{PRODUCT}]',
+    f'[{PRODUCT}]],"closed":true}}}} <html>',
+    '[{"price": 100, "tags": [1e7]}, {"price": 1e2, "tags": [10000000]}, {"price": 1e2, "tags": ["10000000"]}]',
+    '[{"maker": {"name": "a", "name": "b"}}, {"maker": {"name": "b"}}]',
 ]
 
 
@@ -143,6 +148,35 @@ def test_any_text_is_split_as_by_the_csv_module(table, texts):
     assert_rows(documents.select("text", csv_records(F.col("text"))), [(text, split_csv(text)) for text in texts])
 
 
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(-1e9, 1e9) | st.text('id"\\:1.5', max_size=6),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["id", "a"]), inner),
+)
+SUFFIXES = st.lists(st.sampled_from([*'][}{,:" 1', '],"x":[1', '],"content":[1', "]}}", "<html>"]), max_size=4)
+
+
+@settings(max_examples=10, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.lists(JSON_VALUES.map(json.dumps), min_size=10, max_size=20), st.lists(SUFFIXES.map("".join), min_size=20))
+def test_a_value_with_a_suffix_is_accepted_as_by_the_json_module(table, values, suffixes):
+    def is_valid(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    texts, text = [value + suffix for value in values for suffix in suffixes], F.col("text")
+    found = table("text string", *zip(texts)).select(text, is_json(text), is_json(numbers_as_written(text, ["id"])))
+    assert_rows(found, [(text, is_valid(text), is_valid(text)) for text in texts])
+
+
+def test_numeric_ids_keep_their_spelling(table):
+    valid, broken = ["1.50", "1e2", "-0", "-0.0E+1", "12345678901234567890123", "7"], ["01.5", "1.", "1e", "-"]
+    documents = table("id string, text string", *((key, f'[{{"id" : {key} }}]') for key in valid + broken))
+    ids = documents.select("id", json_records(numbers_as_written(F.col("text"), ["id"]))[0]["id"])
+    assert_rows(ids, [(key, key if key in valid else None) for key in valid + broken])
+
+
 def test_interaction_records(spark, data_dir, csv_files):
     expected = []
     for path, (header, records) in csv_files.items():
