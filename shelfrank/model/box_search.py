@@ -55,7 +55,10 @@ class _Level(NamedTuple):
 
 
 class BoxSearch:
-    """A table of ``product_id`` and ``factors``, packed into nested boxes of neighbouring vectors."""
+    """A table of ``product_id`` and ``factors``, packed into nested boxes of neighbouring vectors.
+
+    With a column ``high``, each row is itself a box from ``factors`` up to that, and its cost is its bound.
+    """
 
     def __init__(self, products: pa.Table, rank: int, cost: Cost) -> None:
         products = products.sort_by("product_id")
@@ -64,7 +67,9 @@ class BoxSearch:
         components = np.ascontiguousarray(to_matrix(products["factors"], rank).T)
         positions = _spatial_order(components)
         points = components.take(positions, axis=1)
-        self._levels = [_Level(points, points, positions)]
+        is_boxes = "high" in products.column_names
+        highs = to_matrix(products["high"], rank).T.take(positions, axis=1) if is_boxes else points
+        self._levels = [_Level(points, highs, positions)]
         while len(self._levels[0].first) > _FANOUT * _FIRST_WIDTH:
             self._levels.insert(0, self._levels[0].enclosing())
 

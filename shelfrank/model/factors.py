@@ -1,6 +1,6 @@
 """A factor model as three tables, and the sums over factor tables that fitting and evaluation share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,15 +62,22 @@ def mean_factors(side: DataFrame, rank: int) -> list[float]:
     return list(side.agg(*(F.zeroifnull(F.avg(F.col("factors")[component])) for component in range(rank))).first())
 
 
-def solve_rows(rows: DataFrame, rule: Rule, gram: np.ndarray) -> DataFrame:
-    """Set each row's ``factors`` by ``rule`` from its ``targets`` and, if the rule continues, its current factors."""
-    rank, kept = len(gram), rows.drop("factors")
+def solve_rows(
+    rows: DataFrame, rule: Rule, gram: np.ndarray, watch: Callable[[np.ndarray, np.ndarray], None] | None = None
+) -> DataFrame:
+    """Replace each row's ``targets`` by the ``factors`` that ``rule`` makes of them and, if it continues, of its own.
+
+    ``watch`` is called in the task with the factors and targets of each batch.
+    """
+    rank, kept = len(gram), rows.drop("factors", "targets")
     names = kept.columns
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            current = [to_matrix(batch["factors"], rank)] if rule.continues else []
-            factors = rule.update(to_matrix(batch["targets"], rank), gram, *current)
+            targets = to_matrix(batch["targets"], rank)
+            factors = rule.update(targets, gram, *([to_matrix(batch["factors"], rank)] if rule.continues else []))
+            if watch:
+                watch(factors, targets)
             yield batch.select(names).append_column("factors", from_matrix(factors))
 
     columns = [*kept.dtypes, ("factors", "array<double>")]

@@ -5,24 +5,26 @@ boxes in the order of their bounds and stops when none can improve its list (bra
 
 This happens on two levels. The large boxes are shards of the catalogue, each small enough for one task: Spark routes
 queries to the shards that can still matter and merges what comes back. Within a shard, a task does the same with
-small boxes. A catalogue that measures no more than one shard is broadcast instead.
+small boxes. A catalogue that measures no more than one shard is broadcast instead. All boxes are built once.
 """
 
 import math
+import pickle
 from collections.abc import Iterator
 from functools import reduce
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.model.arrays import to_lists, to_matrix
-from shelfrank.model.box_search import WORKING_CELLS, BoxSearch, Cost
-from shelfrank.operators.joins import broadcast_limit, every_lane, lookup_join, measure
+from shelfrank.model.arrays import to_matrix
+from shelfrank.model.box_search import BoxSearch, Cost
+from shelfrank.operators.joins import broadcast_limit, every_lane, lookup_join, measure, measured
 from shelfrank.operators.ordering import number_rows
-from shelfrank.runtime import materialize, shuffle_partitions, spill
+from shelfrank.runtime import broadcast_with_code, materialize, shuffle_partitions, spill
 
 _HITS = "array<struct<cost: double, product_id: string>>"
 _ANSWER = f"query_id string, hits {_HITS}"
@@ -53,17 +55,14 @@ def index_products(products: DataFrame, rank: int, cost: Cost) -> ProductIndex:
 
 class _BroadcastIndex:
     def __init__(self, products: DataFrame, rank: int, cost: Cost) -> None:
-        self._ids, self._rank, self._cost = products.select("product_id"), rank, cost
-        self._shared = products.sparkSession.sparkContext.broadcast(products.toArrow())
+        self._ids = products.select("product_id")
+        self._shared = broadcast_with_code(products.sparkSession, BoxSearch(products.toArrow(), rank, cost))
 
     def search(self, queries: DataFrame, excluded: DataFrame) -> DataFrame:
-        shared, rank, cost = self._shared, self._rank, self._cost
+        shared = self._shared
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            boxes = None
-            for batch in batches:
-                boxes = boxes or BoxSearch(shared.value, rank, cost)
-                yield from boxes.answer(batch)
+            return (found for batch in batches for found in shared.value.answer(batch))
 
         # Leaving out unknown products bounds even the busiest user's list by the measured catalogue.
         tasks = shuffle_partitions(queries.sparkSession)
@@ -78,20 +77,25 @@ class _BroadcastIndex:
 
 
 class _ShardedIndex:
+    """A shard is named by its first product id, so that it ranks against hits just as a product does."""
+
     def __init__(self, products: DataFrame, rank: int, cost: Cost, row_count: int, shard_rows: int) -> None:
-        self._rank, self._cost = rank, cost
-        self._shards = materialize(_tile(products, rank, row_count, shard_rows))
-        components = [F.col("factors")[component] for component in range(rank)]
-        boxes = self._shards.groupBy("shard").agg(
-            F.min("product_id").alias("first_id"),
-            F.array(*map(F.min, components)).alias("low"),
-            F.array(*map(F.max, components)).alias("high"),
-        )
+        def build(shard: pa.Table) -> pa.Table:
+            ids, vectors = shard["product_id"].to_pylist(), to_matrix(shard["factors"], rank)
+            boxes = cloudpickle.dumps(BoxSearch(shard, rank, cost))
+            row = {"shard": min(ids), "low": vectors.min(axis=0), "high": vectors.max(axis=0)}
+            return pa.Table.from_pylist([row | {"ids": ids, "boxes": boxes}])
+
+        schema = "shard string, low array<double>, high array<double>, ids array<string>, boxes binary"
+        built = materialize(_tile(products, rank, row_count, shard_rows).groupBy("shard").applyInArrow(build, schema))
+        self._shards = built.select("shard", "boxes")
+        self._places = measured(built.select(F.explode("ids").alias("product_id"), "shard"))
         # One row for each shard, that is, for each broadcast limit's worth of catalogue.
-        self._boxes = products.sparkSession.sparkContext.broadcast(boxes.toArrow().sort_by("first_id"))
+        corners = built.selectExpr("shard AS product_id", "low AS factors", "high").toArrow()
+        self._router = broadcast_with_code(products.sparkSession, BoxSearch(corners, rank, cost))
 
     def search(self, queries: DataFrame, excluded: DataFrame) -> DataFrame:
-        placed = lookup_join(spill(excluded), self._shards.drop("factors"), "product_id", "inner", salt="query_id")
+        placed = lookup_join(spill(excluded), self._places, "product_id", "inner", salt="query_id")
         lists = materialize(placed.groupBy("query_id", "shard").agg(F.collect_list("product_id").alias("excluded")))
 
         state = queries.repartition(shuffle_partitions(queries.sparkSession), "query_id")
@@ -112,33 +116,26 @@ class _ShardedIndex:
 
     def _promising_shards(self, start: int, stop: int) -> Column:
         """Of the shards from ``start`` to ``stop`` in a query's own order, those that could improve its hits."""
-        shared, rank, cost = self._boxes, self._rank, self._cost
-
-        @F.arrow_udf("array<bigint>")
-        def route(factors: pa.Array, last_cost: pa.Array, last_id: pa.Array) -> pa.Array:
-            boxes = shared.value
-            low, high = to_matrix(boxes["low"], rank).T, to_matrix(boxes["high"], rank).T
-            queries = to_matrix(factors, rank)
-            # Keys as in a shard's own search; here the positions are those among the shards' first ids.
-            last_keys = np.asarray(last_cost) + 1j * np.searchsorted(np.asarray(boxes["first_id"]), np.asarray(last_id))
-            lengths, chosen = [], []
-            for part in np.array_split(np.arange(len(queries)), len(queries) * len(boxes) // WORKING_CELLS + 1):
-                keys = np.sort(cost.bounds(queries[part], low, high) + 1j * np.arange(len(boxes)))[:, start:stop]
-                promising = keys < last_keys[part, None]
-                lengths.append(promising.sum(axis=1))
-                chosen.append(keys.imag[promising].astype(np.int64))
-            return to_lists(np.concatenate(lengths), boxes["shard"].combine_chunks().take(np.concatenate(chosen)))
-
-        last = F.get("hits", F.col("k") - 1)
-        ceiling = F.when(F.col("k") > 0, F.coalesce(last["cost"], F.lit(math.inf))).otherwise(-math.inf)
-        return route("factors", ceiling, F.coalesce(last["product_id"], F.lit("")))
+        router = self._router
+
+        @F.arrow_udf(_HITS)
+        def best_shards(factors: pa.Array) -> pa.Array:
+            count = len(factors)
+            asked = {"query_id": np.arange(count), "factors": factors, "k": np.full(count, stop)}
+            found = router.value.answer(pa.record_batch(asked | {"excluded": pa.nulls(count, pa.list_(pa.string()))}))
+            return pa.Table.from_batches(found).sort_by("query_id")["hits"].combine_chunks()
+
+        def is_promising(shard: Column) -> Column:
+            return (F.col("k") > 0) & F.coalesce(shard < F.get("hits", F.col("k") - 1), F.lit(True))
+
+        return F.filter(F.slice(best_shards("factors"), start + 1, stop - start), is_promising)["product_id"]
 
     def _visit(self, visits: DataFrame) -> DataFrame:
         """Answer each visit from its shard. A much-visited shard is copied to as many lanes as its load needs."""
-        spark, rank, cost = visits.sparkSession, self._rank, self._cost
+        spark = visits.sparkSession
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            boxes = BoxSearch(shard, rank, cost)
+            boxes = pickle.loads(shard["boxes"][0].as_buffer())
             answers = [found for batch in asked.to_batches() for found in boxes.answer(batch)]
             return pa.Table.from_batches(answers) if answers else pa.table({})
 

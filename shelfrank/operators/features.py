@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.events import PAIR, both_sides, rating_events
-from shelfrank.operators.joins import join_both_sides, lookup_join
+from shelfrank.operators.joins import join_both_sides, lookup_join, measured
 from shelfrank.operators.prepare import ROW_ORDER, SCALED_COLUMNS, Encoding, weighted_catalog, weighted_events
-from shelfrank.runtime import materialize, run_together
+from shelfrank.runtime import run_together
 
 INTERACTION_FEATURES = ("user_id", "product_id", "rating", "price_scaled", "popularity_scaled", "category_code")
 FEATURE_COLUMNS = (
@@ -71,7 +71,7 @@ def build_features(prepared: DataFrame) -> Features:
     """
     rows = prepared.select(*ROW_ORDER, *INTERACTION_FEATURES)
     users, items = run_together(
-        rows.sparkSession, lambda: materialize(user_features(rows)), lambda: materialize(item_features(rows))
+        rows.sparkSession, lambda: measured(user_features(rows)), lambda: measured(item_features(rows))
     )
     table = join_both_sides(rows, users, items, "left", salt="row_seq")
     return Features(table.select(*ROW_ORDER, *FEATURE_COLUMNS), users, items)
@@ -87,12 +87,12 @@ def features_from_raw(interactions: DataFrame, products: DataFrame) -> Features:
     def product_side() -> tuple[DataFrame, DataFrame]:
         catalog = weighted_catalog(item_features(events).withColumnRenamed(ITEM.count, "weight"), products.drop("name"))
         totals = catalog.groupBy(ITEM.key).agg(F.max(ITEM.mean).alias(ITEM.mean), F.sum("weight").alias(ITEM.count))
-        items, encoding = run_together(events.sparkSession, lambda: materialize(totals), lambda: Encoding.fit(catalog))
+        items, encoding = run_together(events.sparkSession, lambda: measured(totals), lambda: Encoding.fit(catalog))
         records = encoding.apply(catalog).select(ITEM.key, "record_seq", *SCALED_COLUMNS.values(), "category_code")
-        return items, materialize(lookup_join(records, items, ITEM.key, "inner", salt="record_seq"))
+        return items, measured(lookup_join(records, items, ITEM.key, "inner", salt="record_seq"))
 
     (items, records), users = run_together(
-        events.sparkSession, product_side, lambda: materialize(user_features(weighted_events(interactions, products)))
+        events.sparkSession, product_side, lambda: measured(user_features(weighted_events(interactions, products)))
     )
     table = join_both_sides(events, users, records, "inner", salt="row_seq", products_salt="record_seq")
     return Features(table.select(*ROW_ORDER, *FEATURE_COLUMNS), users, items)

@@ -1,14 +1,18 @@
 """Fingerprints that tell whether a table, or the files under a path, changed."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.names import column
 from shelfrank.sources import filesystem
 
+_HASH_MODULUS = 1 << 64
+
 
 class Fingerprint(NamedTuple):
     """A table's number of rows and a digest of its content."""
@@ -28,16 +32,60 @@ def table_fingerprint(rows: DataFrame) -> Fingerprint:
     Row hashes are summed, so order and partitioning do not matter, but the number of copies does. Spark's hash skips
     nulls; a flag in front of each value keeps them apart from empty text and from a null in another column.
     """
-    cells = [part for name in rows.columns for part in (rows[name].isNull(), rows[name])]
-    sums = (F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(28, 0)")) for seed in (1, 2))
-    count, *hashes = rows.agg(F.count("*"), *sums).first()
-    return Fingerprint(count, digest_of(rows.dtypes, count, *map(str, hashes)))
+    count, hashes = rows.agg(*_sums(_row_hash(rows))).first()
+    return Fingerprint(count, digest_of(rows.dtypes, count, str(hashes)))
+
+
+def write_fingerprinted(rows: DataFrame, write: Callable[[DataFrame], object]) -> Fingerprint:
+    """Call ``write`` on the rows, and take their :func:`table_fingerprint` as they pass."""
+    observation, name = Observation(), f"hash_{digest_of(rows.columns)}"
+    write(rows.withColumn(name, _row_hash(rows)).observe(observation, *_sums(F.col(name))).drop(name))
+    count, hashes = observation.get["rows"], observation.get["hashes"]
+    return Fingerprint(count, digest_of(rows.dtypes, count, str(hashes)))
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*(part for name in rows.columns for part in (column(name).isNull(), column(name))))
+
+
+def _sums(row_hash: Column) -> list[Column]:
+    return [F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(28, 0)")).alias("hashes")]
+
+
+def content_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names and bytes of the files under ``paths``. Their times do not matter.
+
+    Files of any format and size are read in splits, as lines. The hash of a line is weighted by its number in the
+    file, so their order matters, but not where the splits fall. One summary row per split is collected.
+    """
+    present = [path for path in paths if filesystem.exists(spark, path)]
+    if not present:
+        return digest_of(present)
+    lines = spark.read.text(present, lineSep="\n", recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("line"),
+        F.xxhash64("value").cast("decimal(19, 0)").alias("hash"),
+    )
+    sums = F.min("line"), F.count("*"), F.sum("hash"), F.sum(F.col("hash") * F.col("line").cast("decimal(10, 0)"))
+    splits, files = sorted(lines.groupBy("file_path", "file_size", "file_block_start").agg(*sums).collect()), []
+    for file, own in groupby(splits, key=lambda split: split[:2]):
+        line_no, total = 1, 0
+        for *_, first_line, count, hashes, weighted in own:
+            total += int(weighted) + (line_no - first_line) * int(hashes)
+            line_no += count
+        files.append((*file, total % _HASH_MODULUS))
+    return digest_of(present, files)
 
 
 def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest of the names, sizes and modification times of the files under ``paths``. No content is read."""
+    """A digest of the names, sizes and modification times of the files under ``paths``.
+
+    No content is read. This shows cheaply that nobody has touched a job's own output since it was written.
+    """
     present = [path for path in paths if filesystem.exists(spark, path)]
     if not present:
         return digest_of(present)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
-    return digest_of(present, table_fingerprint(listing.drop("content")).digest)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present).drop("content")
+    return digest_of(present, write_fingerprinted(listing, lambda rows: rows.write.save(format="noop", mode="append")))

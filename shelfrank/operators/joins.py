@@ -3,11 +3,12 @@
 A table is broadcast only after its size has been measured. Beyond the limit, hot keys are salted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,20 +32,37 @@ class Size(NamedTuple):
     bytes: int
 
 
+_known_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be broadcast, or held by one task as a whole."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def measure(rows: DataFrame) -> Size:
-    """Measure a table with one pass. Plan estimates won't do: they start from compressed file sizes."""
-    row_bytes = _ROW_BYTES + add_up(_bytes(rows[field.name], field.dataType) for field in rows.schema)
-    return Size(*rows.agg(F.count("*"), total(row_bytes)).first())
+    """Measure a table, with one pass unless it is :func:`measured`. Plan estimates start from compressed sizes."""
+    return _known_sizes.get(rows) or Size(*rows.agg(*_size_of(rows)).first())
+
+
+def measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Store ``rows`` and measure them in the same pass. For a table that is about to be looked up."""
+    observation = Observation()
+    stored = store(rows.observe(observation, *_size_of(rows)))
+    _known_sizes[stored] = Size(**observation.get)
+    return stored
+
+
+def _size_of(rows: DataFrame) -> list[Column]:
+    row_bytes = _ROW_BYTES + add_up(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return [F.count("*").alias("rows"), total(row_bytes).alias("bytes")]
 
 
 def _bytes(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.StringType, T.BinaryType)):
         content = F.octet_length(value)
+    elif isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
+        content = F.array_size(value) * _SLOT_BYTES
     elif isinstance(data_type, T.ArrayType):
         content = F.aggregate(value, F.lit(0), lambda size, item: size + _bytes(item, data_type.elementType))
     elif isinstance(data_type, T.StructType):
@@ -144,7 +162,7 @@ def lookup_join(
     """Join skewed ``facts`` to a ``lookup`` table; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
 
     A small lookup is broadcast, and a large one goes through :class:`SaltedFacts`. Measuring it takes a pass of its
-    own, so pass a stored or materialized table. An inner join to a lookup that repeats keys takes a ``lookup_salt``.
+    own, so pass a stored or :func:`measured` one. An inner join to a lookup that repeats keys takes a ``lookup_salt``.
     """
     _check_join_type(how, lookup_salt)
     keys = [on] if isinstance(on, str) else list(on)

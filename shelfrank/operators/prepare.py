@@ -7,7 +7,6 @@ catalogue, weighted by those counts, and the events are joined once, at the end,
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -15,11 +14,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.times import to_timestamp
 from shelfrank.operators.events import as_number, rating_events
-from shelfrank.operators.joins import lookup_join
+from shelfrank.operators.joins import lookup_join, measured
 from shelfrank.operators.ordering import last_per_key, number_rows
-from shelfrank.operators.scaling import Scaling, fit_scaling
+from shelfrank.operators.scaling import Scaling, fit_columns
 from shelfrank.runtime import materialize, run_together
-from shelfrank.schemas import INTERACTION_COLUMNS
+from shelfrank.schemas import INTERACTION_COLUMNS, PRODUCT_COLUMNS
 
 UNKNOWN_CATEGORY = "Unknown"
 NO_RECORD = -1
@@ -51,7 +50,7 @@ def weighted_catalog(weights: DataFrame, products: DataFrame) -> DataFrame:
 
     A product that the catalogue lacks gets a record without values. Null categories become ``Unknown``.
     """
-    weights = materialize(weights)
+    weights = measured(weights)
     listed = lookup_join(typed_products(products), weights, "product_id", "inner", salt="record_seq")
     unlisted = weights.join(products.select("product_id").distinct(), "product_id", "anti")
     records = listed.unionByName(unlisted, allowMissingColumns=True)
@@ -60,8 +59,7 @@ def weighted_catalog(weights: DataFrame, products: DataFrame) -> DataFrame:
 
 def fit_scalings(catalog: DataFrame) -> dict[str, Scaling]:
     """The statistics of price and popularity in a :func:`weighted_catalog`."""
-    fits = (partial(fit_scaling, catalog, name) for name in SCALED_COLUMNS)
-    return dict(zip(SCALED_COLUMNS, run_together(catalog.sparkSession, *fits)))
+    return fit_columns(catalog, list(SCALED_COLUMNS))
 
 
 def category_codes(catalog: DataFrame) -> DataFrame:
@@ -85,7 +83,7 @@ class Encoding:
 
     def apply(self, catalog: DataFrame) -> DataFrame:
         """Fill, scale and encode product records. A category that was not learnt has a null code."""
-        codes = self.categories.select("category", "category_code")
+        codes = measured(self.categories.select("category", "category_code"))
         encoded = lookup_join(catalog, codes, "category", "left", salt="product_id")
         for name, scaled_name in SCALED_COLUMNS.items():
             scaling, value = self.scalings[name], F.col(name)
@@ -94,12 +92,15 @@ class Encoding:
 
 
 def prepare(interactions: DataFrame, products: DataFrame, encoding: Encoding | None = None) -> DataFrame:
-    """The prepared rows, keyed by ``row_seq`` and ``record_seq``. The encoding is learnt here unless one is given."""
-    events = rating_events(interactions)
+    """The prepared rows, keyed by ``row_seq`` and ``record_seq``. The encoding is learnt here unless one is given.
+
+    Extra columns of either table are left out.
+    """
+    events = rating_events(interactions.select("row_seq", *INTERACTION_COLUMNS))
     if dict(events.dtypes)["event_timestamp"] == "string":
         events = events.withColumn("event_timestamp", to_timestamp(F.col("event_timestamp")))
-    catalog = weighted_catalog(event_counts(events), products)
-    records = materialize((encoding or Encoding.fit(catalog)).apply(catalog))
+    catalog = weighted_catalog(event_counts(events), products.select("record_seq", *PRODUCT_COLUMNS))
+    records = measured((encoding or Encoding.fit(catalog)).apply(catalog))
     prepared = lookup_join(events, records, "product_id", "inner", salt="row_seq", lookup_salt="record_seq")
     return prepared.select(*PREPARED_COLUMNS)
 
@@ -110,7 +111,7 @@ def weighted_events(interactions: DataFrame, products: DataFrame) -> DataFrame:
     For counts and mean ratings this stands in for :func:`prepare`, and joins only the ids that are listed repeatedly.
     """
     records = products.groupBy("product_id").agg(F.count("*").alias("weight"))
-    repeated = materialize(records.where(F.col("weight") > 1))
+    repeated = measured(records.where(F.col("weight") > 1))
     events = lookup_join(rating_events(interactions), repeated, "product_id", "left", salt="row_seq")
     return events.fillna({"weight": 1})
 

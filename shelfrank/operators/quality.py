@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.names import column
 from shelfrank.functions.numbers import add_up, nan_to_null, to_decimal, total
 from shelfrank.functions.times import to_timestamp
 from shelfrank.schemas import ARRIVAL_COLUMNS, INTERACTION_COLUMNS, PRODUCT_COLUMNS
@@ -124,9 +125,8 @@ class Content:
         self.types = {name: kind for name, kind in rows.dtypes if name not in (*ARRIVAL_COLUMNS, *ignore)}
 
     def cell(self, name: str) -> Column:
-        """One judged column. Its name comes from a file header, so it may hold any character."""
-        column = F.col("`" + name.replace("`", "``") + "`")
-        return nan_to_null(column) if self.types[name] in ("double", "float") else column
+        """One judged column."""
+        return nan_to_null(column(name)) if self.types[name] in ("double", "float") else column(name)
 
     def cells(self) -> list[Column]:
         """All judged columns under their own names."""
@@ -184,6 +184,11 @@ def metric_map(standard: Standard) -> Column:
     return F.map_from_arrays(F.lit(["rows", *standard.metrics]), F.array("row_count", *standard.metrics))
 
 
+def rating_range_ok(standard: Standard) -> Column:
+    """Whether all ratings of a :func:`validate` row are in range; null for a dataset that has no ratings."""
+    return (metric_map(standard)["invalid_rating_values"] == 0).alias("rating_range_ok")
+
+
 def quality_report(tables: Mapping[Standard, DataFrame]) -> DataFrame:
     """One row per dataset with its columns, metrics and issues. ``passed`` is true only if no dataset has an issue."""
     results = (
@@ -194,6 +199,7 @@ def quality_report(tables: Mapping[Standard, DataFrame]) -> DataFrame:
             "duplicate_rows",
             F.lit(list(Content(rows).types)).alias("columns"),
             metric_map(standard).alias("metrics"),
+            rating_range_ok(standard),
             "issues",
             F.size("issues").alias("issue_count"),
         )

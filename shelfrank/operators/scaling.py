@@ -1,9 +1,10 @@
 """Median filling and standardisation of a column whose rows each stand for ``weight`` observations."""
 
 import math
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import total
@@ -35,33 +36,44 @@ class Scaling:
         return (self.fill(value) - self.mean) / self.std if self.std else F.lit(0.0)
 
 
-def fit_scaling(rows: DataFrame, column: str) -> Scaling:
-    """The exact statistics of ``column``. ``rows`` are read three times: pass a stored or materialized table."""
-    value, weight = F.col(column), F.col("weight")
-    filled_count, value_count, row_count, least, greatest = rows.agg(
-        total(F.when(value.isNull(), weight)),
-        total(F.when(value.isNotNull(), weight)),
-        F.count(value),
-        F.min(value),
-        F.max(value),
-    ).first()
-    if not value_count:
-        return Scaling(value_count, filled_count)
-    if least == greatest:
-        return Scaling(value_count, filled_count, least, least, 0.0)
-
-    if row_count * _PERCENTILE_ENTRY_BYTES <= broadcast_limit(rows.sparkSession):
-        median = rows.agg(F.percentile(value, 0.5, weight)).first()[0]
-    else:
-        median = _distributed_median(rows, column, value_count)
+def fit_columns(rows: DataFrame, columns: Collection[str]) -> dict[str, Scaling]:
+    """The exact statistics of ``columns``. They share three passes: give a stored or materialized table."""
+    weight = F.col("weight")
+
+    def aggregate(names: Collection[str], figures: Callable[[str], list[Column]]) -> dict[str, Row]:
+        return rows.agg(*(F.struct(*figures(name)).alias(name) for name in names)).first().asDict() if names else {}
+
+    def extent(name: str) -> list[Column]:
+        gaps, values = (total(F.when(test(name), weight)) for test in (F.isnull, F.isnotnull))
+        figures = {"gaps": gaps, "values": values, "rows": F.count(name), "least": F.min(name), "most": F.max(name)}
+        return [figure.alias(label) for label, figure in figures.items()]
+
+    extents = aggregate(columns, extent)
+    varying = [name for name, own in extents.items() if own.least != own.most]
+    limit = broadcast_limit(rows.sparkSession) // _PERCENTILE_ENTRY_BYTES
+    in_one_buffer = [name for name in varying if extents[name].rows <= limit]
+    few = aggregate(in_one_buffer, lambda name: [F.percentile(name, 0.5, weight)])
+    medians = {
+        name: few[name][0] if name in few else _distributed_median(rows, name, extents[name].values) for name in varying
+    }
+    units = {name: max(extents[name].most - median, median - extents[name].least) for name, median in medians.items()}
 
     # The mean lies within one deviation of the median, so moments about the median do not cancel; filled values add
     # nothing to them. Decimal sums are exact in any order, so a rerun scales every value to the same bits.
-    unit = max(greatest - median, median - least)
-    offset = (value - median) / unit
-    sums = rows.agg(*(F.sum((weight * term).cast("decimal(38, 23)")) for term in (offset, offset * offset))).first()
-    first, second = (float(moment) / (value_count + filled_count) for moment in sums)
-    return Scaling(value_count, filled_count, median, median + unit * first, unit * math.sqrt(second - first * first))
+    def moments(name: str) -> list[Column]:
+        offset = (F.col(name) - medians[name]) / units[name]
+        return [F.sum((weight * term).cast("decimal(38, 23)")) for term in (offset, offset * offset)]
+
+    scalings = {
+        name: Scaling(own.values, own.gaps, own.least, own.least, 0.0 if own.values else None)
+        for name, own in extents.items()
+    }
+    for name, sums in aggregate(varying, moments).items():
+        own, median, unit = extents[name], medians[name], units[name]
+        first, second = (float(moment) / (own.values + own.gaps) for moment in sums)
+        deviation = unit * math.sqrt(second - first * first)
+        scalings[name] = Scaling(own.values, own.gaps, median, median + unit * first, deviation)
+    return scalings
 
 
 def _distributed_median(rows: DataFrame, column: str, value_count: int) -> float:

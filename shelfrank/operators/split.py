@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import total
 from shelfrank.operators.events import LIKED_RATING, PAIR, is_liked
-from shelfrank.operators.joins import broadcast_if_small
+from shelfrank.operators.joins import broadcast_if_small, measured
 from shelfrank.operators.ordering import number_rows
-from shelfrank.runtime import materialize, spill
+from shelfrank.runtime import spill
 
 
 def mark_last(events: DataFrame, eligible: Column, order: Sequence[str] = ("row_seq",)) -> DataFrame:
@@ -21,7 +21,7 @@ def mark_last(events: DataFrame, eligible: Column, order: Sequence[str] = ("row_
     """
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     last = events.where(eligible).groupBy("user_id").agg(F.max(position).alias("test_position"))
-    marks = broadcast_if_small(materialize(last.select("test_position")))
+    marks = broadcast_if_small(measured(last.select("test_position")))
     marked = events.join(marks, position == F.col("test_position"), "left")
     return marked.withColumn("is_test", F.col("test_position").isNotNull()).drop("test_position")
 

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.times import time_literal
+from shelfrank.functions.times import time_literal, utc_now
 from shelfrank.operators import features, point_in_time
 from shelfrank.operators.events import ingest_date
-from shelfrank.operators.prepare import prepare, weighted_events
-from shelfrank.plans.stages import Workspace, store_features
+from shelfrank.operators.prepare import ROW_ORDER, prepare, weighted_events
+from shelfrank.plans.stages import Run, Workspace, features_stage
 from shelfrank.queries import inputs
 from shelfrank.runtime import run_together, scratch_path
 from shelfrank.sources.tables import read_table, save_table, small_table
@@ -58,9 +58,12 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the model-ready feature table and reload the three serving tables from it."""
+    """Store the prepared rows and run the daily job's feature stage on them. Returns the model-ready feature table."""
     workspace = Workspace(spark, scratch_path(spark, "workspace"))
-    return store_features(workspace, features.features_from_raw(*inputs.shop(spark, data_dir)))
+    prepared = prepare(*inputs.shop(spark, data_dir))
+    save_table(prepared.select(*ROW_ORDER, *features.INTERACTION_FEATURES), workspace.prepared_path)
+    features_stage(Run(workspace, utc_now()))
+    return workspace.features.read()
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +124,7 @@ def read_feature_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source and transformation of every feature in every version. They depend on its columns, not its rows."""
     store = _new_store(spark)
-    for call in _save_calls(spark, data_dir):
-        store.document(call.version_label)
+    store.document(read_table(spark, data_dir, "feature_saves").select("version_label").distinct())
     return store.catalog()
 
 
@@ -130,7 +132,7 @@ def feature_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and products whose features moved between the last two saves."""
     store = _replay(spark, data_dir, _new_store(spark), _save_calls(spark, data_dir)[-2:])
     nothing = small_table(spark, [], features.FEATURE_TABLE)
-    *_, old, new = nothing, nothing, *map(store.read_save, store.saves())
+    *_, old, new = nothing, nothing, *map(store.read_save, store.saves(2))
     return features.feature_changes(old, new)
 
 

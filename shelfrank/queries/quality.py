@@ -7,7 +7,7 @@ from shelfrank.functions.times import utc_now
 from shelfrank.operators import upload_quality
 from shelfrank.operators.events import ingest_date
 from shelfrank.operators.prepare import audit_catalog_keys
-from shelfrank.operators.quality import INTERACTIONS, PRODUCTS, metric_map, validate
+from shelfrank.operators.quality import INTERACTIONS, PRODUCTS, metric_map, rating_range_ok, validate
 from shelfrank.operators.quarantine import quarantine
 from shelfrank.plans.stages import QualityGateError, Run, Workspace, ingest_stage, validate_stage
 from shelfrank.queries import inputs
@@ -22,7 +22,7 @@ def validate_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
         "missing_values",
         "duplicate_rows",
         "invalid_rating_values",
-        (F.col("invalid_rating_values") == 0).alias("rating_range_ok"),
+        rating_range_ok(INTERACTIONS),
         "invalid_timestamps",
         "issues",
     )
@@ -48,7 +48,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         report = spark.read.parquet(*validate_stage(run).paths)
     except QualityGateError as failure:
         report = failure.report
-    return report.drop("columns", "metrics", "issues")
+    return report.drop("columns", "metrics", "rating_range_ok", "issues")
 
 
 def quarantine_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

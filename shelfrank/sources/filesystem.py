@@ -23,6 +23,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return count_matches(spark, path) > 0
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files under the paths that match a glob pattern."""
+    filesystem, hadoop_path = _resolve(spark, pattern)
+    matches = filesystem.globStatus(hadoop_path) or ()
+    return sum(filesystem.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to an unused path on the same file system."""
+    (filesystem, origin), (_, destination) = _resolve(spark, path), _resolve(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(origin, destination):
+        raise FileExistsError(f"{path} cannot take the place of {target}")
+
+
 def replaceable(spark: SparkSession, path: str) -> str:
     """Return ``path`` if it is unused or holds only the parts of a written table, and raise otherwise.
 
@@ -53,12 +68,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears complete or not at all. An existing file is never replaced."""
-    filesystem, target = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}")
-    stream = filesystem.create(draft, False)
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    filesystem, hadoop_path = _resolve(spark, draft)
+    stream = filesystem.create(hadoop_path, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if filesystem.exists(target) or not filesystem.rename(draft, target):
-        raise FileExistsError(f"Another writer created {path}")
+    move(spark, draft, path)

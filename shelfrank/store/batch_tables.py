@@ -76,6 +76,11 @@ class KeyedTable:
             rows = rows.join(broadcast_if_small(keys.select(*self._key)), self._key, "semi").select(*rows.columns)
         return (last_per_key(rows, self._key, ["part"]) if len(commit["parts"]) > 1 else rows).drop("part")
 
+    def next_batch_no(self) -> int:
+        """A number above that of every batch so far."""
+        commit = self._commits.last()
+        return commit["highest_batch_no"] + 1 if commit else 0
+
     def has_applied(self, batch_no: int) -> bool:
         """Whether the batch has been committed. With rising batch numbers, only the last commit is read."""
         for commit in self._commits.newest_first():

@@ -6,6 +6,7 @@ application at a time.
 
 import json
 import threading
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import datetime
 from typing import Any
@@ -26,17 +27,18 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
+        self._known_length = 0
 
     def append(self, record: Record) -> None:
         """Add a record in one atomic step."""
         with _append_lock:
-            entry_no = self._length()
+            entry_no = self.length()
             text = json.dumps({**record, "entry_no": entry_no}, default=datetime.isoformat)
             filesystem.create_text(self._spark, self._file(entry_no), text + "\n")
 
     def newest_first(self) -> Iterator[Record]:
         """The records from the last one back, each read only when it is asked for."""
-        for entry_no in reversed(range(self._length())):
+        for entry_no in reversed(range(self.length())):
             yield json.loads(filesystem.read_text(self._spark, self._file(entry_no)))
 
     def last(self, matches: Callable[[Record], bool] | None = None) -> Record | None:
@@ -45,12 +47,21 @@ class Journal:
 
     def table(self, schema: str) -> DataFrame:
         """All records as a table with the given columns."""
-        if not self._length():
+        if not self.length():
             return small_table(self._spark, [], schema)
         return self._spark.read.json(self._path, schema=schema, mode="FAILFAST")
 
-    def _length(self) -> int:
-        return filesystem.count_matches(self._spark, f"{self._path}/*.json")
+    def length(self) -> int:
+        """The number of records. They have no gaps, so a few probes beyond the last known one replace a listing."""
+
+        def is_unused(entry_no: int) -> bool:
+            return not filesystem.exists(self._spark, self._file(entry_no))
+
+        known, stride = self._known_length, 1
+        while not is_unused(known + stride - 1):
+            known, stride = known + stride, 2 * stride
+        length = self._known_length = known + bisect_left(range(known, known + stride - 1), True, key=is_unused)
+        return length
 
     def _file(self, entry_no: int) -> str:
         return f"{self._path}/{entry_no:010d}.json"

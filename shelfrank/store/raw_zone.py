@@ -1,5 +1,6 @@
 """The raw zone: unchanged data in one folder per source and ingestion date, and a manifest of each batch."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfrank.functions.times import date_folder, date_partitions
+from shelfrank.operators.fingerprints import write_fingerprinted
 from shelfrank.sources import files, filesystem
 from shelfrank.sources.tables import small_table
-from shelfrank.store.journal import Journal
+from shelfrank.store.journal import Journal, Record
 
 # The source names of the interactions, the product catalogue and the product feed.
 INTERACTIONS_SOURCE, PRODUCTS_SOURCE, FEED_SOURCE = "ratings", "api", "external_api"
@@ -24,7 +26,10 @@ _MANIFEST = """
 
 @dataclass(frozen=True)
 class Landed:
-    """One source's files of one day. ``path`` is relative to the zone, and the counts are read back from the files."""
+    """One source's files of one day. Paths are relative to the zone, and the figures are read back from the files.
+
+    ``parsed_path`` names a Parquet copy that is never replaced, if there is one, and ``digest`` stands for its rows.
+    """
 
     source: str
     path: str
@@ -32,6 +37,8 @@ class Landed:
     schema: str
     row_count: int = 0
     distinct_products: int = 0
+    parsed_path: str | None = None
+    digest: str | None = None
 
 
 class RawZone:
@@ -43,10 +50,22 @@ class RawZone:
         self._manifest = Journal(spark, f"{root}/manifest")
 
     def land(self, rows: DataFrame, source: str, file_format: str, day: date) -> Landed:
-        """Land all ``rows`` under ``day`` as ``csv`` or ``json``."""
-        path, schema = _day_path(source, day), rows.schema.toNullable().toDDL()
-        files.file_writer(rows, file_format).save(f"{self.root}/{path}")
-        return Landed(source, path, file_format, schema, *_counts(self._scan(path, file_format, schema)).first())
+        """Land all ``rows`` under ``day`` as ``csv`` or ``json``, and parse the files once for all later readers.
+
+        The new files take the day's place only when they are complete. The earlier ones are kept under ``replaced``,
+        and a recorded batch stays readable wherever this stops.
+        """
+        path, schema, landing = _day_path(source, day), rows.schema.toNullable().toDDL(), uuid.uuid4().hex
+        staged, parsed, target = f"incoming/{landing}", f"parsed/{path}/{landing}", f"{self.root}/{path}"
+        files.file_writer(rows, file_format).save(f"{self.root}/{staged}")
+        row_count, digest = write_fingerprinted(
+            self._scan(staged, file_format, schema), lambda read_back: read_back.write.parquet(f"{self.root}/{parsed}")
+        )
+        _, products = _counts(self._scan(parsed, "parquet", schema)).first()
+        if filesystem.exists(self.spark, target):
+            filesystem.move(self.spark, target, f"{self.root}/replaced/{path}/{landing}")
+        filesystem.move(self.spark, f"{self.root}/{staged}", target)
+        return Landed(source, path, file_format, schema, row_count, products, parsed, digest)
 
     def land_by_date(self, rows: DataFrame, source: str, file_format: str, time_column: str) -> None:
         """Land each row under the date in its ``time_column``, which the folder then stands for."""
@@ -58,6 +77,8 @@ class RawZone:
         """The rows of one source and day."""
         if not landed.row_count:
             return small_table(self.spark, [], landed.schema)
+        if landed.parsed_path:
+            return self._scan(landed.parsed_path, "parquet", landed.schema)
         return self._scan(landed.path, landed.file_format, landed.schema)
 
     def read_dates(self, source: str, file_format: str, schema: T.StructType) -> DataFrame:
@@ -77,16 +98,25 @@ class RawZone:
 
     def record(self, ingested_at: datetime, batch: Iterable[Landed]) -> None:
         """Add a batch to the manifest. Call this after all its data has landed."""
-        self._manifest.append({"ingested_at": ingested_at, "files": [asdict(landed) for landed in batch]})
+        last = self._manifest.last()
+        latest_time = max(ingested_at, _latest_time(last)) if last else ingested_at
+        self._manifest.append({"ingested_at": ingested_at, "latest_time": latest_time, "files": [*map(asdict, batch)]})
 
     def newest_batch(self, as_of: datetime = datetime.max) -> tuple[datetime, dict[str, Landed]]:
-        """The time and the sources of the newest batch up to ``as_of``. Of equal times, the last recorded wins."""
-        timed = ((datetime.fromisoformat(entry["ingested_at"]), entry) for entry in self._manifest.newest_first())
-        newest = max((pair for pair in timed if pair[0] <= as_of), key=lambda pair: pair[0], default=None)
+        """The time and the sources of the newest batch up to ``as_of``. Of equal times, the last recorded wins.
+
+        Each record knows the latest time up to it, so the search ends as soon as no earlier record can be newer.
+        """
+        newest, sources = None, []
+        for entry in self._manifest.newest_first():
+            ingested_at = datetime.fromisoformat(entry["ingested_at"])
+            if ingested_at <= as_of and (newest is None or ingested_at > newest):
+                newest, sources = ingested_at, entry["files"]
+            if newest is not None and newest >= min(_latest_time(entry), as_of):
+                break
         if newest is None:
             raise FileNotFoundError(f"The manifest of {self.root} names no batch")
-        ingested_at, entry = newest
-        return ingested_at, {landed["source"]: Landed(**landed) for landed in entry["files"]}
+        return newest, {landed["source"]: Landed(**landed) for landed in sources}
 
     def read_batch(self, as_of: datetime = datetime.max) -> tuple[DataFrame, DataFrame]:
         """The interactions and the products of :meth:`newest_batch`. No other batch's files are touched."""
@@ -99,10 +129,16 @@ class RawZone:
         return entries.withColumn("date_folder", date_folder(F.col("ingested_at")))
 
     def _scan(self, path: str, file_format: str, schema: str) -> DataFrame:
+        if file_format == "parquet":
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{path}")
         read = files.read_csv if file_format == "csv" else files.read_json
         return read(self.spark, f"{self.root}/{path}", schema)
 
 
+def _latest_time(entry: Record) -> datetime:
+    return datetime.fromisoformat(entry["latest_time"]) if "latest_time" in entry else datetime.max
+
+
 def _day_path(source: str, day: date) -> str:
     return f"{source}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 

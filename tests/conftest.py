@@ -35,14 +35,20 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
     return lambda schema, *rows: small_table(spark, rows, schema)
 
 
+def _given_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +56,14 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return awkward_data.write_tables(tmp_path_factory.mktemp("awkward"), awkward_data.make_tables(seed=1))
 
 
+@pytest.fixture
+def small_splits(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Once called, has files read in splits of 500 bytes for the rest of the test."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    yield lambda: spark.conf.set(setting, 500)
+    spark.conf.unset(setting)
+
+
 @pytest.fixture
 def limit_broadcasts(spark: SparkSession) -> Iterator[Callable[[int], None]]:
     """Lowers the broadcast limit for one test, so that small data takes the paths meant for large data."""

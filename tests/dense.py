@@ -1,10 +1,12 @@
 """The rating matrix and a model as dense NumPy arrays, for brute-force checks on small data."""
 
 import math
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
 
+from shelfrank.model.factors import FactorModel
 from shelfrank.queries.inputs_sql import EVENTS, SEEN, SPLIT
 from tests.comparison import sql_rows
 
@@ -55,6 +57,25 @@ def dense_matrix(data_dir: str, hold_out: bool = True, users: str = "events", pr
     return Dense(user_ids, product_ids, cells, test)
 
 
+def dense_holdout(events: list[tuple]) -> Dense:
+    """The matrix of user, product and valid rating triples in their order, without each user's last liked one."""
+    last_liked = {user: place for place, (user, _, rating) in enumerate(events) if rating >= 4}
+    users, products = (sorted({event[side] for event in events}) for side in (0, 1))
+    cells, ratings = np.zeros((len(users), len(products))), defaultdict(list)
+    for place, (user, product, rating) in enumerate(events):
+        if place != last_liked.get(user):
+            ratings[users.index(user), products.index(product)].append(rating)
+    for cell, values in ratings.items():
+        cells[cell] = np.mean(values)
+    return Dense(users, products, cells, [events[place] for place in last_liked.values()])
+
+
+def scores_of(model: FactorModel) -> np.ndarray:
+    """All scores, summed from the first component to the last as the library does."""
+    users, products = factor_matrix(model.users.collect()), factor_matrix(model.products.collect())
+    return sum(np.outer(users[:, component], products[:, component]) for component in range(model.rank))
+
+
 def factor_matrix(rows: list) -> np.ndarray:
     """Rows of an id and its factors as a matrix in the order of the ids."""
     return np.array([factors for _, factors in sorted(rows)])

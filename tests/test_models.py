@@ -1,9 +1,11 @@
 """Fitted models against dense linear algebra and held-out accuracy."""
 
+import os
 from contextlib import closing
 from itertools import islice, pairwise
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,14 +18,16 @@ from shelfrank.model.liking import LikingModel
 from shelfrank.model.matrix import lay_out_matrix
 from shelfrank.model.recommend import Recommender
 from shelfrank.model.solvers import NON_NEGATIVE_EXACT
-from shelfrank.model.spectrum import singular_values, subspace_sweeps
+from shelfrank.model.spectrum import NoConvergenceError, singular_values, subspace_sweeps
+from shelfrank.operators.events import PAIR
 from shelfrank.operators.split import Ratings, hold_out_last_liked
 from shelfrank.plans.training import TrainingRuns
 from shelfrank.queries import inputs, serving, training
 from shelfrank.queries.inputs_sql import EVENTS
 from shelfrank.queries.serving_sql import POPULARITY_BASELINE
+from shelfrank.sources.tables import read_table, table_path
 from tests.comparison import assert_rows, rows_of, sql_rows
-from tests.dense import dense_matrix, factor_matrix
+from tests.dense import dense_matrix, factor_matrix, scores_of
 
 EVENT = "row_seq bigint, user_id string, product_id string, rating double"
 
@@ -39,12 +43,6 @@ def sides(rows):
     return (factor_matrix([row[1:] for row in collected if row[0] == side]) for side in ("user", "product"))
 
 
-def scores_of(model):
-    """All scores, summed from the first component to the last as the library does."""
-    users, products = factor_matrix(model.users.collect()), factor_matrix(model.products.collect())
-    return sum(np.outer(users[:, component], products[:, component]) for component in range(model.rank))
-
-
 def test_the_last_liked_event_is_held_out_and_its_copies_train(events):
     rows = events(("u", "a", 5.0), ("u", "b", 4.0), ("u", "b", 4.0), ("u", "c", 2.0), ("v", "a", 9.0), ("w", "a", None))
     assert_rows(hold_out_last_liked(rows).where("is_test").select("row_seq"), [(2,), (4,)])
@@ -64,16 +62,38 @@ def test_the_fit_is_close_to_the_best_of_its_rank(spark, request, data):
     explained = np.square(dense.cells).sum() - np.square(dense.cells - users @ products.T).sum()
     assert users.min() >= 0 and products.min() >= 0
     assert explained >= 0.95 * dense.best_explained(3)
-    assert not users[~dense.cells.any(axis=1)].any() and not products[~dense.cells.any(axis=0)].any()
-
-
-def test_smoothing_fills_zero_components_and_keeps_the_fit(spark, medium_dir):
-    dense = dense_matrix(medium_dir)
-    model = nmf.smooth_users(nmf.fit_model(inputs.holdout(spark, medium_dir).stored()))
-    users, has_ratings = factor_matrix(model.users.collect()), dense.cells.any(axis=1)
-    assert users[has_ratings].min() > 0 and not users[~has_ratings].any()
-    explained = np.square(dense.cells).sum() - np.square(dense.cells - scores_of(model)).sum()
-    assert explained >= 0.98 * dense.best_explained(3)
+    assert (users[~dense.cells.any(axis=1)] < 1e-9).all() and not products[~dense.cells.any(axis=0)].any()
+
+
+def test_smoothing_fills_zero_components_at_exactly_its_price(spark, medium_dir):
+    cells, ratings = dense_matrix(medium_dir).cells, inputs.holdout(spark, medium_dir).stored()
+    models = nmf.fit_model(ratings, nmf.NmfSettings(smoothing=0)), nmf.fit_model(ratings)
+    plain, smoothed = (np.square(cells).sum() - np.square(cells - scores_of(model)).sum() for model in models)
+    assert factor_matrix(models[1].users.collect()).min() > 0
+    assert smoothed == pytest.approx((1 - nmf.NmfSettings.smoothing) * plain)
+
+
+@pytest.mark.parametrize(("user_percent", "product_percent"), [(33, 33), (50, 33), (33, 50), (50, 50)])
+def test_lists_and_fit_hold_up_under_a_hot_user_and_product(
+    spark, medium_dir, tmp_path, monkeypatch, user_percent, product_percent
+):
+    skewed = {
+        name: F.when(F.pmod(F.xxhash64("row_seq", F.lit(name)), 100) < percent, "hot").otherwise(F.col(name))
+        for name, percent in (("user_id", user_percent), ("product_id", product_percent))
+    }
+    data_dir, interactions = str(tmp_path), read_table(spark, medium_dir, "raw_interactions")
+    pq.write_table(interactions.withColumns(skewed).toArrow(), table_path(data_dir, "raw_interactions"))
+    for name in schemas.TABLES.keys() - {"raw_interactions"}:
+        os.symlink(table_path(medium_dir, name), table_path(data_dir, name))
+    monkeypatch.setattr(training, "scratch_path", lambda spark, name: str(tmp_path / name))
+    found = training.train_and_recommend(spark, data_dir)
+
+    dense, scores = dense_matrix(data_dir), scores_of(FactorModel.load(spark, str(tmp_path / "model")))
+    lists = dense.lists(scores)
+    assert_rows(found.drop("score"), [(user, *entry) for user in lists for entry in enumerate(lists[user], start=1)])
+    assert np.square(dense.cells).sum() - np.square(dense.cells - scores).sum() >= 0.9 * dense.best_explained(3)
+    popular_hits = sum(is_hit for *_, is_hit in sql_rows(data_dir, POPULARITY_BASELINE))
+    assert sum(product in lists[user] for user, product, _ in dense.test) >= 0.9 * popular_hits
 
 
 def test_a_sweep_is_the_same_after_the_cache_is_lost(spark, awkward_dir, either_scale):
@@ -86,8 +106,8 @@ def test_a_sweep_is_the_same_after_the_cache_is_lost(spark, awkward_dir, either_
         assert next(disturbed).product_gram.diagonal() == pytest.approx(expected.product_gram.diagonal())
 
 
-def test_layout_and_partitioning_do_not_change_the_fit(spark, awkward_dir, limit_broadcasts):
-    ratings, settings = inputs.holdout(spark, awkward_dir).stored(), nmf.NmfSettings(max_iterations=2)
+def test_layout_and_partitioning_do_not_change_the_converged_fit(spark, awkward_dir, limit_broadcasts):
+    ratings, settings = inputs.holdout(spark, awkward_dir).stored(), nmf.NmfSettings()
     by_rows = nmf.fit_model(ratings, settings)
     limit_broadcasts(1)
     by_joins = nmf.fit_model(Ratings(ratings.pairs.repartition(5)), settings)
@@ -98,7 +118,8 @@ def test_layout_and_partitioning_do_not_change_the_fit(spark, awkward_dir, limit
 def test_a_planted_matrix_of_lower_rank_is_recovered(events):
     planted = np.array([[1.0, 0], [2, 0], [0, 1], [1, 3], [0, 0]]) @ np.array([[1.0, 2, 0, 1], [0, 0, 1, 1]])
     ratings = Ratings.of(events(*((f"u{row}", f"p{column}", cell) for (row, column), cell in np.ndenumerate(planted))))
-    assert scores_of(nmf.fit_model(ratings, nmf.NmfSettings(tolerance=1e-8))) == pytest.approx(planted, abs=0.01)
+    model = nmf.fit_model(ratings, nmf.NmfSettings(tolerance=1e-8, smoothing=0))
+    assert scores_of(model) == pytest.approx(planted, abs=0.01)
     values = [row.singular_value for row in singular_values(ratings).collect()]
     assert values[:2] == pytest.approx(np.linalg.svd(planted, compute_uv=False)[:2]) and values[2:] == [0, 0, 0]
 
@@ -116,6 +137,22 @@ def test_singular_values(spark, medium_dir):
     assert_rows(training.matrix_singular_values(spark, medium_dir), expected, tolerance=0.002)
 
 
+def test_values_that_barely_stand_out_of_a_large_matrix_are_found(spark):
+    rating = F.when(F.col("id") < 5, 3.9).otherwise(3.5).alias("rating")
+    own_products = spark.range(200_000).select(*(F.col("id").cast("string").alias(name) for name in PAIR), rating)
+    values = singular_values(Ratings.of(own_products).stored()).select("singular_value")
+    assert_rows(values, [(3.9,)] * 5, tolerance=0.001)
+
+
+def test_singular_values_without_broadcasts_and_without_enough_sweeps(spark, awkward_dir, limit_broadcasts):
+    ratings = inputs.holdout(spark, awkward_dir).stored()
+    with pytest.raises(NoConvergenceError):
+        singular_values(ratings, max_sweeps=2)
+    limit_broadcasts(1)
+    exact = np.linalg.svd(dense_matrix(awkward_dir).cells, compute_uv=False)[:2].tolist()
+    assert_rows(singular_values(ratings, 2, accuracy=0.02).select("singular_value"), zip(exact), tolerance=0.002)
+
+
 def test_a_warm_start_is_ten_coordinate_sweeps(spark, awkward_dir, either_scale):
     cells = dense_matrix(awkward_dir, hold_out=False, users="model_users", products="model_products").cells
     users = factor_matrix(sql_rows(awkward_dir, "FROM model_users"))

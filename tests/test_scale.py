@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank import runtime
 from shelfrank.operators import joins, ordering
 from shelfrank.operators.point_in_time import point_in_time_features
-from shelfrank.operators.scaling import Scaling, fit_scaling
+from shelfrank.operators.scaling import Scaling, fit_columns
 from tests.comparison import assert_rows, plan_of, rows_of
 
 
@@ -35,7 +35,8 @@ def test_lookup_join_equals_a_plain_join(facts, lookup, either_scale, how):
 
 def test_lookup_is_broadcast_only_while_it_measures_small(facts, lookup, limit_broadcasts):
     size = joins.measure(lookup)
-    assert size == (302, 302 * (32 + 8 + 8 + 1))
+    assert size == joins.measure(joins.measured(lookup)) == (302, 302 * (32 + 8 + 8 + 1))
+    assert joins.measure(joins.measured(lookup.limit(0))) == (0, 0)
     limit_broadcasts(size.bytes)
     assert "SortMergeJoin" not in plan_of(joins.lookup_join(facts, lookup, "key", "left", salt="id"))
     limit_broadcasts(size.bytes - 1)
@@ -103,7 +104,7 @@ def test_scaling_equals_that_of_the_repeated_values(table, either_scale, many_ra
     values = [value for value, weight in weights.items() if value is not None for _ in range(weight)]
     median, gaps = statistics.median(values), weights.get(None, 0)
     filled = values + [median] * gaps
-    scaling = fit_scaling(table("price double, weight bigint", *weights.items()), "price")
+    scaling = fit_columns(table("price double, weight bigint", *weights.items()), ["price"])["price"]
     assert (scaling.value_count, scaling.filled_count, scaling.median) == (len(values), gaps, median)
     assert scaling.mean == pytest.approx(statistics.fmean(filled), rel=1e-12)
     assert scaling.std == pytest.approx(statistics.pstdev(filled), rel=1e-12)
@@ -112,12 +113,12 @@ def test_scaling_equals_that_of_the_repeated_values(table, either_scale, many_ra
 def test_scaling_does_not_depend_on_partitioning(table):
     rng = random.Random(0)
     rows = table("price double, weight bigint", *((rng.lognormvariate(3, 2), rng.randint(1, 99)) for _ in range(999)))
-    assert fit_scaling(rows.repartition(7), "price") == fit_scaling(rows.coalesce(1), "price")
+    assert fit_columns(rows.repartition(7), ["price"]) == fit_columns(rows.coalesce(1), ["price"])
 
 
 def test_constant_and_empty_columns_scale_to_zero_and_null(table):
     rows = table("same double, none double, weight bigint", (0.1, None, 3), (None, None, 1))
-    same, none = fit_scaling(rows, "same"), fit_scaling(rows, "none")
+    same, none = fit_columns(rows, ["same", "none"]).values()
     assert (same, none) == (Scaling(3, 1, 0.1, 0.1, 0.0), Scaling(0, 4))
     assert_rows(rows.select(same.standardize(rows.same), none.standardize(rows.none)), [(0.0, None)] * 2)
 

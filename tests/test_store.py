@@ -12,6 +12,7 @@ from shelfrank.sources import filesystem
 from shelfrank.sources.tables import save_table
 from shelfrank.store.batch_tables import AppendTable, KeyedTable
 from shelfrank.store.feature_store import FeatureStore, UnknownVersionError
+from shelfrank.store.journal import Journal
 from shelfrank.store.serving import RepeatedKeyError, ServingTables
 from tests.comparison import assert_rows
 
@@ -56,7 +57,7 @@ def test_a_failed_save_changes_nothing(store, features):
     store.save(features(1.0), "v1", NOON)
     with pytest.raises(Exception, match="disk full"):
         store.save(features(2.0).withColumn("rating", F.raise_error("disk full").cast("double")), "v1", NOON)
-    assert len(store.saves()) == 1 and store.read("v1").first().rating == 1.0
+    assert len(store.saves(9)) == 1 and store.read("v1").first().rating == 1.0
 
 
 @pytest.mark.parametrize("label", ["", "latest", "../up", "v*"])
@@ -93,6 +94,16 @@ def test_a_load_with_a_repeated_key_is_refused_whole(spark, features, tmp_path):
     assert serving.read("interaction_features").count() == 2
 
 
+def test_a_load_that_fails_halfway_leaves_all_tables_as_they_were(spark, features, tmp_path):
+    serving = ServingTables(spark, str(tmp_path))
+    serving.publish(build_features(features(1.0, 2.0)))
+    later = build_features(features(5.0))
+    with pytest.raises(Exception, match="disk full"):
+        serving.publish(later._replace(table=later.table.withColumn("rating", F.raise_error("disk full"))))
+    assert_rows(serving.read("user_features"), [("u", 2, 1.5)])
+    assert serving.read("interaction_features").count() == 2
+
+
 def test_saving_a_model_again_replaces_all_of_it(spark, table, tmp_path):
     def model(name, *factors):
         users = table(schemas.USER_FACTORS, (name, list(factors)))
@@ -150,3 +161,12 @@ def test_a_record_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         filesystem.create_text(spark, path, "other")
     assert filesystem.read_text(spark, path) == "é"
+
+
+def test_a_journal_finds_its_end_without_a_listing(spark, tmp_path, monkeypatch):
+    probes, exists, writer = [], filesystem.exists, Journal(spark, str(tmp_path))
+    for count in range(40):
+        assert Journal(spark, str(tmp_path)).length() == count
+        writer.append({})
+    monkeypatch.setattr(filesystem, "exists", lambda spark, path: probes.append(path) or exists(spark, path))
+    assert writer.last() == {"entry_no": 39} and len(probes) <= 3 and "*" not in "".join(probes)
