@@ -13,6 +13,7 @@ from shelfrank.functions.times import time_literal, utc_now
 from shelfrank.model.factors import DEFAULT_RANK
 from shelfrank.model.nmf import NmfSettings
 from shelfrank.model.recommend import DEFAULT_K, Recommender, replies
+from shelfrank.operators.snapshots import snapshot_changes
 from shelfrank.plans.daily import STAGES, DailyJob, UnfinishedStageError, passed_with_quarantine
 from shelfrank.plans.report import report_sections
 from shelfrank.plans.stages import QualityGateError, Run, Workspace
@@ -22,7 +23,7 @@ from shelfrank.sources.datasets import Dataset, FilmFiles, ShopExports
 from shelfrank.sources.endpoints import FeedClient
 from shelfrank.sources.tables import small_table
 from shelfrank.store.feature_store import LATEST
-from shelfrank.streaming.feed import POLL_INTERVAL, FeedPoller
+from shelfrank.streaming.feed import POLL_INTERVAL, FeedCycle, FeedPoller
 
 log = logging.getLogger("shelfrank")
 
@@ -65,11 +66,18 @@ def poll(spark: SparkSession, options: argparse.Namespace) -> None:
     poller = FeedPoller(spark, f"{options.workspace}/feed", _endpoints(spark, options.feed_url))
     if options.once:
         poller.poll(utc_now())
-        _deliver(poller.cycle.polls().orderBy("polled_at", ascending=False), None)
+        _deliver(poller.cycle.polls().orderBy("polled_at", ascending=False), options.output)
     else:
         poller.start(options.every).awaitTermination()
 
 
+def catalog(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the products that the polled endpoints list now, or what changed at one of them from poll to poll."""
+    cycle = FeedCycle(spark, f"{options.workspace}/feed")
+    rows = snapshot_changes(cycle.snapshots(options.changes)) if options.changes else cycle.current_catalog()
+    _deliver(rows, options.output)
+
+
 def recommend(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recommend products from a trained model, for some users or for a table of requests."""
     recommender = Recommender(Workspace(spark, options.workspace).training.model(options.run_id))
@@ -85,10 +93,13 @@ def features(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print a workspace's quality results, data profile, feature versions and training runs."""
+    """Report a workspace's quality results, data profile, feature versions and training runs."""
     for title, table in report_sections(Workspace(spark, options.workspace)):
-        print(title)
-        table.show(_SHOWN_ROWS, truncate=False)
+        if options.output:
+            table.write.parquet(f"{options.output}/{title.lower().replace(' ', '_')}")
+        else:
+            print(title)
+            table.show(_SHOWN_ROWS, truncate=False)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -161,10 +172,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--resume", action="store_true", help="continue the newest run instead of starting one")
     sub.add_argument("--stage", choices=[stage.name for stage in STAGES], help="run this stage alone")
 
-    sub = add(poll)
+    sub = add(poll, output=True)
     sub.add_argument("--feed-url", nargs="+", required=True)
     sub.add_argument("--every", default=POLL_INTERVAL)
-    sub.add_argument("--once", action="store_true", help="run one cycle and print the newest verdicts")
+    sub.add_argument("--once", action="store_true", help="run one cycle and give the verdicts, newest first")
+
+    sub = add(catalog, output=True)
+    sub.add_argument("--changes", metavar="URL", help="list this endpoint's changes instead")
 
     sub = add(recommend, output=True)
     source = sub.add_mutually_exclusive_group(required=True)
@@ -179,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--requests", help="a Parquet table of request_id, user_id, product_id and version_label")
     sub.add_argument("--version", default=LATEST, help="the version to read for each --pair")
 
-    add(report)
+    add(report, output=True)
 
     sub = add(query, workspace=False, output=True)
     sub.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")

@@ -38,6 +38,12 @@ def snapshot_time(file_name: Column) -> Column:
     return F.to_timestamp_ntz(F.substring_index(file_name, "_", -1), F.lit("yyyyMMdd'T'HHmmss'Z.json'"))
 
 
+def snapshot_name(polled_at: Column) -> Column:
+    """The file name whose :func:`snapshot_time` is ``polled_at``, to the second."""
+    stamp = F.translate(polled_at.cast("string").substr(1, 19), " -:", "T")
+    return F.concat(F.lit("external_products_"), stamp, F.lit("Z.json"))
+
+
 def date_folder(moment: Column) -> Column:
     """The date of ``moment`` as ``yyyy/MM/dd``."""
     return F.translate(moment.cast("date").cast("string"), "-", "/")

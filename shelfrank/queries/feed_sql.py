@@ -38,6 +38,8 @@ FLATTEN_API_PRODUCTS = f"WITH {RESPONSES} SELECT * FROM feed_products"
 
 STREAM_SNAPSHOTS = f"WITH {RESPONSES} SELECT * EXCLUDE (attempt) FROM chosen_products"
 
+CURRENT_FEED_CATALOG = f"{STREAM_SNAPSHOTS} QUALIFY polled_at = max(polled_at) OVER (PARTITION BY url)"
+
 POLL_LAND_VALIDATE = f"""
 WITH {RESPONSES}, {_verdicts("chosen_products", "url, polled_at, attempt")}
 SELECT url, polled_at, attempt, coalesce(row_count, 0) AS row_count,

@@ -1,5 +1,8 @@
 """Tables kept current from arriving interactions. No job here has a watermark: a row counts however late it is."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,26 +24,30 @@ def _count_if(condition: Column, weight: Column | int = 1) -> Column:
     return F.when(condition, weight).otherwise(0)
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 class DistinctInteractions(StreamJob):
     """Appends each distinct interaction once, however long after the first a copy arrives.
 
-    The stored table is the only memory. Copies share their event time, so a batch is compared with its own event
-    months alone. Streaming ``dropDuplicates`` would hold every row as state and send all copies of one to one task.
+    The state store remembers a 16-byte digest of every row, so a batch costs what it brings and never reads the
+    stored table. Tasks first drop the copies that they can see, so a much-repeated row does not flood one of them.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self._table = AppendTable(spark, f"{root}/interactions", f"{INTERACTION_TEXT}, month string", ["month"])
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        rows = stream.select(*INTERACTION_COLUMNS).mapInArrow(_distinct_per_batch, INTERACTION_TEXT)
+        digest = F.unhex(F.md5(F.to_json(F.array(*INTERACTION_COLUMNS))))
+        return rows.withColumn("digest", digest).dropDuplicates(["digest"])
+
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         month = F.col("event_timestamp").substr(1, 7)
-        month = F.when(month.rlike(_MONTH), month).otherwise("other").alias("month")
-        rows = batch.select(*INTERACTION_COLUMNS).distinct().select("*", month)
-        if self._table.exists():
-            rows = materialize(rows)
-            months = [row.month for row in rows.select("month").distinct().collect()]
-            rows = self._table.unseen(rows, INTERACTION_COLUMNS, batch_no, among=F.col("month").isin(months))
-        self._table.append(rows, batch_no)
+        self._table.append(batch.withColumn("month", F.when(month.rlike(_MONTH), month).otherwise("other")), batch_no)
 
     def interactions(self) -> DataFrame:
         """The distinct interactions so far."""

@@ -4,12 +4,14 @@ import json
 import random
 import urllib.error
 import urllib.request
-from datetime import datetime
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from io import BytesIO
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfrank.operators.snapshots import snapshot_changes
 from shelfrank.operators.split import Ratings
 from shelfrank.queries import features_sql, feed_sql, inputs, streams_sql
 from shelfrank.sources.endpoints import FeedClient, http_get
@@ -18,7 +20,7 @@ from shelfrank.sources.tables import read_table, stream_table
 from shelfrank.streaming import interactions
 from shelfrank.streaming.feed import FeedCycle, FeedPoller
 from shelfrank.streaming.requests import RequestDesk
-from shelfrank.streaming.snapshots import FeedCatalog, SnapshotValidation
+from shelfrank.streaming.snapshots import FEED_FOLDER, FeedCatalog, SnapshotValidation
 from tests.awkward_data import write_part
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 
@@ -174,3 +176,45 @@ def test_the_poller_calls_lands_and_validates(spark, table, tmp_path):
         poller.cycle.polls().select("url", "status", "is_latest"),
         [("up", "passed", False), ("up", "passed", True), *[("down", "fetch_failed", False)] * 2],
     )
+
+
+@contextmanager
+def unreadable(*folders):
+    """Makes every stored file below the folders fail any read for a while."""
+    contents = {path: path.read_bytes() for folder in folders for path in folder.rglob("*.parquet")}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"unreadable")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def test_polls_feed_the_catalogue_without_reading_earlier_polls(spark, table, tmp_path):
+    def transport(call, timeout):
+        return 200, json.dumps({"products": [product | {"price": 9.5 - call["polled_at"].minute // 10}]})
+
+    (product,), times = json.loads(GOOD_BODY)["products"], [NOON + timedelta(minutes=5 * step) for step in range(3)]
+    poller = FeedPoller(spark, str(tmp_path), table("url string", ("shop",)), FeedClient(transport=transport))
+    poller.poll(times[0])
+    for polled_at in times[1:]:
+        with unreadable(tmp_path / "responses", tmp_path / "verdicts", tmp_path / FEED_FOLDER):
+            poller.poll(polled_at)
+            assert_rows(poller.cycle.current_catalog().select("polled_at", "product_id"), [(polled_at, "api-7")])
+
+    snapshots, catalog = poller.cycle.snapshots("shop"), FeedCatalog(spark, str(tmp_path / "catalog"))
+    assert_rows(snapshot_changes(snapshots), [(times[2], "api-7", "changed", ["price"], 9.5, 8.5)])
+    catalog.apply(snapshots, 0)
+    assert_rows(catalog.products(), [("api-7", "Wok", "pans", 8.5, 4.0, times[2])])
+    assert poller.cycle.polls().count() == 3
+
+
+def test_copies_are_recognised_without_reading_the_stored_rows(spark, awkward_dir, tmp_path):
+    name, job = "raw_interactions", interactions.DistinctInteractions(spark, str(tmp_path / "job"))
+    rows = rows_of(read_table(spark, awkward_dir, name))
+    write_part(tmp_path / f"{name}.parquet" / "part-0.parquet", name, rows[::2])
+    job.drain(stream_table(spark, str(tmp_path), name))
+    write_part(tmp_path / f"{name}.parquet" / "part-1.parquet", name, rows)
+    with unreadable(tmp_path / "job" / "interactions"):
+        job.drain(stream_table(spark, str(tmp_path), name))
+    assert_matches_sql(job.interactions(), streams_sql.STREAM_DEDUPLICATE, awkward_dir)
