@@ -4,28 +4,29 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm.columns import uniform
-from shelfrank.operators.joins import lookup_join
-from shelfrank.runtime import materialize
+from shelfrank.operators.joins import lookup_join, measure, measured
 
 
-def sample_excerpts(docs: DataFrame, text: str, label: Column, max_rows: int, max_chars: int) -> pa.Table:
+def sample_excerpts(docs: DataFrame, text: str, max_rows: int, max_chars: int, label: str | None = None) -> pa.Table:
     """At most ``max_rows`` rows of ``label`` and ``excerpt``: up to ``max_chars`` characters from anywhere in a text.
 
-    Every label gets the same room. Rows without a label or text are left out. The choice and its order depend on the
-    content alone, and the rest is filtered out before anything is sorted or moved.
+    If a ``label`` column is named, every label gets the same room and rows without one are left out. So are rows
+    without text. The choice and its order depend on the content alone, and the rest is dropped before anything moves.
     """
-    rows = docs.select(label.cast("string").alias("label"), F.col(text).alias("text")).dropna(subset="label")
-    sizes = materialize(rows.groupBy("label").agg(F.count("*").alias("label_rows")))
-    room = max_rows / max(sizes.count(), 1)
+    rows = docs.select((F.col(label).cast("string") if label else F.lit("")).alias("label"), F.col(text).alias("text"))
+    if label:
+        sizes = measured(rows.dropna(subset="label").groupBy("label").agg(F.count("*").alias("rivals")))
+        rows, room = lookup_join(rows, sizes, "label", "inner", salt="text"), max_rows / max(measure(sizes).rows, 1)
+    else:
+        rows, room = rows.withColumn("rivals", F.lit(rows.count())), max_rows
     start = F.floor(uniform("text", F.lit(1)) * F.greatest(F.length("text") - max_chars + 1, F.lit(1))) + 1
     return (
-        lookup_join(rows.where(F.col("text") != ""), sizes, "label", "inner", salt="text")
-        .withColumn("turn", uniform("text") * F.col("label_rows"))
-        .where(F.col("turn") < room)
+        rows.withColumn("turn", uniform("text") * F.col("rivals"))
+        .where((F.col("turn") < room) & (F.col("text") != ""))
         .select("turn", "label", F.substring("text", start.cast("int"), max_chars).alias("excerpt"))
         .distinct()
         .orderBy("turn", "label")

@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import offsets_of, owners_of, ranges, softmax
 from shelfrank.llm.fitting import Adam, sample_excerpts
@@ -139,7 +138,7 @@ def fit_language_model(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings(), *, text: str = "text", label: str = "lang"
 ) -> LanguageModel:
     """Train on a bounded sample of the rows that have both a label and a text. Repeated rows count once."""
-    sample = sample_excerpts(docs, text, F.col(label), settings.max_examples, settings.excerpt_chars)
+    sample = sample_excerpts(docs, text, settings.max_examples, settings.excerpt_chars, label)
     languages, labels = np.unique(np.asarray(sample["label"]), return_inverse=True)
     random = np.random.default_rng(settings.seed)
     widths = np.repeat(settings.widths, settings.filters_per_width)

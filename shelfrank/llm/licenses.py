@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import opens_run, softmax
 from shelfrank.llm.fitting import Adam, sample_excerpts
@@ -158,7 +157,7 @@ def fit_license_classifier(
     docs: DataFrame, settings: LicenseSettings = LicenseSettings(), *, text: str = "text"
 ) -> LicenseClassifier:
     """Train on the templates, set among a bounded sample of the corpus's own lines. The corpus may be empty."""
-    excerpts = sample_excerpts(docs, text, F.lit(""), settings.max_examples, settings.excerpt_chars)["excerpt"]
+    excerpts = sample_excerpts(docs, text, settings.max_examples, settings.excerpt_chars)["excerpt"]
     lines = pc.list_flatten(pc.split_pattern(excerpts, "\n"))
     prose = ["", *lines.filter(pc.invert(pc.match_substring_regex(lines, _LEGAL_WORDS))).to_pylist()]
     templates = {CLASSES.index(name): family.templates() for name, family in FAMILIES.items()}

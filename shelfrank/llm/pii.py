@@ -96,7 +96,7 @@ class PiiTagger:
 
 def fit_pii_tagger(docs: DataFrame, settings: PiiSettings = PiiSettings(), *, text: str = "text") -> PiiTagger:
     """Train on a bounded sample of a corpus with invented personal data planted in it. The corpus may be empty."""
-    prose = sample_excerpts(docs, text, F.lit(""), settings.max_examples, settings.excerpt_chars)["excerpt"]
+    prose = sample_excerpts(docs, text, settings.max_examples, settings.excerpt_chars)["excerpt"]
     return train_pii_tagger(planted_examples(prose.to_pylist(), settings.max_examples, settings.seed), settings)
 
 
