@@ -8,11 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.joins import lookup_join
+from shelfrank.operators.joins import lookup_join, measure, measured
 from shelfrank.runtime import materialize
 
 EDGES_PER_TASK = 1 << 20
 
+_LABELS = "node long, component long"
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, level: int = 0) -> DataFrame:
     """Each ``node`` of a table of two id columns without nulls, with the least node it can reach as ``component``.
@@ -21,19 +23,19 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK,
     them, and the much smaller graph of those bridges is solved in the same way. No step gathers a node's edges.
     """
     contract = partial(_contract, edges_per_task)
-    roots = materialize(edges.mapInArrow(contract, "node long, component long")).toDF("node", "root")
-    labels = roots.groupBy("node").agg(F.min("root").alias("component"))
-    bridges = materialize(roots.join(labels, "node").where("root != component").drop("node").distinct())
-    tasks = -(-bridges.count() // edges_per_task)
+    roots = edges.mapInArrow(contract, _LABELS).groupBy("node").agg(F.collect_set("component").alias("roots"))
+    labels = materialize(roots.withColumn("component", F.array_min("roots")))
+    bridges = measured(labels.select(F.explode(F.array_remove("roots", F.col("component"))), "component").distinct())
+    tasks = -(-measure(bridges).rows // edges_per_task)
     if tasks <= 1:
-        merged = materialize(bridges.coalesce(1).mapInArrow(contract, "node long, component long"))
+        merged = bridges.coalesce(1).mapInArrow(contract, _LABELS)
     else:
         # Edges meet at the end with the lower hash, so that even a long path shrinks by a fixed share per level.
         ends = [F.xxhash64(name, F.lit(level)) for name in bridges.columns]
         regrouped = bridges.repartitionByRange(tasks, F.least(*ends), F.greatest(*ends))
         merged = connected_components(regrouped, edges_per_task, level + 1)
-    joined = lookup_join(labels, merged.toDF("component", "merged"), "component", "left", salt="node")
-    return materialize(joined.select("node", F.coalesce("merged", "component").alias("component")))
+    joined = lookup_join(labels, measured(merged.toDF("component", "merged")), "component", "left", salt="node")
+    return measured(joined.select("node", F.coalesce("merged", "component").alias("component")))
 
 
 def _contract(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import add_up
 from shelfrank.llm.components import connected_components
 from shelfrank.llm.prefixes import SUFFIX_RANGES, rare_first_prefixes
-from shelfrank.operators.joins import lookup_join
+from shelfrank.operators.joins import lookup_join, measure, measured
 from shelfrank.runtime import materialize, spill
 
-TILE_ROWS = 512
-
 
 class JaccardJoin:
     """The links between documents whose sets of shingles have a Jaccard similarity of ``min_percent`` or more.
@@ -27,7 +25,10 @@ class JaccardJoin:
     words is one shingle. A null text or one without words has none and links with nothing, nor does a row without an
     id. Rows that share an id are one document, which has the links of all their texts. Other columns are ignored, and
     an empty table gives empty results. Documents with equal sets form a class, of which only the one with the least
-    id, its representative, takes part in the join. No task pairs more than about ``tile_rows`` squared of a token.
+    id, its representative, takes part in the join.
+
+    Shingles are counted in a bucket for about every ``bucket_bytes`` of text, and no task pairs more than about
+    ``tile_rows`` squared holders of one token. Neither changes the result.
     """
 
     def __init__(
@@ -38,26 +39,27 @@ class JaccardJoin:
         *,
         doc_id: str = "doc_id",
         text: str = "text",
-        tile_rows: int = TILE_ROWS,
+        tile_rows: int = 512,
+        bucket_bytes: int = 8 << 20,
     ) -> None:
         if shingle_words < 1 or not 0 < min_percent <= 100:
             raise ValueError("Shingles need a word or more, and the similarity must be above 0 and at most 100")
         self._shingle_words, self._min_percent, self._tile_rows = shingle_words, min_percent, tile_rows
         texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-        self._sets = spill(rare_first_prefixes(texts, shingle_words, min_percent))
+        self._sets = spill(rare_first_prefixes(texts, shingle_words, min_percent, bucket_bytes))
         self._linkable = self._sets.where("doc_id IS NOT NULL AND n_shingles > 0")
         alike = [F.any_value(name).alias(name) for name in ("n_shingles", "prefix")]
         by_set = self._linkable.groupBy("fingerprint")
         self._classes = spill(by_set.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"), *alike))
         self._postings = spill(_shared_postings(self._classes))
-        wanted = materialize(self._postings.select("doc_id").distinct())
+        wanted = measured(self._postings.select("doc_id").distinct())
         self._texts = spill(lookup_join(texts, wanted, "doc_id", "semi", salt="text").distinct())
 
     def copies(self) -> DataFrame:
         """Each ``doc_id`` that is not the ``representative`` of its class."""
         crowded = self._classes.where("last_id > doc_id").selectExpr("fingerprint", "doc_id AS representative")
         members = self._linkable.select("doc_id", "fingerprint")
-        joined = lookup_join(members, crowded, "fingerprint", "inner", salt="doc_id")
+        joined = lookup_join(members, measured(crowded), "fingerprint", "inner", salt="doc_id")
         return joined.where("doc_id != representative").select("doc_id", "representative").distinct()
 
     def pairs(self) -> DataFrame:
@@ -76,7 +78,7 @@ class JaccardJoin:
         postings = spill(_with_component(self._postings.drop("anchor"), labels, salt="token"))
         candidates = self._candidates_across(postings).join(first_candidates, ["left_id", "right_id"], "anti")
         more_links = self._links(candidates)
-        if not more_links.isEmpty():
+        if measure(more_links).rows:
             labels = connected_components(more_links.union(labels))
         rows = _with_component(self._sets.select("doc_id", "n_shingles"), labels, salt="n_shingles")
         return rows.withColumnRenamed("component", "component_id")
@@ -106,7 +108,7 @@ class JaccardJoin:
             F.ceil((F.sum("count") - F.max("count")) / self._tile_rows).alias("rows"),
             F.ceil(F.sum("count") / self._tile_rows).alias("columns"),
         )
-        postings = lookup_join(postings, materialize(tokens.where("rows > 0")), "token", "inner", salt="doc_id")
+        postings = lookup_join(postings, measured(tokens.where("rows > 0")), "token", "inner", salt="doc_id")
 
         def tiled(side: DataFrame, dealt: str, copied: str) -> DataFrame:
             side = side.withColumn(dealt, F.pmod(F.xxhash64("doc_id"), dealt))
@@ -128,7 +130,7 @@ class JaccardJoin:
         return compared.where(100 * F.col("n_common") >= self._min_percent * F.col("n_union"))
 
     def _links(self, candidates: DataFrame) -> DataFrame:
-        return materialize(self._verify(candidates).select("left_id", "right_id"))
+        return measured(self._verify(candidates).select("left_id", "right_id"))
 
 
 def drop_near_duplicates(
@@ -158,7 +160,8 @@ def _shared_postings(classes: DataFrame) -> DataFrame:
     posting = F.struct("position", "doc_id", F.col("n_shingles").alias("size"), "suffix").alias("posting")
     postings = classes.select("doc_id", "n_shingles", F.inline("prefix")).select("token", "doc_id", posting)
     anchors = postings.groupBy("token").agg(F.min("posting").alias("anchor"), F.count("*").alias("holders"))
-    return lookup_join(postings, spill(anchors.where("holders > 1").drop("holders")), "token", "inner", salt="doc_id")
+    shared = measured(anchors.where("holders > 1").drop("holders"), spill)
+    return lookup_join(postings, shared, "token", "inner", salt="doc_id")
 
 
 def _distinct_pairs(rows: DataFrame, left: Column, right: Column) -> DataFrame:
@@ -167,8 +170,8 @@ def _distinct_pairs(rows: DataFrame, left: Column, right: Column) -> DataFrame:
 
 
 def _with_component(rows: DataFrame, labels: DataFrame, salt: str) -> DataFrame:
-    joined = lookup_join(rows, labels.withColumnRenamed("node", "doc_id"), "doc_id", "left", salt=salt)
-    return joined.withColumn("component", F.coalesce("component", "doc_id"))
+    joined = lookup_join(rows.withColumn("node", F.col("doc_id")), labels, "node", "left", salt=salt)
+    return joined.select(*rows.columns, F.coalesce("component", "doc_id").alias("component"))
 
 
 def _shingles(text: bytes | None, size: int) -> set[tuple[bytes, ...]]:

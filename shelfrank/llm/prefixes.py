@@ -29,17 +29,17 @@ PREFIX_SCHEMA = """
     prefix array<struct<token: long, position: long, suffix: array<tinyint>>>
 """
 
-_CHUNK_BYTES, _TEXT_BYTES_PER_BUCKET = 3 << 20, 8 << 20
+_CHUNK_BYTES = 3 << 20
 _OWNER_BITS = (CHUNK_ROWS - 1).bit_length()
 # ``holders`` has, for each token, the row of the chunk that holds it, or CHUNK_ROWS plus the number of rows that do.
 # One message of each chunk carries its ``docs``, and in ``crowds`` the rows of the tokens that several hold.
 _MESSAGE_SCHEMA = """
-    chunk long, bucket long, tokens binary, holders binary, messages long, crowds binary,
+    chunk long, bucket int, tokens binary, holders binary, messages long, crowds binary,
     docs array<struct<doc_id: long, n_shingles: long, fingerprint: binary>>
 """
 
 
-def rare_first_prefixes(texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+def rare_first_prefixes(texts: DataFrame, shingle_words: int, min_percent: int, bucket_bytes: int) -> DataFrame:
     """A row of :data:`PREFIX_SCHEMA` for each row of ``doc_id`` and ``text``.
 
     Two sets with a Jaccard similarity of ``min_percent`` or more share a token of their prefixes. Tokens that no other
@@ -49,11 +49,13 @@ def rare_first_prefixes(texts: DataFrame, shingle_words: int, min_percent: int)
     chunks. If it does not, the job fails rather than miss a link.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bucket_bits = min((text_bytes // _TEXT_BYTES_PER_BUCKET).bit_length(), 32 - _OWNER_BITS)
+    bucket_bits = min((text_bytes // bucket_bytes).bit_length(), 32 - _OWNER_BITS)
     return (
         texts.mapInArrow(partial(_ask, shingle_words, bucket_bits), _MESSAGE_SCHEMA)
+        .repartitionById(1 << bucket_bits, "bucket")
         .groupBy("bucket")
         .applyInArrow(_count, f"{_MESSAGE_SCHEMA}, frequencies binary")
+        .repartition(1 << bucket_bits, "chunk")
         .groupBy("chunk")
         .applyInArrow(lambda replies: _prefixes(min_percent, replies), PREFIX_SCHEMA)
     )
@@ -105,7 +107,7 @@ def _ask(size: int, bucket_bits: int, batches: Iterator[pa.RecordBatch]) -> Iter
             docs = struct_of(doc_id=doc_ids, n_shingles=counts, fingerprint=pa.array(fingerprints))
             message = {
                 "chunk": np.full(len(is_head), chunk),
-                "bucket": np.append(chunk % (1 << bucket_bits), tokens[firsts] >> 32),
+                "bucket": np.append(chunk % (1 << bucket_bits), tokens[firsts] >> 32).astype(np.int32),
                 "tokens": _packed(tokens, "<u4", bounds),
                 "holders": _packed(np.where(held_by > 1, CHUNK_ROWS + held_by, owner[starts]), "<u2", bounds),
                 "messages": np.full(len(is_head), len(is_head)),
@@ -141,7 +143,7 @@ def _prefixes(min_percent: int, replies: pa.Table) -> pa.Table:
     replies = replies.sort_by("bucket")
     doc_ids, sizes, fingerprints = pc.list_flatten(replies["docs"]).combine_chunks().flatten()
     (tokens, bounds), (holders, _) = _unpacked(replies["tokens"], "<u4"), _unpacked(replies["holders"], "<u2")
-    tokens = np.repeat(np.asarray(replies["bucket"]) << 32, np.diff(bounds)) | tokens
+    tokens = np.repeat(np.asarray(replies["bucket"], np.int64) << 32, np.diff(bounds)) | tokens
     entry = owners_of(_held_by(holders))
     owner = holders[entry]
     owner[owner >= CHUNK_ROWS] = _unpacked(replies["crowds"], "<u2")[0]
