@@ -6,6 +6,8 @@ import numpy as np
 
 # The multipliers of the SplitMix64 generator and of its finaliser.
 _GOLDEN, _MIX_A, _MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# So many hashes stay in the processor's cache from one step to the next.
+_CACHED_ROWS = 1 << 14
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -33,6 +35,11 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 in the smallest unsigned type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
+
+
 def sort_order(hashes: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` of 64-bit hashes.
 
@@ -47,14 +54,16 @@ def sort_order(hashes: np.ndarray) -> np.ndarray:
 
 def hash_rows(columns: Sequence[np.ndarray], count: int) -> np.ndarray:
     """A 64-bit hash of each of the ``count`` rows of unsigned columns. Their order matters; there may be none."""
-    hashes = np.full(count, _GOLDEN)
-    for column in columns:
-        hashes += column
-        hashes ^= hashes >> np.uint64(30)
-        hashes *= _MIX_A
-        hashes ^= hashes >> np.uint64(27)
-        hashes *= _MIX_B
-        hashes ^= hashes >> np.uint64(31)
+    hashes, columns = np.full(count, _GOLDEN), [np.broadcast_to(column, count) for column in columns]
+    for start in range(0, count, _CACHED_ROWS):
+        part = hashes[start : start + _CACHED_ROWS]
+        for column in columns:
+            part += column[start : start + _CACHED_ROWS]
+            part ^= part >> 30
+            part *= _MIX_A
+            part ^= part >> 27
+            part *= _MIX_B
+            part ^= part >> 31
     return hashes
 
 

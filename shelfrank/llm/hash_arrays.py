@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,10 +13,11 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.arrays import hash_rows, opens_run, sort_order
+from shelfrank.llm.arrays import hash_rows, narrow, opens_run, sort_order
 from shelfrank.model.arrays import from_matrix
 
 _KEYS_PER_SLOT = 16
+_MAX_HELD_BYTES = 256 << 20
 
 
 class Shard(NamedTuple):
@@ -31,27 +32,34 @@ class Shard(NamedTuple):
     records: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, columns: np.ndarray, rest_type: np.dtype) -> "Shard":
+    def of(cls, keys: np.ndarray, columns: Sequence[np.ndarray], rest_type: np.dtype) -> "Shard":
         """From ascending ``keys`` and the ``columns`` of their records."""
         slot_bits = max((len(keys) // _KEYS_PER_SLOT).bit_length(), 1)
         slots, rests = _split(keys, slot_bits, rest_type)
         coded = pa.array(hash_rows(columns, len(keys))).dictionary_encode()
-        codes, records = np.asarray(coded.indices), np.zeros((len(coded.dictionary), len(columns)), np.uint64)
-        records[codes] = columns.T
+        codes, examples = np.asarray(coded.indices), np.zeros(len(coded.dictionary), np.int64)
+        examples[codes] = np.arange(len(codes))
+        records = np.stack([column[examples] for column in columns], axis=1)
         directory = np.searchsorted(slots, np.arange((1 << slot_bits) + 1))
-        return cls(_narrow(directory), rests, _narrow(codes), _narrow(records))
+        return cls(narrow(directory), rests, narrow(codes), narrow(records))
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of ``keys`` are present, and their records. All binary searches advance together."""
+    @property
+    def nbytes(self) -> int:
+        """The size of all its arrays."""
+        return sum(array.nbytes for array in self)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The record of each key, or zeros. All binary searches advance together."""
         if not len(self.rests):
-            return np.zeros(0, np.int64), self.records
+            return np.zeros((len(keys), self.records.shape[1]), np.uint8)
         slots, rests = _split(keys, len(self.directory).bit_length() - 1, self.rests.dtype)
-        low, high = self.directory[slots].astype(np.int64), self.directory[slots + 1]
+        low, high = self.directory[slots].astype(np.int64), self.directory[slots + 1].astype(np.int64)
         for power in reversed(range(int((high - low).max()).bit_length())):
             probe = low + ((1 << power) - 1)
             low += ((probe < high) & (self.rests.take(probe, mode="clip") < rests)) * (1 << power)
-        present = np.flatnonzero((low < high) & (self.rests.take(low, mode="clip") == rests))
-        return present, self.records.take(self.codes[low[present]], axis=0)
+        records = self.records.take(self.codes.take(low, mode="clip"), axis=0)
+        records[np.flatnonzero((low == high) | (self.rests.take(low, mode="clip") != rests))] = 0
+        return records
 
 
 def _split(keys: np.ndarray, slot_bits: int, rest_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -59,10 +67,6 @@ def _split(keys: np.ndarray, slot_bits: int, rest_type: np.dtype) -> tuple[np.nd
     return (keys >> (64 - slot_bits)).view(np.int64), rests.astype(rest_type)
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
-
-
 @dataclass(frozen=True)
 class HashTable:
     """A folder of ``2 ** shard_bits`` Arrow files with records of ``width`` counts.
@@ -85,7 +89,7 @@ class HashTable:
         """The shard of each hash."""
         return (keys >> 1 >> (63 - self.shard_bits)).view(np.int64)
 
-    def write(self, shard: int, keys: np.ndarray, columns: np.ndarray) -> None:
+    def write(self, shard: int, keys: np.ndarray, columns: Sequence[np.ndarray]) -> None:
         """Store a shard. It appears whole or not at all, and a retried task writes the same content."""
         arrays = Shard.of(keys << self.shard_bits, columns, np.dtype(f"u{self.rest_bytes}"))
         batch = pa.record_batch({name: from_matrix(array.reshape(1, -1)) for name, array in arrays._asdict().items()})
@@ -109,43 +113,45 @@ class HashTable:
 
 
 class TableReader:
-    """Looks hashes up in a :class:`HashTable`, opening shards as they are needed."""
+    """Looks hashes up in a :class:`HashTable`, opening shards as needed. Of those it cannot map, it holds only a few."""
 
-    def __init__(self, table: HashTable, *, keep_shards: bool = True) -> None:
-        self._table, self._keep_shards = table, keep_shards
+    def __init__(self, table: HashTable) -> None:
+        self._table, self._held_bytes = table, 0
         self._open: dict[int, Shard] = {}
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """A row for each hash: its record, or zeros. Each distinct hash is sought once, in ascending order."""
         order = sort_order(keys)
-        is_new = opens_run(keys[order])
-        distinct, rows = keys[order[is_new]], np.empty(len(keys), np.int64)
-        rows[order] = np.cumsum(is_new) - 1
-        shards, records = self._table.shard_of(distinct), np.zeros((len(distinct), self._table.width), np.int64)
-        for start, end in pairwise([*np.flatnonzero(opens_run(shards)), len(shards)]):
-            present, found = self._shard(int(shards[start])).find(distinct[start:end] << self._table.shard_bits)
-            records[start + present] = found
-        return records.take(rows, axis=0)
+        keys, rows = keys[order], np.empty(len(keys), np.int32)
+        is_new = opens_run(keys)
+        distinct, rows[order] = keys.compress(is_new), is_new.cumsum(dtype=np.int32) - 1
+        shards = self._table.shard_of(distinct)
+        records = [
+            self._shard(int(shards[start])).find(distinct[start:end] << self._table.shard_bits)
+            for start, end in pairwise([*np.flatnonzero(opens_run(shards)), len(shards)])
+        ]
+        return np.concatenate(records).take(rows, axis=0)
 
     def _shard(self, number: int) -> Shard:
         if number not in self._open:
-            if not self._keep_shards:
-                self._open.clear()
+            if self._held_bytes > _MAX_HELD_BYTES and not self._table.can_be_mapped:
+                self._open, self._held_bytes = {}, 0
             self._open[number] = self._table.read(number)
+            self._held_bytes += self._open[number].nbytes
         return self._open[number]
 
 
 def look_up_lists(table: HashTable, lists: DataFrame) -> DataFrame:
     """For a table of a unique ``owner`` and a list of ``keys``: the ``owner`` and their ``records``, end to end.
 
-    The keys travel to their shards, so a task holds one shard at a time however large the table is. Adaptive
+    The keys travel to their shards, so a task needs one shard at a time however large the table is. Adaptive
     execution splits the partition of a hot key.
     """
 
     @F.arrow_udf("array<long>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = TableReader(table, keep_shards=False)
-        return (from_matrix(reader.look_up(np.asarray(keys).view(np.uint64))) for keys in batches)
+        reader = TableReader(table)
+        return (from_matrix(reader.look_up(np.asarray(keys).view(np.uint64)).astype(np.int64)) for keys in batches)
 
     keys = lists.select("owner", F.posexplode("keys").alias("position", "key"))
     keys = keys.withColumn("shard", F.shiftrightunsigned(F.shiftrightunsigned("key", 1), 63 - table.shard_bits))

@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm.arrays import hash_rows, offsets_of, ranges
+from shelfrank.llm.arrays import hash_rows, narrow, offsets_of, ranges
 from shelfrank.llm.hash_arrays import HashTable, TableReader, look_up_lists
-from shelfrank.llm.tallies import PARCEL_SCHEMA, from_parcels, to_parcels
+from shelfrank.llm.tallies import PARCEL_SCHEMA, Tally, from_parcels, to_parcels
 from shelfrank.llm.words import Words, chunks, hash_strings, per_text, struct_of
 from shelfrank.model.arrays import to_lists
 from shelfrank.operators.joins import lookup_join
@@ -65,7 +65,7 @@ class _Layout:
     def padded(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts with start marks before each, and where the tokens are among them."""
         places = ranges(offsets_of(lengths + self.order - 1)[:-1] + self.order - 1, lengths)
-        sequence = np.full(places[-1] + 1, _START, np.uint64)
+        sequence = np.full(places[-1] + 1, _START, np.min_scalar_type(ids.max()))
         sequence[places] = ids
         return sequence, places
 
@@ -96,19 +96,20 @@ class KneserNeyModel(_Layout):
         """From the vocabulary record of each token, and for each order the record that ends at each padded place."""
         _, places = self.padded(words[:, 0], lengths)
         distinct, total, once, twice, *_ = self.statistics[0]
-        contexts = np.array([[total, once, twice, distinct - once - twice]])
+        context = total, once, twice, distinct - once - twice
         probabilities = np.full(len(places), 1 / (distinct + 1))
         for size, records in enumerate(ngrams, 1):
-            discounts, counts = np.array([0, *self.discounts(size)]), records[places, 0]
-            mass = counts - discounts.take(counts, mode="clip") + contexts @ discounts * probabilities
-            np.divide(mass, contexts[:, 0], out=probabilities, where=contexts[:, 0] > 0)
-            contexts = records.take(places - 1, axis=0)[:, 1:]
+            (total, *extensions), discounts, counts = context, self.discounts(size), records[:, 0][places]
+            freed = sum(map(np.multiply, extensions, discounts))
+            mass = counts - np.take([0, *discounts], np.minimum(counts, 3).astype(np.uint8)) + freed * probabilities
+            np.divide(mass, total, out=probabilities, where=total > 0)
+            context = records.take(places - 1, axis=0).T[1:]
         per_text_sum = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
         score = per_text_sum(np.log10(probabilities))
         return struct_of(
             n_tokens=lengths,
-            n_known=per_text_sum(np.minimum(words[:, 1], 1)),
-            base_score=per_text_sum(np.log10((words[:, 1] + 1) / (self.train_tokens + distinct + 1))),
+            n_known=per_text_sum(words[:, 1] > 0, dtype=np.int64),
+            base_score=per_text_sum(np.log10((words[:, 1] + 1.0) / (self.train_tokens + distinct + 1))),
             score=score,
             perplexity=10 ** (-score / lengths),
         )
@@ -119,10 +120,11 @@ def fit_kneser_ney(
 ) -> KneserNeyModel:
     """Count all texts and store the model, with a shard for about every ``shard_bytes`` of them.
 
-    ``path`` must be unused and open to PyArrow on all executors. By default it is in the shared scratch folder.
+    ``path`` must be unused and open to PyArrow on all executors, and should be mounted there if the vocabulary is
+    large. Without one, the model lives in the shared scratch folder until the application ends.
     """
     spark, texts = docs.sparkSession, docs.select(F.col(text).alias("text"))
-    path = path or scratch_path(spark, "language-model")
+    is_scratch, path = path is None, path or scratch_path(spark, "language-model")
     if filesystem.exists(spark, path):
         raise FileExistsError(f"{path} is in use")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -143,6 +145,8 @@ def fit_kneser_ney(
     stored_bytes, statistics = sum(row[1] for row in orders), [list(row[2:]) for row in orders]
     model = KneserNeyModel(path, order, layout.shard_bits, train_tokens, stored_bytes, statistics)
     filesystem.create_text(spark, f"{path}/model.json", json.dumps(asdict(model)))
+    if is_scratch:
+        filesystem.remove_at_exit(spark, path)
     return model
 
 
@@ -225,38 +229,39 @@ def _keys(sequence: np.ndarray, size: int) -> np.ndarray:
 
 
 def _by_shard(parcels: DataFrame, table: HashTable, store: Callable, schema: str) -> DataFrame:
-    """Call ``store(shard, batches)`` for every shard of a table, also for one that no parcel goes to."""
+    """Call ``store(shard, batches)`` for every shard of a table, empty or not, each in a task of its own."""
 
     def per_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return store(key[0].as_py(), batches)
 
-    every_shard = parcels.sparkSession.range(1 << table.shard_bits).withColumn("parcel", F.lit(None).cast("binary"))
-    return parcels.union(every_shard).groupBy("shard").applyInArrow(per_shard, schema)
+    shards = 1 << table.shard_bits
+    parcels = parcels.union(parcels.sparkSession.range(shards).selectExpr("int(id)", "binary(NULL)"))
+    return parcels.repartitionById(shards, "shard").groupBy("shard").applyInArrow(per_shard, schema)
 
 
 def _count_words(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tokens = (_tokens(texts) for batch in batches for _, texts in chunks(batch["text"], _CHUNK_BYTES))
-    tallies = (np.stack([hashes, np.bincount(codes).view(np.uint64)]) for hashes, codes, _ in tokens)
+    tallies = ([hashes, narrow(np.bincount(codes))] for hashes, codes, _ in tokens)
     return to_parcels(tallies, 1, layout.vocabulary)
 
 
 def _store_words(layout: _Layout, shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Frequent words get small ids, which compress well. Shards take turns, so they need not hear of each other."""
     keys, (_, counts) = from_parcels(batches, 1, 2)
-    ids = np.empty_like(counts)
+    ids = np.empty_like(keys)
     ids[np.argsort(~counts, kind="stable")] = (np.arange(len(ids)) << layout.vocabulary.shard_bits) + shard + _FIRST_ID
-    layout.vocabulary.write(shard, keys, np.stack([ids, counts]))
+    layout.vocabulary.write(shard, keys, [ids, counts])
     yield pa.record_batch({"tokens": [int(counts.sum())]})
 
 
 def _count_ngrams(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    vocabulary = TableReader(layout.vocabulary, keep_shards=layout.vocabulary.can_be_mapped)
+    vocabulary = TableReader(layout.vocabulary)
 
-    def tally(texts: pa.Array) -> np.ndarray:
+    def tally(texts: pa.Array) -> Tally:
         hashes, codes, lengths = _tokens(texts)
-        sequence, places = layout.padded(vocabulary.look_up(_keys(hashes, 1))[codes, 0], lengths)
+        sequence, places = layout.padded(vocabulary.look_up(_keys(hashes, 1))[:, 0][codes], lengths)
         words = [sequence[places - back] for back in reversed(range(layout.order))]
-        return np.stack([*words, np.ones(len(places), np.uint64)])
+        return [*words, np.ones(len(places), np.uint8)]
 
     tallies = (tally(texts) for batch in batches for _, texts in chunks(batch["text"], _CHUNK_BYTES))
     return to_parcels(tallies, layout.order, layout.ngrams(layout.order))
@@ -270,11 +275,13 @@ def _store_ngrams(
     keys, tally = from_parcels(batches, size, size + table.width)
     table.write(shard, keys, tally[size:])
     if size > 1:
-        *words, counts = tally[: size + 1].compress(tally[size] > 0, axis=1)
-        nothing = np.zeros(len(counts), bool)
-        tails = [*words[1:], ~nothing, nothing, nothing, nothing, nothing]
-        contexts = [*words[:-1], nothing, counts, counts == 1, counts == 2, counts > 2]
-        yield from to_parcels(map(np.stack, (tails, contexts)), size - 1, layout.ngrams(size - 1))
+        occurring = np.flatnonzero(tally[size])
+        *words, counts = (column[occurring] for column in tally[: size + 1])
+        zeros = np.zeros(len(counts), np.uint8)
+        tails = [*words[1:], zeros + 1, zeros, zeros, zeros, zeros]
+        contexts = [*words[:-1], zeros, counts, counts == 1, counts == 2, counts > 2]
+        for lower in (tails, contexts):
+            yield from to_parcels([lower], size - 1, layout.ngrams(size - 1))
 
 
 def _summarize(layout: _Layout, figures: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,5 +290,5 @@ def _summarize(layout: _Layout, figures: Sequence[str], batches: Iterator[pa.Rec
             shard = layout.ngrams(size).read(number)
             counts = shard.records[shard.codes, 0].astype(np.int64)
             counted = np.bincount(np.minimum(counts, 5), minlength=6)
-            values = [sum(array.nbytes for array in shard), counted[1:].sum(), counts.sum(), *counted[1:5]]
+            values = [shard.nbytes, counted[1:].sum(), counts.sum(), *counted[1:5]]
             yield pa.record_batch({"size": [size]} | {name: [int(value)] for name, value in zip(figures, values)})

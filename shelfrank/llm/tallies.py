@@ -1,87 +1,97 @@
 """Sums by key for far more keys than a row each would be affordable for.
 
-A *tally* is a matrix of unsigned numbers with a column per entry: some rows of key, then rows of counts. Tasks add up
-what they have and shuffle it as one compressed parcel per shard, so a frequent key costs one entry per parcel.
+A *tally* is a list of equally long unsigned columns: those of the key, then the counts. Tasks add up what they have
+and shuffle it as one compressed parcel per shard, so a frequent key costs one entry per parcel.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from shelfrank.llm.arrays import hash_rows, opens_run, sort_order
+from shelfrank.llm.arrays import hash_rows, narrow, opens_run, sort_order
 from shelfrank.llm.hash_arrays import HashTable
 
-PARCEL_SCHEMA = "shard long, parcel binary"
+Tally = Sequence[np.ndarray]
 
-_HELD_NUMBERS = 3 << 20
+PARCEL_SCHEMA = "shard int, parcel binary"
 
+_HELD_ENTRIES = 5 << 18
 
-def add_up_entries(tally: np.ndarray, key_rows: int) -> tuple[np.ndarray, np.ndarray]:
+
+def add_up_entries(tally: Tally, key_columns: int) -> tuple[np.ndarray, Tally]:
     """The ascending hashes of the distinct keys, and the tally with one entry for each."""
-    hashes = hash_rows(tally[:key_rows], tally.shape[1])
+    hashes = hash_rows(tally[:key_columns], len(tally[0]))
     order = sort_order(hashes)
-    ends = np.flatnonzero(np.roll(opens_run(hashes[order]), -1))
-    chosen, merged = order[ends], np.empty((len(tally), len(ends)), np.uint64)
-    for number, row in enumerate(tally):
-        merged[number] = row[chosen] if number < key_rows else np.diff(row[order].cumsum()[ends], prepend=np.uint64(0))
-    return hashes[chosen], merged
+    hashes = hashes[order]
+    ends = np.flatnonzero(np.roll(opens_run(hashes), -1))
+    chosen = order[ends]
+
+    def sums(counts: np.ndarray) -> np.ndarray:
+        if not counts.any():
+            return counts[: len(ends)]
+        so_far = counts[order].cumsum(dtype=np.min_scalar_type(counts.sum()))[ends]
+        return narrow(np.diff(so_far, prepend=so_far.dtype.type(0)))
+
+    return hashes[ends], [*(keys[chosen] for keys in tally[:key_columns]), *map(sums, tally[key_columns:])]
 
 
-def to_parcels(tallies: Iterable[np.ndarray], key_rows: int, table: HashTable) -> Iterator[pa.RecordBatch]:
+def to_parcels(tallies: Iterable[Tally], key_columns: int, table: HashTable) -> Iterator[pa.RecordBatch]:
     """Rows of :data:`PARCEL_SCHEMA` that take the entries to the shards of ``table`` where their keys belong."""
     compressor = zstandard.ZstdCompressor(level=1)
     for tally in _gathered(tallies):
-        hashes, tally = add_up_entries(tally, key_rows)
+        hashes, tally = add_up_entries(tally, key_columns)
         shards = table.shard_of(hashes)
         starts = np.flatnonzero(opens_run(shards))
-        parcels = [_pack(tally[:, start:end], compressor) for start, end in pairwise([*starts, len(shards)])]
-        yield pa.record_batch({"shard": shards[starts], "parcel": pa.array(parcels, pa.binary())})
+        parts = ([column[start:end] for column in tally] for start, end in pairwise([*starts, len(shards)]))
+        parcels = pa.array([_pack(part, compressor) for part in parts], pa.binary())
+        yield pa.record_batch({"shard": shards[starts].astype(np.int32), "parcel": parcels})
 
 
-def from_parcels(batches: Iterable[pa.RecordBatch], key_rows: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+def from_parcels(batches: Iterable[pa.RecordBatch], key_columns: int, columns: int) -> tuple[np.ndarray, Tally]:
     """:func:`add_up_entries` of all parcels of a shard. Memory follows the distinct keys, not the parcels."""
     decompressor = zstandard.ZstdDecompressor()
     parcels = (parcel for batch in batches for parcel in batch["parcel"].drop_null().to_pylist())
-    hashes, total = np.zeros(0, np.uint64), np.zeros((rows, 0), np.uint64)
-    for tally in _gathered(_unpack(parcel, rows, decompressor) for parcel in parcels):
-        hashes, total = add_up_entries(np.hstack([total, tally]), key_rows)
+    hashes, total = np.zeros(0, np.uint64), [np.zeros(0, np.uint8)] * columns
+    for tally in _gathered(_unpack(parcel, columns, decompressor) for parcel in parcels):
+        hashes, total = add_up_entries(_joined([total, tally]), key_columns)
     return hashes, total
 
 
-def _gathered(tallies: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def _joined(tallies: Sequence[Tally]) -> Tally:
+    return [np.concatenate(parts) for parts in zip(*tallies)]
+
+
+def _gathered(tallies: Iterable[Tally]) -> Iterator[Tally]:
     """The tallies joined into ones of a bounded size."""
     held, size = [], 0
     for tally in tallies:
         held.append(tally)
-        size += tally.size
-        if size >= _HELD_NUMBERS:
-            joined, held, size = np.hstack(held), [], 0
+        size += len(tally[0])
+        if size >= _HELD_ENTRIES:
+            joined, held, size = _joined(held), [], 0
             yield joined
     if held:
-        yield np.hstack(held)
-
-
-def _pack(tally: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Entries are sorted by the first row, which becomes differences. Each byte of each row is compressed apart."""
-    tally = tally.take(np.argsort(tally[0]), axis=1).astype("<u8", copy=False)
-    tally[0, 1:] = np.diff(tally[0])
-    widths = bytes(max((int(most).bit_length() + 7) // 8, 1) for most in tally.max(axis=1))
-    stream, parts = compressor.compressobj(sum(widths) * tally.shape[1]), [widths]
-    for row, width in zip(tally.view(np.uint8), widths):
-        for byte in range(width):
-            parts += [stream.compress(row[byte::8].copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        yield _joined(held)
+
+
+def _pack(tally: Tally, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Entries are sorted by the first column, which becomes differences. Each byte of a column is compressed apart."""
+    order = np.argsort(tally[0])
+    first, *others = (column[order] for column in tally)
+    first[1:] = first[1:] - first[:-1]
+    widths = bytes(column.itemsize for column in tally)
+    stream, parts = compressor.compressobj(sum(widths) * len(order)), [widths]
+    for column in (first, *others):
+        for plane in column.view(np.uint8).reshape(len(order), -1).T.copy():
+            parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
-def _unpack(parcel: bytes, rows: int, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    widths = parcel[:rows]
-    planes = np.frombuffer(decompressor.decompress(parcel[rows:]), np.uint8).reshape(sum(widths), -1)
-    tally, remaining = np.zeros((rows, planes.shape[1]), "<u8"), iter(planes)
-    for row, width in zip(tally.view(np.uint8), widths):
-        for byte in range(width):
-            row[byte::8] = next(remaining)
-    np.cumsum(tally[0], out=tally[0])
-    return tally
+def _unpack(parcel: bytes, columns: int, decompressor: zstandard.ZstdDecompressor) -> Tally:
+    widths = parcel[:columns]
+    planes = iter(np.frombuffer(decompressor.decompress(parcel[columns:]), np.uint8).reshape(sum(widths), -1))
+    first, *others = (np.stack([*islice(planes, width)], axis=1).view(f"u{width}").ravel() for width in widths)
+    return [first.cumsum(dtype=first.dtype), *others]

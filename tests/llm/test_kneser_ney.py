@@ -58,19 +58,21 @@ def test_scores_equal_the_textbook(spark, tmp_path, order, max_mapped_bytes):
     random = Random(order)
     training = [*zipf_texts(random, 300), *ODD_TEXTS, *ODD_TEXTS[:4]]
     texts, path = [*training[-25:], *zipf_texts(random, 20), "never seen"], str(tmp_path / "model")
-    model, textbook = fit_kneser_ney(numbered(spark, training), order, path, shard_bytes=8000), Textbook(training, order)
+    model = fit_kneser_ney(numbered(spark, training), order, path, shard_bytes=8000)
+    textbook = Textbook(training, order)
     assert model.vocabulary.shard_bits > 0 and load_kneser_ney(spark, path) == model
     assert model.discounts(order) != FALLBACK_DISCOUNTS
 
     counts, docs = Counter(token for text in training for token in tokens(text)), numbered(spark, texts)
     scored = score_documents(model, docs, output="count", max_mapped_bytes=max_mapped_bytes)
     assert model.train_tokens == counts.total() and sorted(scored.columns) == sorted(docs.columns)
+    add_one_total = counts.total() + len(counts) + 1
     for text, row in zip(texts, by_id(scored), strict=True):
         own, score = tokens(text), textbook.score(text)
         expected = {
             "n_tokens": len(own),
             "n_known": sum(token in counts for token in own),
-            "base_score": sum(math.log10((counts[token] + 1) / (model.train_tokens + len(counts) + 1)) for token in own),
+            "base_score": sum(math.log10((counts[token] + 1) / add_one_total) for token in own),
             "score": score,
             "perplexity": 10 ** (-score / len(own)),
         }
