@@ -1,5 +1,6 @@
 """Operators that turn a text corpus into training data for language models.
 
 Nothing else in the library imports this subpackage. Operators that judge one text at a time return a struct column,
-so they neither shuffle nor care what else a table holds. The others select the columns they are told to use.
+so they neither shuffle nor care what else a table holds: nulls and any names in other columns do no harm, and an empty
+table stays empty. The others select the columns they are told to use, and take document ids to be integers.
 """

@@ -66,6 +66,18 @@ class JaccardJoin:
         """All links between representatives: ``left_id`` below ``right_id``, ``n_common`` shingles and ``n_union``."""
         return self._verify(self._candidates_across(self._postings.withColumn("component", F.col("doc_id"))))
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` that has links, with their number ``n_links``: its own class and every class linked to it."""
+        members = self._linkable.select("fingerprint", "doc_id").distinct()
+        sizes = members.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
+        sizes, pairs = measured(sizes), materialize(self.pairs().select("left_id", "right_id").distinct())
+        both_ways = pairs.union(pairs.select("right_id", "left_id")).toDF("doc_id", "other_id")
+        reached = lookup_join(both_ways, sizes, "doc_id", "inner", salt="other_id")
+        outside = reached.groupBy(F.col("other_id").alias("doc_id")).agg(F.sum("count").alias("outside"))
+        n_links = (F.col("count") - 1 + F.zeroifnull("outside")).alias("n_links")
+        linked = sizes.join(outside, "doc_id", "left").select("fingerprint", n_links).where("n_links > 0")
+        return lookup_join(members, measured(linked), "fingerprint", "inner", salt="doc_id").drop("fingerprint")
+
     def components(self) -> DataFrame:
         """For each input row: ``doc_id``, ``n_shingles``, and as ``component_id`` the least id that links reach.
 

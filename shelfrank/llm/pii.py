@@ -150,7 +150,8 @@ class _Tokens:
         marks = _group_bits(data, [string.digits.encode(), b".", b"-", b"_+@/"], bounds[:-1])
         has_digit, has_capital = marks & 1 > 0, np.asarray(pc.not_equal(folded, words.distinct))
         casing = has_capital * (1 + np.asarray(pc.utf8_is_title(words.distinct)))
-        self._hashes = hash_strings(folded)
+        self._hashes, connected = hash_strings(folded), np.flatnonzero(marks > 1)
+        self._hashes[connected] = hash_strings(pc.replace_substring_regex(folded.take(connected), "[[:punct:]]", ""))
         self._classes = np.where(has_digit, 3, casing).astype(np.uint64)
         self._shapes = (marks + 16 * casing + 64 * has_digit * np.minimum(np.diff(bounds), 20)).astype(np.uint64)
         # A token is also matched on its own, because a number beside it can spoil the match in the text.
@@ -175,9 +176,10 @@ class _Tokens:
         return labels
 
     def graph(self) -> Graph:
-        """Chain edges join adjacent nodes. A skip edge joins a node to the next distant one equal but for case.
+        """Chain edges join adjacent nodes, and a skip edge joins a node to the next distant one that is similar.
 
-        A word that merely stutters gets neither, or a long run of it would talk itself into any label.
+        Similar tokens are equal but for case and punctuation, as ``555-0199`` and ``555.0199`` are. A word that merely
+        stutters gets neither edge, or a long run of it would talk itself into any label.
         """
         words, nodes = self._words, self.nodes
 

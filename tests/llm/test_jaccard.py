@@ -1,6 +1,7 @@
 """The similarity join and connected components, against comparing all pairs."""
 
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -54,13 +55,20 @@ def test_links_and_components_equal_brute_force(spark, limit_broadcasts, size, p
     join = JaccardJoin(numbered(spark, texts), size, percent, tile_rows=4, bucket_bytes=1 << 16)
     assert_rows(join.components(), [(doc, len(own), labels.get(doc, doc)) for doc, own in enumerate(sets)])
     assert_rows(join.pairs(), [link for link in links if all(sets.index(sets[doc]) == doc for doc in link[:2])])
-    assert_rows(join.copies(), [(doc, sets.index(own)) for doc, own in enumerate(sets) if own and sets.index(own) < doc])
+    firsts = ((doc, sets.index(own)) for doc, own in enumerate(sets) if own)
+    assert_rows(join.copies(), [(doc, first) for doc, first in firsts if first < doc])
+    assert_rows(join.link_counts(), Counter(doc for link in links for doc in link[:2]).items())
 
 
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
     words, verified, verify = prose(Random(1), 300).split(), [], JaccardJoin._verify
     texts = [" ".join([*words[: doc % 300], f"edit{doc}", *words[doc % 300 :]]) for doc in range(1500)]
-    monkeypatch.setattr(JaccardJoin, "_verify", lambda join, pairs: verified.append(pairs.count()) or verify(join, pairs))
+
+    def counting(join, candidates):
+        verified.append(candidates.count())
+        return verify(join, candidates)
+
+    monkeypatch.setattr(JaccardJoin, "_verify", counting)
     assert_rows(JaccardJoin(numbered(spark, texts)).components().groupBy("component_id").count(), [(0, 1500)])
     assert sum(verified) < 5 * len(texts)
 
@@ -71,7 +79,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     docs = documents(spark, [*rows, (10, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [(5, first), (7, min(second, third)), (None, first), (9, None), (10, None)])
+    expected = [(5, first), (7, min(second, third)), (None, first), (9, None), (10, None)]
+    assert_rows(kept.select("doc_id", "text"), expected)
 
 
 def test_an_empty_table_has_no_components(spark):

@@ -20,7 +20,8 @@ def docs(spark):
     random = Random(1)
     sources = ["hot"] * 1200 + ["a"] * 300 + ["B"] * 200 + ["é"] * 60 + [None] * 10
     rows = [(doc, "word " * random.randint(0, 40), None, source) for doc, source in enumerate(sources)]
-    return documents(spark, [*rows, rows[0], (None, "no id", None, "a"), (-1, None, None, "silent"), (-2, "", None, "a")])
+    odd = [rows[0], (None, "no id", None, "a"), (-1, None, None, "silent"), (-2, "", None, "a")]
+    return documents(spark, rows + odd)
 
 
 @pytest.fixture(scope="module")

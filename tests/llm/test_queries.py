@@ -45,7 +45,8 @@ def test_repetition_rules_keep_the_good_documents_that_pass_the_base_rules(spark
 
 
 def test_packing_uses_the_tokens_that_the_histogram_counts(spark, medium_dir, corpus):
-    counted, pieces = queries.token_length_histogram(spark, medium_dir).first(), queries.packed_sequences(spark, medium_dir)
+    counted = queries.token_length_histogram(spark, medium_dir).first()
+    pieces = queries.packed_sequences(spark, medium_dir)
     tokens, sequences = pieces.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
     assert counted.total_docs == len(corpus) and tokens == counted.total_tokens + len(corpus) > 0.98 * 2048 * sequences
 

@@ -11,7 +11,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfrank.llm.encoding import DEFAULT_TOKENIZER, Encoder
@@ -40,9 +39,8 @@ def ids_of(tokenizer, text):
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.none() | st.lists(st.sampled_from(AWKWARD_PIECES), max_size=25).map("".join), max_size=6))
 def test_ids_equal_the_tokenizers_own(encoder, texts):
-    found = [
-        own.tolist() for _, ids, lengths in encoder.encode(strings(texts)) for own in np.split(ids, lengths.cumsum()[:-1])
-    ]
+    parts = encoder.encode(strings(texts))
+    found = [own.tolist() for _, ids, lengths in parts for own in np.split(ids, lengths.cumsum()[:-1])]
     assert found == [ids_of(encoder.tokenizer, text) for text in texts]
 
 
