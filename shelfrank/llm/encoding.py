@@ -3,26 +3,26 @@
 import json
 import os
 import string
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfrank.llm.arrays import offsets_of, ranges
-from shelfrank.llm.words import as_strings, chunks, is_among, is_space, utf8_bytes
+from shelfrank.llm.arrays import offsets_of, ranges, sort_order
+from shelfrank.llm.words import as_strings, chunks, hash_strings, is_among, is_space, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Bytes that may start a white space character which is not ASCII white space.
 _SPACE_LEADS = b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 _WORDS_PER_CALL = 128
+_REMEMBERED_IDS = 1 << 21
 
 
 def ship_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -42,8 +42,8 @@ class Encoded(NamedTuple):
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A plain byte-level BPE never merges across the start of a word. Texts are cut there, and each distinct fragment of
-    a batch is encoded once, which is several times faster. Any other tokenizer is given the texts whole.
+    A plain byte-level BPE never merges across the start of a word. Texts are cut there, and the ids of a bounded
+    number of fragments are remembered, which is several times faster. Any other tokenizer is given the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -59,25 +59,45 @@ class Encoder:
             spellings = {number: token for token, number in config["model"]["vocab"].items()} | added
             self._token_bytes = np.zeros(max(spellings) + 1, np.int64)
             self._token_bytes[list(spellings)] = list(map(len, spellings.values()))
+            self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[Encoded]:
         """The ids of a batch of texts, in chunks of bounded size. A null text has none."""
-        parts = list(chunks(texts))
-        if not (self._by_fragment and pc.max(pc.binary_length(texts)).as_py()):
-            yield from (Encoded(rows, *self._encode_each(chunk.to_pylist())) for rows, chunk in parts)
-            return
-        fragments, firsts = zip(*(self._cut(chunk) for _, chunk in parts))
-        coded = pa.chunked_array(fragments).dictionary_encode().combine_chunks()
-        ids, starts, lengths = self._encode_fragments(coded.dictionary)
-        codes_of_parts = np.split(np.asarray(coded.indices), np.cumsum([first[-1] for first in firsts]))
-        for (rows, _), first, codes in zip(parts, firsts, codes_of_parts):
-            sizes = lengths[codes]
-            yield Encoded(rows, ids[ranges(starts[codes], sizes)], np.diff(offsets_of(sizes)[first]))
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # One text per call keeps the library from starting a thread pool in every worker.
-        ids = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+        for rows, chunk in chunks(texts):
+            if not self._by_fragment:
+                yield Encoded(rows, *self._encode_each(chunk.to_pylist()))
+                continue
+            fragments, first = self._cut(chunk)
+            coded = fragments.dictionary_encode()
+            starts, sizes = self._recall(coded.dictionary).take(np.asarray(coded.indices), axis=1)
+            yield Encoded(rows, self._ids[ranges(starts, sizes)], np.diff(offsets_of(sizes)[first]))
+
+    def _encode_each(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        # One text per call leaves the other cores to the other tasks.
+        encodings = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.fromiter(map(len, ids), np.int64)
+
+    def _forget(self) -> None:
+        """Empty the memory: sorted hashes of fragments, the start and number of each one's ids, and the ids."""
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros((2, 0), np.int32)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _recall(self, fragments: pa.Array) -> np.ndarray:
+        """The start and number of each distinct fragment's ids among those remembered, to which new ones are added."""
+        if len(self._ids) > _REMEMBERED_IDS:
+            self._forget()
+        hashes = hash_strings(fragments)
+        order = sort_order(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        is_new = self._hashes.take(slots, mode="clip") != hashes[order] if len(self._hashes) else slots == 0
+        ids, starts, lengths = self._encode_fragments(fragments.take(order[is_new]))
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[order[is_new]])
+        self._places = np.insert(self._places, slots[is_new], [starts + len(self._ids), lengths], axis=1)
+        self._ids = np.append(self._ids, ids)
+        places = np.empty((2, len(order)), np.int32)
+        places[:, order] = self._places[:, slots + offsets_of(is_new)[:-1]]
+        return places
 
     def _opens_word(self, data: np.ndarray) -> np.ndarray:
         """Whether each byte, and one past the end, is the last white space before a word."""

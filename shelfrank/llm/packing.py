@@ -41,7 +41,7 @@ class PackingSettings:
     sentence_penalty: int = 32
     forced_penalty: int = 96
     forced_cut_every: int = 128
-    horizon_tokens: int = 1 << 22
+    horizon_tokens: int = 1 << 20
 
 
 def pack_documents(
