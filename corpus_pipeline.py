@@ -15,6 +15,14 @@ from shelfrank.llm.pii import fit_pii_tagger
 from shelfrank.llm.queries import read_documents
 from shelfrank.runtime import spill, spread
 
+# The stages share executors whose heap has grown to its limit. Small Arrow batches keep the memory beside the heap low.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the languages of the labelled documents.
@@ -22,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A null ``lang`` only keeps a row out of training. Texts that are null or have no letter go, and so does everything
     if no row is labelled. Repeated rows stay or go together.
     """
+    _prefer_small_batches(spark)
     return spread(docs).where(fit_language_model(docs).accepts("text", min_score=0.5))
 
 
@@ -30,11 +39,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows without an id, and texts without words, link with nothing and stay.
     """
+    _prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and count ``n_chars`` anew. Every row stays, and a null text stays null."""
+    _prefer_small_batches(spark)
     redacted = docs.withColumn("text", fit_pii_tagger(docs).redact("text"))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -49,6 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row, repeats included, into pieces of sequences of 2048 tokens. A null text is the end token alone."""
+    _prefer_small_batches(spark)
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
