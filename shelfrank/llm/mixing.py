@@ -25,7 +25,7 @@ Weighting = Callable[[DataFrame], DataFrame]
 # Beyond so many standard deviations, the probability of a draw is too small for a double to tell from 0.
 _DEVIATIONS = 10
 _LEVELS_PER_STAGE = 6
-_LAST_KEY = (1 << 63) - 1
+_SOURCES_PER_TREE = 256
 
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weighting:
@@ -67,8 +67,9 @@ class Mixture:
 
     A target stops at ``max_epochs`` times its source's size, and the excess is shared among the others by weight. What
     a source gives differs from its target by at most half its longest document. Null is a source like any other. A
-    null or empty text has size 0 and goes with its block. Rows that agree in id and text are drawn together, as one
-    longer document. Other columns are carried along whatever their names, and an empty table gives an empty mix.
+    null or empty text has size 0 and is taken when its whole block is. Rows that agree in id and text are drawn
+    together, as one longer document. Other columns are carried along whatever their names, and an empty table gives an
+    empty mix.
     """
 
     def __init__(
@@ -134,35 +135,60 @@ class Mixture:
         uses = uses.withColumns({"position": blocks, "wanted": F.col("target") - words})
         return materialize(uses.where("wanted > 0"))
 
-    def _last_keys(self, drawn: DataFrame) -> DataFrame:
-        """For the block that ends a quota, the ``last_key`` to take: that of the last document wanted by over half."""
-        ends = drawn.where("wanted < words").select("source_key", "block", "position", "wanted")
-        rows = lookup_join(self._in_blocks(self._sizes), ends, ["source_key", "block"], "inner", salt="key")
-        docs = rows.groupBy("source_key", "position", "wanted", "key").agg(F.sum("size").alias("size"))
-        middle = F.sum("size").over(Window.partitionBy("source_key").orderBy("key")) - F.col("size") / 2
-        taken = docs.withColumn("middle", middle).where("middle < wanted")
-        return taken.groupBy("source_key", "position").agg(F.max("key").alias("last_key"))
+    def _closing_keys(self, drawn: DataFrame) -> DataFrame:
+        """For the block that ends a quota, the ``keys`` of the documents that make up the words still wanted.
+
+        Only documents with words are gathered, and a block has at most about ``block_words`` of those.
+        """
+        ends = drawn.where("wanted < words").select("source_key", "block", "position", "wanted", "words")
+        sizes = self._in_blocks(self._sizes.where("size > 0"))
+        rows = lookup_join(sizes, ends, ["source_key", "block"], "inner", salt="key")
+        use = ["source_key", "position", "wanted", "words"]
+        docs = rows.groupBy(*use, "key").agg(F.sum("size").alias("size"))
+        blocks = docs.groupBy(use).agg(F.collect_list(F.struct("size", "key")).alias("docs"))
+        keys = _best_fit(F.col("docs"), F.col("words"), F.col("wanted"))
+        return blocks.select("source_key", "position", keys.alias("keys"))
 
     def _deal(self, drawn: DataFrame) -> DataFrame:
-        """For each block that is drawn, its ``uses``."""
+        """For each block that is drawn, its ``uses``. One without ``keys`` takes the whole block."""
         quotas = drawn.groupBy("source_key").agg(F.count("*").alias("count"))
         positions = F.explode(F.sequence("first", F.col("first") + F.col("count") - 1)).alias("position")
         shards = split_quotas(quotas, self.shards, self._settings.seed).select("source_key", positions, "shard")
         use = ["source_key", "position"]
-        dealt = drawn.join(shards.hint("merge"), use).join(self._last_keys(drawn), use, "left")
-        last_key = F.when(F.col("wanted") < F.col("words"), F.col("last_key")).otherwise(_LAST_KEY).alias("last_key")
-        uses = F.array_sort(F.collect_list(F.struct("epoch", "shard", last_key))).alias("uses")
+        dealt = drawn.join(shards.hint("merge"), use).join(self._closing_keys(drawn), use, "left")
+        uses = F.array_sort(F.collect_list(F.struct("epoch", "shard", "keys"))).alias("uses")
         return materialize(dealt.groupBy("source_key", "block").agg(uses))
 
     def _place(self, rows: DataFrame) -> DataFrame:
         def placement(use: Column) -> Column:
             return F.struct(use["shard"].alias("shard"), F.xxhash64("key", use["epoch"]).alias("turn"))
 
+        def takes_row(use: Column) -> Column:
+            return use["keys"].isNull() | F.array_contains(use["keys"], F.col("key"))
+
         planned = lookup_join(self._in_blocks(rows), self._plan, ["source_key", "block"], "left", salt="key")
-        uses = F.filter(F.coalesce("uses", F.array()), lambda use: F.col("key") <= use["last_key"])
+        uses = F.filter(F.coalesce("uses", F.array()), takes_row)
         return planned.withColumn("placements", F.transform(uses, placement))
 
 
+def _best_fit(docs: Column, words: Column, wanted: Column) -> Column:
+    """The keys of some ``docs``, which have ``words`` in all, whose sizes add up to about ``wanted``.
+
+    Longest first, a document is taken if it fits, or if it overshoots by less than all shorter ones would fall short.
+    """
+
+    def state(wanted: Column, rest: Column, keys: Column) -> Column:
+        return F.struct(wanted.alias("wanted"), rest.alias("rest"), keys.alias("keys"))
+
+    def step(before: Column, doc: Column) -> Column:
+        wanted, rest, keys = before["wanted"], before["rest"] - doc["size"], before["keys"]
+        helps = doc["size"] - wanted <= F.greatest(wanted - rest, F.lit(0))
+        taken = state(wanted - doc["size"], rest, F.array_append(keys, doc["key"]))
+        return F.when(helps, taken).otherwise(state(wanted, rest, keys))
+
+    return F.aggregate(F.sort_array(docs, asc=False), state(wanted, words, F.array().cast("array<long>")), step)["keys"]
+
+
 def _with_targets(sources: DataFrame, settings: MixSettings) -> tuple[DataFrame, float]:
     """The sources with their ``target``, and the sum of those. Words per weight rise until no more sources are full."""
     sources, limit = materialize(sources), settings.max_epochs * F.col("source_size")
@@ -178,14 +204,16 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> tuple[DataFrame,
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Divide the ``count`` of each ``source_key`` among ``shards`` whose totals differ by one at most.
+    """Divide the ``count`` of each ``source_key`` among ``shards``.
 
     Returns ``shard``, ``source_key``, ``first`` and ``count``: runs that tile each source's quota. A node of the tree
-    is one row with an entry for each source that reaches it.
+    is one row with an entry for each source that reaches it, so every few hundred sources get a tree of their own.
+    What one tree gives to the shards differs by one at most.
     """
     runs = F.struct("source_key", F.lit(0).cast("long").alias("first"), "count")
-    nodes = quotas.agg(F.lit(0).alias("low"), F.lit(shards).alias("high"), F.array_sort(F.collect_list(runs)))
-    nodes, halves = nodes.toDF("low", "high", "runs"), _halves()
+    tree = F.pmod(F.xxhash64("source_key"), F.lit(quotas.count() // _SOURCES_PER_TREE + 1))
+    roots = quotas.groupBy(tree).agg(F.array_sort(F.collect_list(runs)).alias("runs"))
+    nodes, halves = roots.select(F.lit(0).alias("low"), F.lit(shards).alias("high"), "runs"), _halves()
     to_lower_half = _draw_for_lower_half(seed)
     for level in range(1, (shards - 1).bit_length() + 1):
         nodes = nodes.withColumn("drawn", to_lower_half).select(F.inline(halves)).where("low < high")
@@ -216,7 +244,10 @@ def _draw_for_lower_half(seed: int) -> Column:
     """A multivariate hypergeometric draw, made source by source from what the earlier sources have left."""
     counts = F.col("runs")["count"]
     population = F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-    room = F.floor(population * (_middle() - F.col("low")) / (F.col("high") - F.col("low")))
+    # Rounding by chance keeps the odd blocks of many trees from ending up in the same shards.
+    width = F.col("high") - F.col("low")
+    rounding = F.pmod(F.xxhash64(F.lit(seed), "low", "high", "runs"), width)
+    room = F.floor((population * (_middle() - F.col("low")) + rounding) / width)
 
     def state(population: Column, room: Column, drawn: Column) -> Column:
         return F.struct(population.alias("population"), room.alias("room"), drawn.alias("drawn"))

@@ -80,6 +80,13 @@ def test_a_budget_that_the_named_sources_cannot_fill_takes_all_they_may_give(doc
     assert all(row.taken == (2 * row["size"] if row.source in ("é", None) else 0) for row in ledger)
 
 
+def test_short_documents_close_the_gap_that_a_long_one_would_leave(spark):
+    texts = ["word " * size for size in (3000, 2000, *range(1, 51))]
+    docs = numbered(spark, [*texts, *[None, ""] * 500])
+    ledger = Mixture(docs, cyclic_weights([1]), MixSettings(budget_share=0.4)).ledger().collect()
+    assert sum(row.taken for row in ledger) == ledger[0].target == 2510
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mixture = Mixture(numbered(spark, []), cyclic_weights([1, 2, 3]))
     assert mixture.documents().isEmpty() and mixture.ledger().isEmpty()
@@ -97,6 +104,16 @@ def test_the_tree_deals_out_every_block_once(table):
         assert [*firsts, quota] == list(accumulate(counts, initial=0))
 
 
+def test_many_small_sources_fill_the_shards_evenly(spark):
+    quotas = spark.range(20_000).selectExpr("id AS source_key", "1 + id % 2 AS count")
+    runs, per_source, per_shard = split_quotas(quotas, shards=250).collect(), Counter(), Counter()
+    for run in runs:
+        per_source[run.source_key] += run["count"]
+        per_shard[run.shard] += run["count"]
+    assert per_source == dict(quotas.collect())
+    assert len(per_shard) == 250 and all(abs(count - 120) <= 24 for count in per_shard.values())
+
+
 @pytest.mark.parametrize(("population", "marked", "draws"), [(20, 7, 16), (5000, 2000, 2500), (5, 5, 2), (9, 4, 0)])
 def test_draws_follow_the_hypergeometric_distribution(spark, population, marked, draws):
     drawn = hypergeometric(F.lit(population), F.lit(marked), F.lit(draws), F.col("id"))
