@@ -5,7 +5,7 @@ A scan of the cells bounds every score from both sides. The distance to a query
 read by ascending lower bound on it, until the next bound cannot reach the kth result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import ranges
 from shelfrank.model.arrays import from_matrix, owners
+from shelfrank.operators.joins import measure
 from shelfrank.runtime import spill
 
 _FILE_SCHEMA = "ids array<long>, vectors array<long>, cells binary, lows array<long>, highs array<long>"
@@ -48,30 +49,41 @@ class ApproximationFiles:
     files: DataFrame
     lanes: int
     block_rows: int
+    lane_bytes: int
 
     @classmethod
     def build(
-        cls, rows: DataFrame, vec_id: str, vector: Column | str, cell_bits: int = 5, block_rows: int = 8192
+        cls,
+        rows: DataFrame,
+        vec_id: str,
+        vector: Column | str,
+        cell_bits: int = 5,
+        block_rows: int = 8192,
+        lane_bytes: int = 32 << 20,
     ) -> "ApproximationFiles":
-        """Index every row. Blocks are dealt evenly whatever they hold, so a common vector makes none of them large."""
+        """Index every row. Rows are dealt evenly whatever they hold, so a common vector makes no lane large.
+
+        A task holds one lane of vectors and one of queries, each of at most about ``lane_bytes``.
+        """
         if not 1 <= cell_bits <= 8:
             raise ValueError("A cell number takes 1 to 8 bits")
-        lanes = max(-(-rows.count() // block_rows), 1)
+        size, cores = measure(rows.select(vector).toDF("vector")), rows.sparkSession.sparkContext.defaultParallelism
+        lanes = max(size.bytes // lane_bytes + 1, min(size.rows // block_rows + 1, cores))
         dealt = _usable(rows, vec_id, vector).repartition(lanes)
         files = dealt.mapInArrow(partial(_approximate, cell_bits, block_rows), _FILE_SCHEMA)
-        return cls(spill(files.withColumn("lane", F.spark_partition_id())), lanes, block_rows)
+        return cls(spill(files.withColumn("lane", F.spark_partition_id())), lanes, block_rows, lane_bytes)
 
     def search(self, queries: DataFrame, query_id: str, vector: Column | str, k: int = 5) -> DataFrame:
         """Each query's ``k`` highest scores, or all there are: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
         Ties go to the smaller id. Rows with the query's own id are no candidates, and repeated rows are one each. Of
         queries that share an id, the greatest vector is used. Without queries or vectors there are no rows. Queries
-        meet the files block by block, so neither side has to fit in memory.
+        meet the files lane by lane, so neither side has to fit in memory.
         """
         if k < 1:
             raise ValueError("k must be 1 or more")
         distinct = _usable(queries, query_id, vector).groupBy("id").agg(F.max("vector").alias("vector"))
-        query_lanes = max(-(-queries.count() // self.block_rows), 1)
+        query_lanes = measure(queries.select(vector).toDF("vector")).bytes // self.lane_bytes + 1
         blocks = distinct.repartition(query_lanes).mapInArrow(partial(_pack, self.block_rows), _QUERY_SCHEMA)
         blocks = spill(blocks.withColumn("query_lane", F.spark_partition_id()))
         blocks = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
@@ -114,16 +126,39 @@ def _approximate(cell_bits: int, block_rows: int, batches: Iterator[pa.RecordBat
 
 
 def _search_tile(files: pa.Table, blocks: pa.Table, k: int) -> pa.Table:
-    found, lists = [np.zeros((3, 0), np.int64)], files.select(["ids", "vectors", "lows", "highs"])
-    for number in range(len(files)):
-        ids, vectors, lows, highs = (column[number].values.to_numpy() for column in lists.columns)
-        cells, width = np.frombuffer(files["cells"][number].as_buffer(), np.uint8), len(vectors) // len(ids)
-        file = ApproximationFile(ids, *(part.reshape(-1, width) for part in (vectors, cells, lows, highs)))
-        for query_ids, queries in zip(blocks["query_ids"], blocks["queries"]):
-            found += file.search(query_ids.values.to_numpy(), queries.values.to_numpy().reshape(len(query_ids), -1), k)
+    opened, found = [_open(files, number) for number in range(len(files))], [np.zeros((3, 0), np.int64)]
+    for ids, queries in zip(blocks["query_ids"], blocks["queries"]):
+        found.append(search_files(opened, ids.values.to_numpy(), queries.values.to_numpy().reshape(len(ids), -1), k))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
+def _open(files: pa.Table, number: int) -> "ApproximationFile":
+    ids, vectors, lows, highs = (files[name][number].values.to_numpy() for name in ("ids", "vectors", "lows", "highs"))
+    cells, width = np.frombuffer(files["cells"][number].as_buffer(), np.uint8), len(vectors) // len(ids)
+    return ApproximationFile(ids, *(part.reshape(-1, width) for part in (vectors, cells, lows, highs)))
+
+
+def search_files(
+    files: Sequence["ApproximationFile"], query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> np.ndarray:
+    """The best ``k`` of some blocks for each query, as rows of query ids, vector ids and scores.
+
+    The kth score so far is carried from block to block, so ever fewer exact vectors are read.
+    """
+    best, to_beat = _keep_best(np.zeros((3, 0), np.int64), len(queries), k)
+    for file in files:
+        best, to_beat = _keep_best(np.hstack([best, *file.search(query_ids, queries, k, to_beat)]), len(queries), k)
+    return np.stack([query_ids[best[0]], *best[1:]])
+
+
+def _keep_best(found: np.ndarray, query_count: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows of query numbers, vector ids and scores: each query's best ``k``, and its kth score or minus infinity."""
+    found = found[:, np.lexsort([found[1], -found[2], found[0]])]
+    rank, to_beat = ranges(1, np.bincount(found[0])), np.full(query_count, -np.inf)
+    to_beat[found[0, rank == k]] = found[2, rank == k]
+    return found[:, rank <= k], to_beat
+
+
 @dataclass
 class ApproximationFile:
     """One block. ``lows[cell, dimension]`` and ``highs`` enclose a cell; ``reads`` counts the exact vectors read."""
@@ -144,9 +179,14 @@ class ApproximationFile:
         ascending, starts = np.take_along_axis(vectors, order, axis=0), np.arange(0, len(ids), size)
         return cls(ids, vectors, cells, ascending[starts], ascending[np.minimum(starts + size, len(ids)) - 1])
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
-        """The best ``k`` of this block for each query, as rows of query ids, vector ids and scores."""
-        width = self.vectors.shape[1]
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, to_beat: np.ndarray | float = -np.inf
+    ) -> Iterator[np.ndarray]:
+        """The best ``k`` of this block for each query, as rows of query numbers, vector ids and scores.
+
+        Vectors whose bound is below the query's ``to_beat`` are not read.
+        """
+        width, to_beat = self.vectors.shape[1], np.broadcast_to(to_beat, len(queries))
         queries = np.pad(queries[:, :width], ((0, 0), (0, max(width - queries.shape[1], 0))))
         lows, highs = (np.take_along_axis(marks, self.cells, axis=0) for marks in (self.lows, self.highs))
         # The radii also cover the rounding of sums of doubles.
@@ -159,9 +199,9 @@ class ApproximationFile:
             kth = max(len(self.ids) - k, 0)
             assured = np.nan_to_num(np.partition(estimates - slack, kth, axis=1)[:, kth])
             estimates += slack
-            query, row = np.nonzero(estimates >= assured[:, None])
-            query, row, scores = self._refine(block, query, row, np.floor(estimates[query, row]), k)
-            yield np.stack([ids[query], self.ids[row], scores])
+            query, row = np.nonzero(estimates >= np.maximum(assured, to_beat[start : start + step])[:, None])
+            query, vec_ids, scores = self._refine(block, query, row, np.floor(estimates[query, row]), k)
+            yield np.stack([start + query, vec_ids, scores])
 
     def _refine(
         self, queries: np.ndarray, query: np.ndarray, row: np.ndarray, bounds: np.ndarray, k: int
@@ -174,11 +214,8 @@ class ApproximationFile:
             now = turn < read_until
             scores = np.einsum("ij,ij->i", queries[query[now]], self.vectors[row[now]])
             self.reads += len(scores)
-            best = np.hstack([best, [query[now], row[now], scores]])
-            best = best[:, np.lexsort([self.ids[best[1]], -best[2], best[0]])]
-            rank, to_beat = ranges(1, np.bincount(best[0])), np.full(len(queries), -np.inf)
-            to_beat[best[0, rank == k]] = best[2, rank == k]
-            best, waiting = best[:, rank <= k], ~now & (bounds >= to_beat[query])
+            best, to_beat = _keep_best(np.hstack([best, [query[now], self.ids[row[now]], scores]]), len(queries), k)
+            waiting = ~now & (bounds >= to_beat[query])
             query, row, bounds, turn = query[waiting], row[waiting], bounds[waiting], turn[waiting]
             read_until += min(read_until, max(_BOUNDS_AT_ONCE // queries.size, 1))
         return best

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from shelfrank.llm.vector_search import ApproximationFile, ApproximationFiles, fixed_point
+from shelfrank.llm.vector_search import ApproximationFile, ApproximationFiles, fixed_point, search_files
 from tests.comparison import assert_rows
 
 SCHEMA = "vec_id long, embedding array<double>, score string, lane string"
@@ -29,15 +29,19 @@ def search(table, rows, k, **options):
     return index.search(vectors.where("vec_id % 5 = 0"), "vec_id", fixed_point("embedding"), k)
 
 
-@pytest.mark.parametrize(("k", "cell_bits", "block_rows"), [(5, 5, 8192), (1, 8, 300), (7, 1, 40)])
-def test_results_equal_brute_force(table, k, cell_bits, block_rows):
+@pytest.mark.parametrize(
+    ("k", "cell_bits", "block_rows", "lane_bytes"),
+    [(5, 5, 8192, 1 << 20), (1, 8, 300, 1 << 20), (7, 1, 40, 3000), (5, 3, 4, 8000)],
+)
+def test_results_equal_brute_force(table, k, cell_bits, block_rows, lane_bytes):
     random = np.random.default_rng(k)
     vectors = [*random.normal(size=(300, 6)).tolist(), *(random.integers(-1, 2, (100, 6)) / 256).tolist()]
     rows = list(enumerate([*vectors, *[[3.0] * 6] * 200], -20))
     broken = [None, [1.0, None], [math.nan] * 6, [math.inf] * 6, [1e30] * 6, [1e12] * 6]
     unusual = [[], [0.0] * 6, [2.0], [1.0] * 9, [3e6, -3e6, 1.0], [3e6, -3e6, 1.004]]
     rows += [*zip(range(1000, 2000, 5), broken + unusual), (None, [9.0] * 6), rows[20], rows[21], (5, [-4.0] * 6)]
-    assert_rows(search(table, rows, k, cell_bits=cell_bits, block_rows=block_rows), brute_force(rows, k))
+    found = search(table, rows, k, cell_bits=cell_bits, block_rows=block_rows, lane_bytes=lane_bytes)
+    assert_rows(found, brute_force(rows, k))
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0])], [(0, [1.0]), (1, [-1.0]), (5, [0.5])]])
@@ -50,3 +54,13 @@ def test_few_exact_vectors_are_read():
     file = ApproximationFile.of(np.arange(8000), vectors, cell_bits=5)
     assert np.hstack(list(file.search(np.arange(100), vectors[:100], 5))).shape == (3, 500)
     assert file.reads < 0.05 * 100 * 8000
+
+
+def test_later_blocks_are_read_less():
+    ids, vectors = np.arange(16_000), (np.random.default_rng(0).normal(size=(16_000, 64)) * 32).astype(np.int64)
+    files = [ApproximationFile.of(block, vectors[block], cell_bits=5) for block in np.split(ids, 8)]
+    scores = vectors[:100] @ vectors.T
+    np.fill_diagonal(scores, -(1 << 40))
+    expected = np.argsort(-scores, kind="stable")[:, :5]
+    assert search_files(files, ids[:100], vectors[:100], 5)[1].tolist() == expected.ravel().tolist()
+    assert files[-1].reads < 0.5 * files[0].reads
