@@ -12,7 +12,7 @@ from shelfrank.functions.documents import MISSING_TOKENS
 from shelfrank.functions.times import time_literal, utc_now
 from shelfrank.model.factors import DEFAULT_RANK
 from shelfrank.model.nmf import NmfSettings
-from shelfrank.model.recommend import DEFAULT_K, Recommender, replies
+from shelfrank.model.recommend import DEFAULT_K, replies
 from shelfrank.operators.snapshots import snapshot_changes
 from shelfrank.plans.daily import STAGES, DailyJob, UnfinishedStageError, passed_with_quarantine
 from shelfrank.plans.report import report_sections
@@ -80,7 +80,7 @@ def catalog(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def recommend(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recommend products from a trained model, for some users or for a table of requests."""
-    recommender = Recommender(Workspace(spark, options.workspace).training.model(options.run_id))
+    recommender = Workspace(spark, options.workspace).training.recommender(options.run_id)
     asked = [(user_id, options.k) for user_id in options.user_id or ()]
     _deliver(replies(recommender.answer(_requests(spark, options, asked, "user_id string, k int"))), options.output)
 

@@ -17,11 +17,14 @@ UNKNOWN_USER_MESSAGE = "User not present in training matrix"
 
 
 class Recommender:
-    """Serves a model. The products are indexed once, so keep the object when answering repeatedly."""
+    """Serves a model. The products are indexed once, so keep the object when answering repeatedly.
 
-    def __init__(self, model: FactorModel) -> None:
+    With the saved ``shards`` of :func:`shelfrank.model.search.shard_products`, a large catalogue is not sorted again.
+    """
+
+    def __init__(self, model: FactorModel, shards: DataFrame | None = None) -> None:
         self._model = model
-        self._index = index_products(model.products, model.rank, NEGATED_SCORE)
+        self._index = index_products(model.products, model.rank, NEGATED_SCORE, shards)
 
     def for_everyone(self, k: int = DEFAULT_K) -> DataFrame:
         """The ``k`` best unseen products of every user of the model, one row each."""

@@ -45,12 +45,18 @@ class ProductIndex(Protocol):
         """
 
 
-def index_products(products: DataFrame, rank: int, cost: Cost) -> ProductIndex:
-    """Index a stored or materialized table of ``product_id`` and ``factors``."""
+def index_products(products: DataFrame, rank: int, cost: Cost, shards: DataFrame | None = None) -> ProductIndex:
+    """Index a stored or materialized table of ``product_id`` and ``factors``, by its saved ``shards`` if it has any."""
+    shards = shard_products(products, rank) if shards is None else shards
+    return _BroadcastIndex(products, rank, cost) if shards is None else _ShardedIndex(shards, rank, cost)
+
+
+def shard_products(products: DataFrame, rank: int) -> DataFrame | None:
+    """The products with their ``shard``, or None if one holds them all. This takes a sort per component, so save it."""
     size, limit = measure(products), broadcast_limit(products.sparkSession)
     if size.bytes <= limit:
-        return _BroadcastIndex(products, rank, cost)
-    return _ShardedIndex(products, rank, cost, size.rows, shard_rows=max(size.rows * limit // size.bytes, 1))
+        return None
+    return _tile(products, rank, size.rows, shard_rows=max(size.rows * limit // size.bytes, 1))
 
 
 class _BroadcastIndex:
@@ -79,7 +85,7 @@ class _BroadcastIndex:
 class _ShardedIndex:
     """A shard is named by its first product id, so that it ranks against hits just as a product does."""
 
-    def __init__(self, products: DataFrame, rank: int, cost: Cost, row_count: int, shard_rows: int) -> None:
+    def __init__(self, shards: DataFrame, rank: int, cost: Cost) -> None:
         def build(shard: pa.Table) -> pa.Table:
             ids, vectors = shard["product_id"].to_pylist(), to_matrix(shard["factors"], rank)
             boxes = cloudpickle.dumps(BoxSearch(shard, rank, cost))
@@ -87,12 +93,12 @@ class _ShardedIndex:
             return pa.Table.from_pylist([row | {"ids": ids, "boxes": boxes}])
 
         schema = "shard string, low array<double>, high array<double>, ids array<string>, boxes binary"
-        built = materialize(_tile(products, rank, row_count, shard_rows).groupBy("shard").applyInArrow(build, schema))
+        built = materialize(shards.groupBy("shard").applyInArrow(build, schema))
         self._shards = built.select("shard", "boxes")
         self._places = measured(built.select(F.explode("ids").alias("product_id"), "shard"))
         # One row for each shard, that is, for each broadcast limit's worth of catalogue.
         corners = built.selectExpr("shard AS product_id", "low AS factors", "high").toArrow()
-        self._router = broadcast_with_code(products.sparkSession, BoxSearch(corners, rank, cost))
+        self._router = broadcast_with_code(shards.sparkSession, BoxSearch(corners, rank, cost))
 
     def search(self, queries: DataFrame, excluded: DataFrame) -> DataFrame:
         placed = lookup_join(spill(excluded), self._places, "product_id", "inner", salt="query_id")

@@ -49,7 +49,12 @@ def measured(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = material
     """Store ``rows`` and measure them in the same pass. For a table that is about to be looked up."""
     observation = Observation()
     stored = store(rows.observe(observation, *_size_of(rows)))
-    _known_sizes[stored] = Size(**observation.get)
+    return with_size(stored, Size(**observation.get))
+
+
+def with_size(stored: DataFrame, size: Size) -> DataFrame:
+    """A table that was measured when it was stored, and so need not be measured again."""
+    _known_sizes[stored] = size
     return stored
 
 

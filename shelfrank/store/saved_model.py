@@ -7,7 +7,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.operators.joins import Size, measure, measured, with_size
 from shelfrank.runtime import run_together
+from shelfrank.sources.tables import save_table
 from shelfrank.store.journal import Journal
 
 
@@ -18,16 +20,22 @@ class SavedModel:
     def save(self, path: str) -> Self:
         """Replace the model at ``path`` and return the stored one.
 
-        The tables go to a new folder that becomes current in one step, so no reader sees parts of two models.
+        The tables go to a new folder that becomes current in one step, so no reader sees parts of two models. They are
+        measured as they are written, which spares every later join a pass over them.
         """
         parts = {field.name: getattr(self, field.name) for field in fields(self)}
         tables = {name: part for name, part in parts.items() if isinstance(part, DataFrame)}
         spark, folder = next(iter(tables.values())).sparkSession, uuid.uuid4().hex
-        run_together(spark, *(partial(rows.write.parquet, f"{path}/{folder}/{name}") for name, rows in tables.items()))
+
+        def store(name: str) -> Size:
+            return measure(measured(tables[name], partial(save_table, path=f"{path}/{folder}/{name}")))
+
+        sizes = run_together(spark, *(partial(store, name) for name in tables))
         Journal(spark, f"{path}/saves").append(
             {
                 "folder": folder,
                 "schemas": {name: rows.schema.toDDL() for name, rows in tables.items()},
+                "sizes": dict(zip(tables, sizes)),
                 "values": {name: part for name, part in parts.items() if name not in tables},
             }
         )
@@ -41,4 +49,5 @@ class SavedModel:
             raise FileNotFoundError(f"No model has been saved at {path}")
         folder = f"{path}/{save['folder']}"
         tables = {name: spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in save["schemas"].items()}
+        tables |= {name: with_size(tables[name], Size(*size)) for name, size in save.get("sizes", {}).items()}
         return cls(**tables, **save["values"])

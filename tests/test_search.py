@@ -7,11 +7,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfrank import schemas
+from shelfrank.model import search
 from shelfrank.model.box_search import NEGATED_SCORE, SQUARED_DISTANCE, BoxSearch, Cost
 from shelfrank.model.factors import FactorModel
+from shelfrank.model.nmf import NmfSettings
 from shelfrank.model.recommend import Recommender, nearest_products, replies
 from shelfrank.model.search import index_products
-from tests.comparison import assert_rows
+from shelfrank.operators.joins import measure
+from shelfrank.operators.split import Ratings
+from shelfrank.plans.training import TrainingRuns
+from tests.comparison import assert_rows, rows_of
 
 COSTS = {"score": NEGATED_SCORE, "distance": SQUARED_DISTANCE}
 VECTOR, IDS = pa.list_(pa.float64()), pa.list_(pa.string())
@@ -124,3 +129,23 @@ def test_requests_get_statuses_short_lists_and_ties_by_text_order(table):
     )
     with pytest.raises(ValueError, match="negative"):
         Recommender(model).for_everyone(-1)
+
+
+def test_a_loaded_model_knows_the_sizes_of_its_tables(table, tmp_path, monkeypatch):
+    users, products = table(schemas.USER_FACTORS, ("u", [1.0])), table(schemas.PRODUCT_FACTORS, ("pp", [1.0]))
+    seen = table("user_id string, product_id string")
+    expected = [measure(rows) for rows in (users, products, seen)]
+    model = FactorModel(users, products, seen, rank=1).save(str(tmp_path))
+    monkeypatch.setattr(type(users), "agg", None)
+    assert [measure(rows) for rows in (model.users, model.products, model.seen)] == expected
+
+
+def test_a_run_is_served_from_its_saved_shards(spark, table, tmp_path, limit_broadcasts, monkeypatch):
+    events = [(f"u{number % 7}", f"p{number % 31}", 1.0 + number % 5) for number in range(90)]
+    ratings = Ratings.of(table("user_id string, product_id string, rating double", *events)).stored()
+    runs = TrainingRuns(spark, str(tmp_path))
+    limit_broadcasts(1200)
+    (record,) = runs.train(ratings, {"first": NmfSettings(rank=2, max_iterations=1)})
+    monkeypatch.setattr(search, "_tile", None)
+    assert record["is_sharded"]
+    assert_rows(runs.recommender().for_everyone(), rows_of(runs.recommendations()))
