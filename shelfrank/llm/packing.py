@@ -65,6 +65,25 @@ def pack_documents(
     return texts.mapInArrow(partial(_pack_partition, definition, sentences, settings), PIECE_SCHEMA)
 
 
+def assemble_sequences(pieces: DataFrame, settings: PackingSettings = PackingSettings(), pad_id: int = 0) -> DataFrame:
+    """The rows that a trainer reads: ``sequence_id``, ``n_tokens``, ``ids``, and ``doc_ids`` and ``offsets`` of pieces.
+
+    ``ids`` is filled up with ``pad_id`` to ``max_tokens``, unless ``n_tokens`` is a power of two. A sequence has at
+    most ``max_tokens`` pieces, so no group is large. Other columns are ignored, and no pieces give no sequences.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
+    width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(settings.max_tokens).cast("int")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.rpad(joined, 4 * width, F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
+
+
 def best_cuts(positions: list[int], penalties: list[int], width: int) -> list[int]:
     """The cheapest choice among ascending ``positions``, first and last included, with no gap above ``width``.
 

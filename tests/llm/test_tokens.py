@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from shelfrank.llm.encoding import DEFAULT_TOKENIZER, Encoder
 from shelfrank.llm.lengths import LengthHistogram
-from shelfrank.llm.packing import PackingSettings, best_cuts, pack_documents
+from shelfrank.llm.packing import PackingSettings, assemble_sequences, best_cuts, pack_documents
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, strings
 
@@ -107,3 +107,15 @@ def test_prose_is_cut_after_sentences_with_little_padding(spark, tokenizer):
     assert last_ids == {1, *ids_of(tokenizer, ".\n")}
     least = ceil(sum(piece["length"] for piece in pieces) / 2048)
     assert len({piece["sequence_id"] for piece in pieces}) <= 1.02 * least
+
+
+def test_sequences_are_padded_except_at_a_power_of_two(spark, tokenizer):
+    texts, options = ["a b c", None, "a b c d e f", "a b c"], PackingSettings(max_tokens=7)
+    pieces = pack_documents(numbered(spark, texts).coalesce(1), settings=options).repartition(3)
+    rows = assemble_sequences(pieces, options, pad_id=70_000).orderBy("sequence_id").collect()
+    short, long = ids_of(tokenizer, texts[0]), ids_of(tokenizer, texts[2])
+    assert [(row.n_tokens, np.frombuffer(row.ids, "<u4").tolist(), row.doc_ids, row.offsets) for row in rows] == [
+        (5, [*short, 1, 1, 70_000, 70_000], [0, 1], [0, 4]),
+        (7, [*long, 1], [2], [0]),
+        (4, [*short, 1], [3], [0]),
+    ]
