@@ -4,16 +4,20 @@ Every stage is a function of ``(spark, docs, sf_dir)`` and learns what it needs
 last return the columns that they were given, extra ones included. An empty table passes through all of them.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.jaccard import drop_near_duplicates
 from shelfrank.llm.language import fit_language_model
 from shelfrank.llm.mixing import Mixture, cyclic_weights
-from shelfrank.llm.packing import pack_documents
+from shelfrank.llm.packing import assemble_sequences, pack_documents
 from shelfrank.llm.pii import fit_pii_tagger
 from shelfrank.llm.queries import read_documents
-from shelfrank.runtime import spill, spread
+from shelfrank.runtime import build_session, spill, spread
+from shelfrank.sources import filesystem
 
 # The stages share executors whose heap has grown to its limit. Small Arrow batches keep the memory beside the heap low.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
@@ -79,3 +83,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = spill(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Turn a documents table into a Parquet table of padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="an unused path for the sequences")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session("corpus pipeline")
+    if filesystem.exists(spark, options.output):
+        parser.error(f"{options.output} is in use")
+    assemble_sequences(run(spark, options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
