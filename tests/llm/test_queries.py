@@ -112,6 +112,12 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
     assert 1 < max(uses.values()) <= 3 and uses == Counter(row["doc_id"] for row in pieces if row["start"] == 0)
 
 
+def test_the_command_refuses_an_output_path_that_is_in_use(spark, small_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--data-dir", small_dir, "--output", str(tmp_path)], spark)
+    assert "is in use" in capsys.readouterr().err
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     numbered(spark, []).write.parquet(table_path(str(tmp_path), "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
