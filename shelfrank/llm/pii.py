@@ -32,14 +32,13 @@ _CONNECTORS = b".-_+@/"
 # What lies between two tokens is described by a bit for each of these groups. The first three end a span.
 _GAP_GROUPS = (b"\n", b".!?", b",;", b"=:", b"\"'", b"()")
 _NEW_LINE, _ENDS_SPAN, _ASSIGNS = 0b1, 0b111, 0b1000
-_MIN_LINKED_BYTES = 3
 
 
 @dataclass(frozen=True)
 class PiiSettings:
     """Training uses ``max_examples`` excerpts of ``excerpt_chars``, and the features seen in ``min_texts`` of them.
 
-    Tagging covers every token of every text. Evidence travels about one mention further with each of the ``sweeps``,
+    Tagging covers every token of every text. Evidence reaches all mentions of a word in a text, however many,
     and a token is tagged if a kind reaches ``min_probability``.
     """
 
@@ -47,7 +46,6 @@ class PiiSettings:
     excerpt_chars: int = 400
     min_texts: int = 4
     steps: int = 120
-    sweeps: int = 6
     min_probability: float = 0.85
     seed: int = 0
 
@@ -110,8 +108,7 @@ def train_pii_tagger(
     sightings = pa.table({"feature": graph.features.ravel(), "text": np.tile(tokens.node_owner, len(graph.features))})
     spread = sightings.group_by("feature").aggregate([("text", "count_distinct")])
     known = np.sort(spread.filter(pc.field("text_count_distinct") >= settings.min_texts)["feature"])
-    options = {"steps": settings.steps, "sweeps": settings.sweeps}
-    field = SkipChainField.fit(graph, labels[tokens.nodes], len(LABELS), known, **options)
+    field = SkipChainField.fit(graph, labels[tokens.nodes], len(LABELS), known, steps=settings.steps)
     return PiiTagger(field, settings.min_probability)
 
 
@@ -176,10 +173,10 @@ class _Tokens:
         return labels
 
     def graph(self) -> Graph:
-        """Chain edges join adjacent nodes, and a skip edge joins a node to the next distant one that is similar.
+        """Chain edges join adjacent nodes, and skip edges tie all similar nodes of a text to one hub.
 
         Similar tokens are equal but for case and punctuation, as ``555-0199`` and ``555.0199`` are. A word that merely
-        stutters gets neither edge, or a long run of it would talk itself into any label.
+        stutters gets no chain edge, or a long run of it would talk itself into any label.
         """
         words, nodes = self._words, self.nodes
 
@@ -208,10 +205,9 @@ class _Tokens:
         adjacent = np.flatnonzero((np.diff(nodes) == 1) & (after[:-1] & _ENDS_SPAN == 0) & opens_run(word)[1:])
         mention = hash_rows([word, self.node_owner.view(np.uint64)], len(nodes))
         order = sort_order(mention)
-        first, second = order[:-1], order[1:]
-        is_long = (words.ends[nodes] - words.starts[nodes] >= _MIN_LINKED_BYTES)[first]
-        linked = ~opens_run(mention[order])[1:] & (nodes[second] - nodes[first] > 1) & is_long
-        return Graph(features, (np.stack([adjacent, adjacent + 1]), np.stack([first[linked], second[linked]])))
+        opens = opens_run(mention[order])
+        hubs = order[opens][np.cumsum(opens) - 1]
+        return Graph(features, (np.stack([adjacent, adjacent + 1]), np.stack([hubs[~opens], order[~opens]])))
 
     def spans(self, node_labels: np.ndarray) -> list[tuple[int, Span]]:
         """Runs of equally labelled tokens that no pattern has found already, with the number of their text."""

@@ -73,7 +73,8 @@ def _story(random: Random) -> list[_Mention]:
     before, after = random.choice(_CUES[kind]).split("{}")
     if kind == "name" or (kind is None and random.random() < 0.5):
         parts = [_word(random).capitalize() for _ in range(random.randint(1, 2))]
-        endings = random.choices(["", "", ".", ","], k=random.randint(0, 3))
+        repeats = random.randint(4, 30) if random.random() < 0.03 else random.randint(0, 3)
+        endings = random.choices(["", "", ".", ","], k=repeats)
         return [(before, " ".join(parts), kind, after), *(("", random.choice(parts), kind, end) for end in endings)]
     while True:
         form = "9" * 16 if kind == "card" else random.choice(_FORMS[kind])

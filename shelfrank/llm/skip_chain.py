@@ -1,7 +1,10 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004).
 
-Neighbouring tokens are joined as in a linear chain. Distant mentions of the same word are joined too, and all those
-edges share one table of potentials. They close loops, so marginals come from loopy belief propagation.
+Neighbouring tokens are joined as in a linear chain. All mentions of the same word meet at a hub, and all hubs share one
+table of potentials. They close loops, so marginals come from loopy belief propagation, which runs until it settles.
+
+A hub hands each mention the strongest evidence among the others, which for two mentions is a plain skip edge. It does
+not add evidence up: enough bare mentions would then outvote the one with a cue, or talk each other into a label.
 """
 
 from dataclasses import dataclass
@@ -11,14 +14,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.llm.arrays import softmax
+from shelfrank.llm.arrays import offsets_of, opens_run, ranges, softmax
 from shelfrank.llm.fitting import Adam
 
+# The routes of messages, and for each the route on which its sender hears from its receiver.
+_FORWARD, _BACKWARD, _HUB = range(3)
+_REVERSE = (_BACKWARD, _FORWARD, _HUB)
+# A message has settled once none of its log odds moves by more than this.
+_TOLERANCE = 1e-3
+# Later sweeps take ever shorter steps, so a loop that swings comes to rest. The steps still add up to any distance.
+_UNDAMPED_SWEEPS = 32
+
 
 class Graph(NamedTuple):
     """The hashed ``features[template, node]``, and chain and skip edges as ``[end, edge]``.
 
-    Within each kind of edge, a node is the first end of one edge at most, and the second end of one at most.
+    A node is the first end of one chain edge at most, and the second end of one at most. Skip edges lead from the first
+    mention of a word, which stands for its hub, to each of the others. Those of one hub are consecutive.
     """
 
     features: np.ndarray
@@ -27,52 +39,135 @@ class Graph(NamedTuple):
 
 @dataclass(frozen=True)
 class SkipChainField:
-    """``weights[feature, label]`` for the ``known`` features, then a row of zeros, and ``potentials[kind, a, b]``."""
+    """``weights[feature, label]`` for the ``known`` features, then a row of zeros, and ``potentials[kind, a, b]``.
+
+    Label 0 is that of a node with nothing to report.
+    """
 
     known: np.ndarray
     weights: np.ndarray
     potentials: np.ndarray
-    sweeps: int
 
     @classmethod
     def fit(
-        cls, graph: Graph, labels: np.ndarray, label_count: int, known: np.ndarray, *, steps: int, sweeps: int
+        cls, graph: Graph, labels: np.ndarray, label_count: int, known: np.ndarray, *, steps: int
     ) -> "SkipChainField":
-        """Maximise the likelihood under a Gaussian prior, with the beliefs standing in for the true marginals."""
+        """Maximise the likelihood under a Gaussian prior, with the beliefs standing in for the true marginals.
+
+        The messages are kept from step to step, so they settle along with the parameters.
+        """
         shapes = (len(known) + 1, label_count), (len(graph.edges), label_count, label_count)
-        field = cls(known, *(np.zeros(shape, np.float32) for shape in shapes), sweeps)
-        features, truth = field._numbered(graph), np.eye(label_count, dtype=np.float32)[:, labels]
-        observed = np.stack([truth[:, first] @ truth[:, second].T for first, second in graph.edges])
+        field = cls(known, *(np.zeros(shape, np.float32) for shape in shapes))
+        features, truth = field._numbered(graph), np.eye(label_count, dtype=np.float32).take(labels, axis=1)
+        messages = _Messages(graph, label_count)
+        observed = np.stack([first @ second.T for first, second in messages.edge_ends(truth)])
+        seen_at, seen = np.nonzero(features < len(known))[1].copy(), features[features < len(known)].astype(np.intp)
+        # Starting from the labels' shares spares every rare feature from learning that most nodes have label 0.
+        shares = np.stack([np.bincount(features[0], row, len(field.weights)) for row in truth], axis=1) + 0.1
+        field.weights[:] = np.log(shares) - np.log(shares).mean(axis=1, keepdims=True)
         optimiser, precision = Adam([field.weights, field.potentials], 0.25, steps), 0.05
         for _ in range(steps):
-            beliefs, messages = field._propagate(features, graph.edges)
-            errors = np.tile(softmax(beliefs, axis=0) - truth, len(features))
-            to_weights = np.stack([np.bincount(features.ravel(), row, len(field.weights)) for row in errors], axis=1)
-            to_weights[-1] = 0
+            tables = np.exp(field.potentials)
+            messages.start(field._scores(features))
+            messages.sweep(tables)
+            errors = (softmax(messages.beliefs, axis=0) - truth).astype(float)
+            to_weights = np.stack([np.bincount(seen, row.take(seen_at), len(field.weights)) for row in errors], axis=1)
             to_potentials = -observed
-            for kind, (ends, sent, table) in enumerate(zip(graph.edges, messages, np.exp(field.potentials))):
-                first, second = (softmax(beliefs[:, ends[side]] - sent[1 - side], axis=0) for side in (0, 1))
+            for kind, ((first, second), table) in enumerate(zip(messages.edge_ends(), tables)):
                 to_potentials[kind] += table * (first / (first * (table @ second)).sum(axis=0) @ second.T)
             optimiser.step([to_weights + precision * field.weights, to_potentials + precision * field.potentials])
         return field
 
     def marginals(self, graph: Graph) -> np.ndarray:
-        """The probabilities ``[label, node]``. The number of sweeps is fixed, so unconnected parts never interact."""
-        return softmax(self._propagate(self._numbered(graph), graph.edges)[0], axis=0)
+        """The probabilities ``[label, node]``. Each message settles on its own, so unconnected parts never interact."""
+        messages, tables, sweeps = _Messages(graph, self.weights.shape[1]), np.exp(self.potentials), 0
+        messages.start(self._scores(self._numbered(graph)))
+        while messages.pending.any():
+            sweeps += 1
+            messages.sweep(tables, step=min(1.0, _UNDAMPED_SWEEPS / sweeps))
+        return softmax(messages.beliefs, axis=0)
 
     def _numbered(self, graph: Graph) -> np.ndarray:
         rows = pc.index_in(graph.features.ravel(), pa.array(self.known)).fill_null(len(self.known))
         return np.asarray(rows).reshape(graph.features.shape)
 
-    def _propagate(self, features: np.ndarray, edges: tuple[np.ndarray, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Log beliefs ``[label, node]``, and for each kind of edge the log messages ``[sending end, label, edge]``."""
-        beliefs = np.ascontiguousarray(sum(self.weights.take(row, axis=0) for row in features).T)
-        messages = [np.zeros((2, len(beliefs), ends.shape[1]), np.float32) for ends in edges]
-        for _ in range(self.sweeps):
-            for ends, sent, table in zip(edges, messages, np.exp(self.potentials)):
-                for side, towards in enumerate((table.T, table)):
-                    message = np.log(towards @ softmax(beliefs.take(ends[side], axis=1) - sent[1 - side], axis=0))
-                    for belief, change in zip(beliefs, message - sent[side]):
-                        belief[ends[1 - side]] += change
-                    sent[side] = message
-        return beliefs, messages
+    def _scores(self, features: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(sum(self.weights.take(row, axis=0) for row in features).T)
+
+
+class _Messages:
+    """Belief propagation: log ``beliefs[label, node]``, and whether a node has news ``pending[route, node]``."""
+
+    def __init__(self, graph: Graph, label_count: int) -> None:
+        self._chain, (hubs, others) = graph.edges
+        opens, node_count = np.flatnonzero(opens_run(hubs)), graph.features.shape[1]
+        self._mentions, self._sizes = np.insert(others, opens, hubs[opens]), np.diff(opens, append=len(hubs)) + 1
+        self._starts = offsets_of(self._sizes)[:-1]
+        self._heard = np.zeros((len(_REVERSE), label_count, node_count), np.float32)
+        self.beliefs = np.zeros((label_count, node_count), np.float32)
+        self.pending = np.zeros((len(_REVERSE), node_count), bool)
+
+    def start(self, scores: np.ndarray) -> None:
+        """Give the nodes new ``scores[label, node]`` of their own. They keep what they have heard."""
+        self.beliefs = scores + self._heard.sum(axis=0)
+        self.pending[:] = True
+
+    def sweep(self, tables: np.ndarray, step: float = 1.0) -> None:
+        """Pass the pending news along the chain in both directions, and then through the hubs."""
+        chain, skip = tables
+        for route, ends, towards in ((_FORWARD, self._chain, chain.T), (_BACKWARD, self._chain[::-1], chain)):
+            senders, receivers = ends.compress(self.pending[route].take(ends[0]), axis=1)
+            moved = self._deliver(route, receivers, towards @ self._told(route, senders), step)
+            if step < 1:
+                self.pending[route, senders[moved]] = True
+        has_news = np.logical_or.reduceat(self.pending[_HUB].take(self._mentions), self._starts)
+        sizes = self._sizes[has_news]
+        mentions, firsts = self._mentions[ranges(self._starts[has_news], sizes)], offsets_of(sizes)[:-1]
+        others = _strongest_of_others(self._told(_HUB, mentions), sizes)
+        message = skip.T @ others
+        message[:, firsts] = skip @ others.take(firsts, axis=1)
+        moved = self._deliver(_HUB, mentions, message, step)
+        if step < 1:
+            self.pending[_HUB, mentions[moved]] = True
+
+    def edge_ends(self, truth: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each kind of edge, the probabilities ``[label, edge]`` that its two ends bring to it, or the true ones.
+
+        At a hub, each mention has an edge to the others taken together.
+        """
+        first, second, own = (
+            self._told(route, nodes) if truth is None else truth.take(nodes, axis=1)
+            for route, nodes in enumerate((*self._chain, self._mentions))
+        )
+        others = _strongest_of_others(own, self._sizes)
+        own[:, self._starts], others[:, self._starts] = others[:, self._starts], own[:, self._starts]
+        return [(first, second), (others, own)]
+
+    def _told(self, route: int, senders: np.ndarray) -> np.ndarray:
+        """What nodes believe without what they have heard from those they send to."""
+        return softmax(self.beliefs.take(senders, axis=1) - self._heard[_REVERSE[route]].take(senders, axis=1), axis=0)
+
+    def _deliver(self, route: int, receivers: np.ndarray, message: np.ndarray, step: float) -> np.ndarray:
+        """Move what the receivers have heard towards ``message``, and tell for which of them that is news."""
+        changes = step * (np.log(message / message[0]) - self._heard[route].take(receivers, axis=1))
+        for belief, heard, change in zip(self.beliefs[1:], self._heard[route, 1:], changes[1:]):
+            np.add.at(belief, receivers, change)
+            np.add.at(heard, receivers, change)
+        moved = np.abs(changes).max(axis=0) > _TOLERANCE
+        self.pending[route] = False
+        for onward, pending in enumerate(self.pending):
+            if onward != _REVERSE[route]:
+                pending[receivers[moved]] = True
+        return moved
+
+
+def _strongest_of_others(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each column, what the others of its run say at most for each label and at least for label 0, scaled to 1."""
+    values, starts = np.vstack([-probabilities[:1], probabilities[1:]]), offsets_of(sizes)[:-1]
+    best = np.maximum.reduceat(values, starts, axis=1)
+    others = best.repeat(sizes, axis=1)
+    is_best = values == others
+    second = np.maximum.reduceat(np.where(is_best, -1, values), starts, axis=1)
+    is_tied = np.add.reduceat(is_best, starts, axis=1, dtype=np.int32) > 1
+    others = np.abs(np.where(is_best, np.where(is_tied, best, second).repeat(sizes, axis=1), others))
+    return others / others.sum(axis=0)

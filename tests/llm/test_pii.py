@@ -53,7 +53,7 @@ def test_check_digits_and_very_long_runs():
 def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop():
     random = np.random.default_rng(0)
     weights, potentials = random.normal(size=(5, 3)), 0.5 * random.normal(size=(2, 3, 3))
-    field = SkipChainField(np.arange(4, dtype=np.uint64), weights, potentials, sweeps=12)
+    field = SkipChainField(np.arange(4, dtype=np.uint64), weights, potentials)
     for chain, tolerance in (([[0, 2], [1, 3]], 1e-5), ([[0, 1, 2], [1, 2, 3]], 0.02)):
         edges, exact = (np.array(chain), np.array([[0], [3]])), np.zeros((3, 4))
         for labels in map(np.array, product(range(3), repeat=4)):
@@ -69,6 +69,23 @@ def test_a_name_is_found_far_from_the_mention_that_gives_it_away(spark, tagger):
     assert without == later
 
 
+@pytest.mark.parametrize(("name", "repeats"), [("Okafor", 50), ("Okafor", 5000), ("Li", 50)])
+def test_one_cue_reaches_every_mention_and_repeats_alone_make_no_name(spark, tagger, name, repeats):
+    random = Random(4)
+    bare = " ".join(f"{prose(random, 9)} then {name} left for Lagos." for _ in range(repeats))
+    texts = [f"we met Dr. {name} there. {bare}", f"{bare} we met Dr. {name} there."]
+    *cued, uncued = redacted(spark, tagger, [*texts, bare])
+    assert [text.count(name) for text in cued] == [0, 0]
+    assert cued == [text.replace(name, "[NAME]") for text in texts] and uncued == bare
+
+
+def test_messages_are_passed_until_a_long_chain_has_settled():
+    weights, potentials = np.array([[0.0, 8.0], [0.0, 0.0]]), np.stack([6.0 * np.eye(2)] * 2)
+    field, nodes = SkipChainField(np.zeros(1, np.uint64), weights, potentials), np.arange(60)
+    graph = Graph(nodes.astype(np.uint64)[None], (np.stack([nodes[:-1], nodes[1:]]), np.zeros((2, 0), int)))
+    assert np.allclose(field.marginals(graph)[1], (1 + np.tanh(4) * np.tanh(3) ** nodes) / 2, atol=0.005)
+
+
 def test_redaction_removes_every_kind_and_nothing_else(spark, tagger):
     cases = {
         "🙂 é ann.lee@mail.example.org, 10.0.0.255 or +1 (555) 010-9999!": "🙂 é [EMAIL], [IP] or [PHONE]!",
