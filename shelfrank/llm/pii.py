@@ -6,7 +6,7 @@ of a word, so a surname is found where it stands alone if "Dr." introduces it el
 """
 
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.arrays import hash_rows, opens_run, ranges, sort_order
 from shelfrank.llm.fitting import sample_excerpts
-from shelfrank.llm.pii_examples import planted_examples
+from shelfrank.llm.pii_examples import PARTICLES, planted_examples
 from shelfrank.llm.pii_patterns import PATTERN_KINDS, PATTERN_TRIGGERS, Span, pattern_spans
 from shelfrank.llm.skip_chain import Graph, SkipChainField
 from shelfrank.llm.words import Words, hash_strings, is_among, look_up_bytes, per_text, utf8_bytes
@@ -31,7 +31,15 @@ _ALPHANUMERIC = (string.ascii_letters + string.digits).encode() + bytes(range(0x
 _CONNECTORS = b".-_+@/"
 # What lies between two tokens is described by a bit for each of these groups. The first three end a span.
 _GAP_GROUPS = (b"\n", b".!?", b",;", b"=:", b"\"'", b"()")
-_NEW_LINE, _ENDS_SPAN, _ASSIGNS = 0b1, 0b111, 0b1000
+_NEW_LINE, _ENDS_SPAN = 0b1, 0b111
+# The classes of tokens, by how they are written.
+_LOWER, _MIXED, _TITLE, _CASELESS, _PARTICLE, _COMMON, _DIGITS = range(7)
+# So many feature templates, the first ones, name no word but the token's own.
+_OWN_TEMPLATES = 8
+# The punctuation of scripts without case, under the ASCII character that it is read as.
+_OTHER_PUNCTUATION = {".": "。！？؟۔।॥", ",": "，、；،؛", ":": "：", '"': "「」『』《》", "(": "（）【】", " ": "\u3000"}
+# The field holds some hundred bytes for each token, so it takes texts in smaller chunks than other kernels do.
+_CHUNK_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -52,9 +60,13 @@ class PiiSettings:
 
 @dataclass(frozen=True)
 class PiiTagger:
-    """A trained tagger. Each text is tagged whole and on its own, so repeated rows agree."""
+    """A trained tagger. Each text is tagged whole and on its own, so repeated rows agree.
+
+    ``common`` has the hashes of everyday words. Where there are no capitals, they show where a name ends.
+    """
 
     field: SkipChainField
+    common: np.ndarray
     min_probability: float
 
     def spans(self, text: Column | str) -> Column:
@@ -63,16 +75,16 @@ class PiiTagger:
         Offsets are code points and ends are exclusive. Every span of a pattern is included, so spans may overlap. A
         null or empty text has none.
         """
-        return per_text(lambda texts: pa.array(self.find(texts), _SPANS), text, SPANS_TYPE)
+        return per_text(lambda texts: pa.array(self.find(texts), _SPANS), text, SPANS_TYPE, _CHUNK_BYTES)
 
     def redact(self, text: Column | str) -> Column:
         """The text with each span replaced by its kind, as in ``[EMAIL]``. Overlapping ones merge; null stays null."""
-        return F.concat(per_text(self._redact, text, "string"), F.substring(text, 1, 0))
+        return F.concat(per_text(self._redact, text, "string", _CHUNK_BYTES), F.substring(text, 1, 0))
 
     def find(self, texts: pa.Array) -> list[list[tuple[int, int, str, bool]]]:
         """The spans of each of some texts without nulls."""
         tokens = _Tokens(texts)
-        marginals = self.field.marginals(tokens.graph())
+        marginals = self.field.marginals(tokens.graph(self.common))
         labels = marginals.argmax(axis=0) * (marginals.max(axis=0) >= self.min_probability)
         found = [[] for _ in range(len(texts))]
         for spans, by_pattern in ((tokens.matches, True), (tokens.spans(labels), False)):
@@ -104,12 +116,35 @@ def train_pii_tagger(
     """Train on annotated texts, whose spans have kinds among :data:`LABELS`."""
     texts, annotations = zip(*examples)
     tokens = _Tokens(pa.array(texts))
-    graph, labels = tokens.graph(), tokens.labels([(n, span) for n, spans in enumerate(annotations) for span in spans])
-    sightings = pa.table({"feature": graph.features.ravel(), "text": np.tile(tokens.node_owner, len(graph.features))})
-    spread = sightings.group_by("feature").aggregate([("text", "count_distinct")])
-    known = np.sort(spread.filter(pc.field("text_count_distinct") >= settings.min_texts)["feature"])
-    field = SkipChainField.fit(graph, labels[tokens.nodes], len(LABELS), known, steps=settings.steps)
-    return PiiTagger(field, settings.min_probability)
+    labels = tokens.labels([(n, span) for n, spans in enumerate(annotations) for span in spans])
+    common = _widespread(tokens.hashes[None, labels == 0], tokens.owner[labels == 0], settings.min_texts)
+    graph = tokens.graph(common)
+    # The words around a token count where they mostly lead to personal data. Others would be learnt by heart.
+    own = _widespread(graph.features[:_OWN_TEMPLATES], tokens.owner, settings.min_texts)
+    cues = _widespread(graph.features[_OWN_TEMPLATES:, labels > 0], tokens.owner[labels > 0], settings.min_texts)
+    numbers = np.asarray(pc.index_in(graph.features.ravel(), pa.array(cues)).fill_null(len(cues)))
+    votes = np.bincount(numbers, np.tile(np.where(labels > 0, 1, -1), len(graph.features)), len(cues) + 1)
+    known = np.union1d(own, cues[votes[:-1] > 0])
+    field = SkipChainField.fit(graph, labels, len(LABELS), known, steps=settings.steps)
+    return PiiTagger(field, common, settings.min_probability)
+
+
+def _widespread(hashes: np.ndarray, owner: np.ndarray, min_texts: int) -> np.ndarray:
+    """Those of the ``hashes[row, token]`` that occur in at least ``min_texts`` texts."""
+    sightings = pa.table({"hash": hashes.ravel(), "text": np.tile(owner, len(hashes))})
+    spread = sightings.group_by("hash").aggregate([("text", "count_distinct")])
+    return np.sort(spread.filter(pc.field("text_count_distinct") >= min_texts)["hash"])
+
+
+def _other_punctuation(data: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """For each mark of :data:`_OTHER_PUNCTUATION`, the places of its bytes and the byte that it is read as."""
+    leads = np.flatnonzero(data >= 0xD8)
+    for plain, marks in _OTHER_PUNCTUATION.items() if len(leads) else ():
+        for mark in map(str.encode, marks):
+            starts = leads
+            for place, byte in enumerate(mark):
+                starts = starts[data[starts + place] == byte]
+            yield starts[:, None] + np.arange(len(mark)), ord(plain)
 
 
 def _separates(data: np.ndarray) -> np.ndarray:
@@ -117,6 +152,8 @@ def _separates(data: np.ndarray) -> np.ndarray:
     # The characters that start with these bytes are punctuation and symbols.
     for lead, size in ((0xC2, 2), (0xE2, 3)):
         inside[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = False
+    for places, _ in _other_punctuation(data):
+        inside[places] = False
     inside[1:-1] |= is_among(data[1:-1], _CONNECTORS) & inside[:-2] & inside[2:]
     return ~inside
 
@@ -128,17 +165,15 @@ def _group_bits(data: np.ndarray, groups: Sequence[bytes], starts: np.ndarray) -
 
 
 class _Tokens:
-    """The tokens of some texts.
-
-    The ``nodes`` of the field are those with a capital or a digit, after ``=`` or ``:``, or in one of the ``matches``
-    of a pattern. Any other token is known not to be personal data, and is context for its neighbours.
-    """
+    """The tokens of some texts, each a node of the field, with the text of each and the ``matches`` of the patterns."""
 
     def __init__(self, texts: pa.Array) -> None:
         line_end, nothing = pa.scalar("\n", texts.type), pa.scalar("", texts.type)
         self._words = words = Words.of(pc.binary_join_element_wise(texts, line_end, nothing), _separates)
-        self._owner = words.owners()
-        self._gaps = np.append(np.uint8(0), _group_bits(np.where(words.inside, 0, words.data), _GAP_GROUPS, words.ends))
+        self.owner, between = words.owners(), words.data * ~words.inside
+        for places, plain in _other_punctuation(words.data):
+            between[places] = plain
+        self._gaps = np.append(np.uint8(0), _group_bits(between, _GAP_GROUPS, words.ends))
         self._gaps[words.first] = _NEW_LINE
         suspects = np.flatnonzero(_group_bits(words.data, [PATTERN_TRIGGERS], words.bounds[:-1])).tolist()
         self.matches = [(owner, span) for owner in suspects for span in pattern_spans(texts[owner].as_py())]
@@ -146,20 +181,21 @@ class _Tokens:
         folded, (data, bounds) = pc.utf8_lower(words.distinct), utf8_bytes(words.distinct)
         marks = _group_bits(data, [string.digits.encode(), b".", b"-", b"_+@/"], bounds[:-1])
         has_digit, has_capital = marks & 1 > 0, np.asarray(pc.not_equal(folded, words.distinct))
-        casing = has_capital * (1 + np.asarray(pc.utf8_is_title(words.distinct)))
-        self._hashes, connected = hash_strings(folded), np.flatnonzero(marks > 1)
-        self._hashes[connected] = hash_strings(pc.replace_substring_regex(folded.take(connected), "[[:punct:]]", ""))
-        self._classes = np.where(has_digit, 3, casing).astype(np.uint64)
-        self._shapes = (marks + 16 * casing + 64 * has_digit * np.minimum(np.diff(bounds), 20)).astype(np.uint64)
+        is_caseless = ~has_capital & ~has_digit & ~np.asarray(pc.utf8_is_lower(words.distinct))
+        is_title = has_capital & np.asarray(pc.utf8_is_title(words.distinct))
+        is_particle = np.asarray(pc.is_in(words.distinct, pa.array(" ".join(PARTICLES).split(), words.distinct.type)))
+        casing = np.select([is_title, has_capital, is_caseless, is_particle], [_TITLE, _MIXED, _CASELESS, _PARTICLE])
+        hashes, connected = hash_strings(folded), np.flatnonzero(marks > 1)
+        hashes[connected] = hash_strings(pc.replace_substring_regex(folded.take(connected), "[[:punct:]]", ""))
+        self.hashes = hashes[words.codes]
+        self._classes = np.where(has_digit, _DIGITS, casing).astype(np.uint64)
+        self._shapes = (marks + 16 * casing + 128 * has_digit * np.minimum(np.diff(bounds), 20)).astype(np.uint64)
         # A token is also matched on its own, because a number beside it can spoil the match in the text.
         own_kinds = np.zeros(len(folded), np.uint8)
         for code in np.flatnonzero(has_digit):
             for span in pattern_spans(words.distinct[code].as_py()):
                 own_kinds[code] = LABELS.index(span.kind)
         self._kinds = np.maximum(self.labels(self.matches), own_kinds[words.codes])
-        is_value = self._gaps[:-1] & _ASSIGNS > 0
-        self.nodes = np.flatnonzero((has_digit | has_capital)[words.codes] | is_value | (self._kinds > 0))
-        self.node_owner = self._owner[self.nodes]
 
     def labels(self, spans: Sequence[tuple[int, Span]], *, wholly: bool = False) -> np.ndarray:
         """For each token, the label of a span of its text that it touches or is ``wholly`` in, or 0."""
@@ -172,48 +208,65 @@ class _Tokens:
         labels[ranges(first, counts)] = np.repeat(kinds, counts)
         return labels
 
-    def graph(self) -> Graph:
+    def graph(self, common: np.ndarray) -> Graph:
         """Chain edges join adjacent nodes, and skip edges tie all similar nodes of a text to one hub.
 
         Similar tokens are equal but for case and punctuation, as ``555-0199`` and ``555.0199`` are. A word that merely
-        stutters gets no chain edge, or a long run of it would talk itself into any label.
+        stutters gets no chain edge, or a long run of it would talk itself into any label. Chain edges come in kinds,
+        because a name runs on more readily into a capital or through a particle than into plain prose. A particle such
+        as ``de`` takes its label from the name beside it and not from a hub, as its other mentions are ordinary words.
         """
-        words, nodes = self._words, self.nodes
+        words, count = self._words, len(self.owner)
+        place, length = ranges(0, words.counts), words.counts[self.owner]
 
         def around(values: np.ndarray, shift: int) -> np.ndarray:
-            places = nodes + shift
-            in_text = (places >= words.first[self.node_owner]) & (places < words.first[self.node_owner + 1])
-            return values[words.codes.take(places, mode="clip")] * in_text
-
-        word, previous, following = (around(self._hashes, shift) for shift in (0, -1, 1))
-        shape, sort = around(self._shapes, 0), around(self._classes, 0)
-        before, after = self._gaps[nodes], self._gaps[nodes + 1]
+            return np.roll(values, -shift) * (place >= -shift if shift < 0 else place + shift < length)
+
+        word, shape, sort = self.hashes, self._shapes[words.codes], self._classes[words.codes]
+        sort[np.asarray(pc.is_in(word, pa.array(common))) & ((sort == _LOWER) | (sort == _CASELESS))] = _COMMON
+        previous, earlier, following = (around(word, shift) for shift in (-1, -2, 1))
+        before, after = self._gaps[:-1], self._gaps[1:]
+        sort_before = around(sort, -1)
+        runs_on = ((sort == sort_before) | (sort == _PARTICLE) | (sort_before == _PARTICLE)) & (sort != _COMMON)
         templates = [
-            [self._kinds[nodes]],
+            [self._kinds],
             [word],
             [shape],
             [sort, (word == previous) | (word == following)],
+            [shape, before, around(shape, -1)],
+            [shape, after, around(shape, 1)],
+            [sort, sort_before, before & _ENDS_SPAN > 0],
+            [sort, around(sort, 1), after & _ENDS_SPAN > 0],
             [sort, previous],
             [sort, previous, before],
-            [sort, previous, around(self._hashes, -2)],
-            [sort, around(self._classes, -1), around(self._hashes, -2), before],
-            [shape, before, around(self._shapes, -1)],
-            [shape, after, around(self._shapes, 1)],
+            [sort, previous, earlier],
+            [sort, sort_before, earlier, before],
+            [previous, before],
+            [previous, earlier, before],
+            [earlier, around(word, -3), runs_on & (before & _ENDS_SPAN == 0)],
+            [earlier, around(word, -3), before, runs_on],
+            [earlier, before, runs_on],
         ]
-        features = np.stack([hash_rows([*parts, np.uint64(n)], len(nodes)) for n, parts in enumerate(templates)])
-
-        adjacent = np.flatnonzero((np.diff(nodes) == 1) & (after[:-1] & _ENDS_SPAN == 0) & opens_run(word)[1:])
-        mention = hash_rows([word, self.node_owner.view(np.uint64)], len(nodes))
+        features = np.stack([hash_rows([*parts, np.uint64(n)], count) for n, parts in enumerate(templates)])
+
+        adjacent = np.flatnonzero((after[:-1] & _ENDS_SPAN == 0) & opens_run(word)[1:])
+        left, right = sort[adjacent], sort[adjacent + 1]
+        is_alike, is_plain = left == right, (left == _LOWER) | (left == _CASELESS)
+        bonds = [left == _PARTICLE, (left == _TITLE) & (right == _PARTICLE), is_alike & is_plain, is_alike]
+        kinds = np.select(bonds, range(1, len(bonds) + 1)) * ((left != _COMMON) & (right != _COMMON))
+        chains = [adjacent[kinds == kind] + np.arange(2)[:, None] for kind in range(len(bonds) + 1)]
+        mention = hash_rows([word, self.owner.view(np.uint64)], count)
         order = sort_order(mention)
+        order = order[sort[order] != _PARTICLE]
         opens = opens_run(mention[order])
         hubs = order[opens][np.cumsum(opens) - 1]
-        return Graph(features, (np.stack([adjacent, adjacent + 1]), np.stack([hubs[~opens], order[~opens]])))
+        return Graph(features, (*chains, np.stack([hubs[~opens], order[~opens]])))
 
     def spans(self, node_labels: np.ndarray) -> list[tuple[int, Span]]:
         """Runs of equally labelled tokens that no pattern has found already, with the number of their text."""
-        chosen = (node_labels > 0) & (self.labels(self.matches, wholly=True)[self.nodes] == 0)
-        words, tokens, labels = self._words, self.nodes[chosen], node_labels[chosen]
+        tokens = np.flatnonzero((node_labels > 0) & (self.labels(self.matches, wholly=True) == 0))
+        words, labels = self._words, node_labels[tokens]
         opens = opens_run(labels) | opens_run(tokens - np.arange(len(tokens))) | (self._gaps[tokens] & _ENDS_SPAN > 0)
-        owner, edges = self._owner[tokens[opens]], [words.starts[tokens[opens]], words.ends[tokens[np.roll(opens, -1)]]]
+        owner, edges = self.owner[tokens[opens]], [words.starts[tokens[opens]], words.ends[tokens[np.roll(opens, -1)]]]
         starts, ends = words.code_points(words.bounds[owner], np.stack(edges)).tolist()
         return list(zip(owner.tolist(), map(Span, starts, ends, (LABELS[label] for label in labels[opens]))))

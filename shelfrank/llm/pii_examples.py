@@ -2,7 +2,8 @@
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Container, Iterator, Sequence
 from random import Random
 
 from shelfrank.llm.pii_patterns import Span, passes_luhn
@@ -12,6 +13,7 @@ _CUES = {
     "name": (
         "Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Dear {},", "My name is {}.", "Name: {},", "signed by {}",
         "Regards, {}.", "Herr {}", "Frau {}", "Madame {}", "Monsieur {}", "Señor {}", "Señora {}",
+        "His name is {},", "Her name is {}.", "whose name is {},",
     ),
     "email": ("{}", "write to {}", "Email: {}", "<{}>"),
     "ip": ("{}", "from {}", "host {}"),
@@ -43,6 +45,13 @@ _ALPHABETS = {
     "x": string.hexdigits[:16],
     "*": string.ascii_letters + string.digits,
 }
+# Letters of scripts without case: Chinese, Arabic, Hebrew and Devanagari.
+_CASELESS = tuple(
+    "".join(map(chr, range(first, last + 1)))
+    for first, last in ((0x4E00, 0x4FFF), (0x0627, 0x063A), (0x05D0, 0x05EA), (0x0915, 0x0939))
+)
+# These belong to a name where they lead a surname, and are ordinary words elsewhere.
+PARTICLES = ("van", "van der", "van den", "von", "de", "de la", "del", "da", "dos", "di", "du", "bin", "ibn", "al")
 
 # The text before a value, the value, its kind and the text after it.
 _Mention = tuple[str, str, str | None, str]
@@ -52,12 +61,21 @@ def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> Iterato
     """``count`` texts with their spans. Prose with digits or an @ is not used, as it may hold unlabelled data."""
     random = Random(seed)
     carriers = [text.split(" ") for text in prose if not re.search("[0-9@]", text)]
+    taken = {word for text in prose for word in re.findall(r"\w+", text.lower())}
     for number in range(count):
         words = carriers[number % len(carriers)] if carriers else []
         words = words + [_word(random) for _ in range(30 - len(words))]
+        # Strange words, strange scripts, stutters and refrains occur in prose too, or they alone would give a name away.
+        if random.random() < 0.1:
+            words = _respelled(words, random)
+        if random.random() < 0.1:
+            stutter = random.choice([str.lower, str.capitalize])(random.choice([*words[:1], _word(random)]))
+            words.insert(random.randint(0, len(words)), " ".join([stutter] * random.randint(2, 8)))
+        if random.random() < 0.1:
+            words += words[-random.randint(2, 12) :]
         mentions: list[_Mention] = [("", word, None, "") for word in words]
         for _ in range(3):
-            for mention in _story(random):
+            for mention in _story(random, taken):
                 mentions.insert(random.randint(0, len(mentions)), mention)
         text, spans = "", []
         for before, value, kind, after in mentions:
@@ -67,15 +85,28 @@ def planted_examples(prose: Sequence[str], count: int, seed: int = 0) -> Iterato
         yield text, spans
 
 
-def _story(random: Random) -> list[_Mention]:
+def _story(random: Random, taken: set[str]) -> list[_Mention]:
     """One value after its cue. A proper noun also comes back without one, and only its other mentions tell its kind."""
     kind = random.choice([*_CUES, "name", "name", None, None, None, None])
     before, after = random.choice(_CUES[kind]).split("{}")
     if kind == "name" or (kind is None and random.random() < 0.5):
-        parts = [_word(random).capitalize() for _ in range(random.randint(1, 2))]
+        style = random.choice(["capital", "capital", "lower", "caseless"])
+        script = random.choice(_CASELESS) if style == "caseless" else ""
+        # Without capitals the end of a name is in doubt, and a word too many is better removed than a surname left.
+        length = random.choice([1, 2] if style == "capital" else [1, 2, 2, 2])
+        parts = [_word(random, script, taken).capitalize() for _ in range(length)]
+        particles = [random.choice(PARTICLES)] if not script and random.random() < 0.2 else []
+        value = " ".join([*parts[:-1], *particles, parts[-1]])
+        if style == "lower":
+            before, value, parts = random.choice([before, before.lower()]), value.lower(), [*map(str.lower, parts)]
+        mentions = [(before, value, kind, "" if kind and random.random() < 0.25 else after)]
         repeats = random.randint(4, 30) if random.random() < 0.03 else random.randint(0, 3)
-        endings = random.choices(["", "", ".", ","], k=repeats)
-        return [(before, " ".join(parts), kind, after), *(("", random.choice(parts), kind, end) for end in endings)]
+        # A word that comes back with a name each time is still no part of it.
+        lead = f"{_word(random)} " if style == "capital" and random.random() < 0.5 else ""
+        for ending in random.choices(["", "", ".", ","], k=repeats):
+            part = random.choice(parts)
+            mentions.append((lead, random.choice([value, part, part, part.lower(), part.capitalize()]), kind, ending))
+        return mentions + [("", particle, None, "") for particle in particles if random.random() < 0.5]
     while True:
         form = "9" * 16 if kind == "card" else random.choice(_FORMS[kind])
         value = "".join(random.choice(_ALPHABETS.get(symbol, symbol)) for symbol in form)
@@ -83,5 +114,22 @@ def _story(random: Random) -> list[_Mention]:
             return [(before, value, kind, after)]
 
 
-def _word(random: Random) -> str:
-    return "".join(random.choice("bdfgklmnprstvz") + random.choice("aeiou") for _ in range(random.randint(2, 4)))
+def _respelled(words: list[str], random: Random) -> list[str]:
+    """The same prose in an invented language, which may have a script without case."""
+    script = random.choice(_CASELESS) if random.random() < 0.4 else ""
+    spellings = defaultdict(lambda: _word(random, script))
+
+    def respell(match: re.Match) -> str:
+        spelling = spellings[match[0].lower()]
+        return spelling.capitalize() if match[0].istitle() else spelling
+
+    return [re.sub(r"\w+", respell, word) for word in words]
+
+
+def _word(random: Random, script: str = "", taken: Container[str] = ()) -> str:
+    """An invented word that is not ``taken``, so that no word of the prose is learnt as a name."""
+    first, second = (script, script) if script else ("bdfgklmnprstvz", "aeiou")
+    while True:
+        word = "".join(random.choice(first) + random.choice(second) for _ in range(random.randint(2, 4)))
+        if word not in taken:
+            return word

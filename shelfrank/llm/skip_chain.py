@@ -27,26 +27,28 @@ _UNDAMPED_SWEEPS = 32
 
 
 class Graph(NamedTuple):
-    """The hashed ``features[template, node]``, and chain and skip edges as ``[end, edge]``.
+    """The hashed ``features[template, node]``, and as ``[end, edge]`` each kind of chain edges, then the skip edges.
 
     A node is the first end of one chain edge at most, and the second end of one at most. Skip edges lead from the first
     mention of a word, which stands for its hub, to each of the others. Those of one hub are consecutive.
     """
 
     features: np.ndarray
-    edges: tuple[np.ndarray, np.ndarray]
+    edges: tuple[np.ndarray, ...]
 
 
 @dataclass(frozen=True)
 class SkipChainField:
     """``weights[feature, label]`` for the ``known`` features, then a row of zeros, and ``potentials[kind, a, b]``.
 
-    Label 0 is that of a node with nothing to report.
+    Label 0 is that of a node with nothing to report. A hub also adds ``pull[label, 0]`` times its probability of a
+    label to the score of a mention. So a sure cue can count for much without a faint suspicion being magnified too.
     """
 
     known: np.ndarray
     weights: np.ndarray
     potentials: np.ndarray
+    pull: np.ndarray | float = 0.0
 
     @classmethod
     def fit(
@@ -56,26 +58,31 @@ class SkipChainField:
 
         The messages are kept from step to step, so they settle along with the parameters.
         """
-        shapes = (len(known) + 1, label_count), (len(graph.edges), label_count, label_count)
+        shapes = (len(known) + 1, label_count), (len(graph.edges), label_count, label_count), (label_count, 1)
         field = cls(known, *(np.zeros(shape, np.float32) for shape in shapes))
         features, truth = field._numbered(graph), np.eye(label_count, dtype=np.float32).take(labels, axis=1)
         messages = _Messages(graph, label_count)
         observed = np.stack([first @ second.T for first, second in messages.edge_ends(truth)])
-        seen_at, seen = np.nonzero(features < len(known))[1].copy(), features[features < len(known)].astype(np.intp)
         # Starting from the labels' shares spares every rare feature from learning that most nodes have label 0.
         shares = np.stack([np.bincount(features[0], row, len(field.weights)) for row in truth], axis=1) + 0.1
         field.weights[:] = np.log(shares) - np.log(shares).mean(axis=1, keepdims=True)
-        optimiser, precision = Adam([field.weights, field.potentials], 0.25, steps), 0.05
+        seen_at, seen = np.nonzero(features < len(known))[1].copy(), features[features < len(known)].astype(np.intp)
+        parameters = field.weights, field.potentials, field.pull
+        optimiser, precision = Adam(parameters, 0.25, steps), 0.05
         for _ in range(steps):
             tables = np.exp(field.potentials)
             messages.start(field._scores(features))
-            messages.sweep(tables)
+            messages.sweep(tables, field.pull)
             errors = (softmax(messages.beliefs, axis=0) - truth).astype(float)
             to_weights = np.stack([np.bincount(seen, row.take(seen_at), len(field.weights)) for row in errors], axis=1)
             to_potentials = -observed
             for kind, ((first, second), table) in enumerate(zip(messages.edge_ends(), tables)):
                 to_potentials[kind] += table * (first / (first * (table @ second)).sum(axis=0) @ second.T)
-            optimiser.step([to_weights + precision * field.weights, to_potentials + precision * field.potentials])
+            to_pull = (errors.take(messages.mentions, axis=1) * messages.at_hubs()).sum(axis=1, keepdims=True)
+            # A mention that gives nothing away must not count against one with a cue.
+            to_pull[0] = to_potentials[-1, 0] = to_potentials[-1, :, 0] = 0
+            slopes = to_weights, to_potentials, to_pull
+            optimiser.step([slope + precision * values for slope, values in zip(slopes, parameters)])
         return field
 
     def marginals(self, graph: Graph) -> np.ndarray:
@@ -84,7 +91,7 @@ class SkipChainField:
         messages.start(self._scores(self._numbered(graph)))
         while messages.pending.any():
             sweeps += 1
-            messages.sweep(tables, step=min(1.0, _UNDAMPED_SWEEPS / sweeps))
+            messages.sweep(tables, self.pull, step=min(1.0, _UNDAMPED_SWEEPS / sweeps))
         return softmax(messages.beliefs, axis=0)
 
     def _numbered(self, graph: Graph) -> np.ndarray:
@@ -99,9 +106,9 @@ class _Messages:
     """Belief propagation: log ``beliefs[label, node]``, and whether a node has news ``pending[route, node]``."""
 
     def __init__(self, graph: Graph, label_count: int) -> None:
-        self._chain, (hubs, others) = graph.edges
+        *self._chains, (hubs, others) = graph.edges
         opens, node_count = np.flatnonzero(opens_run(hubs)), graph.features.shape[1]
-        self._mentions, self._sizes = np.insert(others, opens, hubs[opens]), np.diff(opens, append=len(hubs)) + 1
+        self.mentions, self._sizes = np.insert(others, opens, hubs[opens]), np.diff(opens, append=len(hubs)) + 1
         self._starts = offsets_of(self._sizes)[:-1]
         self._heard = np.zeros((len(_REVERSE), label_count, node_count), np.float32)
         self.beliefs = np.zeros((label_count, node_count), np.float32)
@@ -112,36 +119,47 @@ class _Messages:
         self.beliefs = scores + self._heard.sum(axis=0)
         self.pending[:] = True
 
-    def sweep(self, tables: np.ndarray, step: float = 1.0) -> None:
+    def sweep(self, tables: np.ndarray, pull: np.ndarray | float, step: float = 1.0) -> None:
         """Pass the pending news along the chain in both directions, and then through the hubs."""
-        chain, skip = tables
-        for route, ends, towards in ((_FORWARD, self._chain, chain.T), (_BACKWARD, self._chain[::-1], chain)):
-            senders, receivers = ends.compress(self.pending[route].take(ends[0]), axis=1)
-            moved = self._deliver(route, receivers, towards @ self._told(route, senders), step)
-            if step < 1:
-                self.pending[route, senders[moved]] = True
-        has_news = np.logical_or.reduceat(self.pending[_HUB].take(self._mentions), self._starts)
-        sizes = self._sizes[has_news]
-        mentions, firsts = self._mentions[ranges(self._starts[has_news], sizes)], offsets_of(sizes)[:-1]
+        for route in (_FORWARD, _BACKWARD):
+            pending = self._take_pending(route)
+            for chain, table in zip(self._chains, tables):
+                ends, towards = (chain, table.T) if route == _FORWARD else (chain[::-1], table)
+                senders, receivers = ends.compress(pending.take(ends[0]), axis=1)
+                moved = self._deliver(route, receivers, towards @ self._told(route, senders), step)
+                if step < 1:
+                    self.pending[route, senders[moved]] = True
+        has_news = np.logical_or.reduceat(self._take_pending(_HUB).take(self.mentions), self._starts)
+        skip, sizes = tables[-1], self._sizes[has_news]
+        mentions, firsts = self.mentions[ranges(self._starts[has_news], sizes)], offsets_of(sizes)[:-1]
         others = _strongest_of_others(self._told(_HUB, mentions), sizes)
         message = skip.T @ others
         message[:, firsts] = skip @ others.take(firsts, axis=1)
-        moved = self._deliver(_HUB, mentions, message, step)
+        moved = self._deliver(_HUB, mentions, message * np.exp(pull * others), step)
         if step < 1:
             self.pending[_HUB, mentions[moved]] = True
 
+    def at_hubs(self) -> np.ndarray:
+        """The probabilities ``[label, mention]`` that the hubs hand to the ``mentions``."""
+        return _strongest_of_others(self._told(_HUB, self.mentions), self._sizes)
+
     def edge_ends(self, truth: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each kind of edge, the probabilities ``[label, edge]`` that its two ends bring to it, or the true ones.
 
         At a hub, each mention has an edge to the others taken together.
         """
-        first, second, own = (
-            self._told(route, nodes) if truth is None else truth.take(nodes, axis=1)
-            for route, nodes in enumerate((*self._chain, self._mentions))
-        )
+
+        def brought(route: int, nodes: np.ndarray) -> np.ndarray:
+            return self._told(route, nodes) if truth is None else truth.take(nodes, axis=1)
+
+        own = brought(_HUB, self.mentions)
         others = _strongest_of_others(own, self._sizes)
         own[:, self._starts], others[:, self._starts] = others[:, self._starts], own[:, self._starts]
-        return [(first, second), (others, own)]
+        return [*((brought(_FORWARD, ends[0]), brought(_BACKWARD, ends[1])) for ends in self._chains), (others, own)]
+
+    def _take_pending(self, route: int) -> np.ndarray:
+        pending, self.pending[route] = self.pending[route].copy(), False
+        return pending
 
     def _told(self, route: int, senders: np.ndarray) -> np.ndarray:
         """What nodes believe without what they have heard from those they send to."""
@@ -154,7 +172,6 @@ class _Messages:
             np.add.at(belief, receivers, change)
             np.add.at(heard, receivers, change)
         moved = np.abs(changes).max(axis=0) > _TOLERANCE
-        self.pending[route] = False
         for onward, pending in enumerate(self.pending):
             if onward != _REVERSE[route]:
                 pending[receivers[moved]] = True

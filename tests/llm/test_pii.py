@@ -9,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfrank.llm.pii import PiiSettings, fit_pii_tagger
+from shelfrank.llm.pii import PiiSettings, fit_pii_tagger, train_pii_tagger
 from shelfrank.llm.pii_examples import planted_examples
-from shelfrank.llm.pii_patterns import passes_luhn, pattern_spans
+from shelfrank.llm.pii_patterns import Span, passes_luhn, pattern_spans
 from shelfrank.llm.skip_chain import Graph, SkipChainField
 from tests.llm.corpora import ODD_TEXTS, by_id, numbered, prose, strings
 
@@ -86,6 +86,31 @@ def test_messages_are_passed_until_a_long_chain_has_settled():
     assert np.allclose(field.marginals(graph)[1], (1 + np.tanh(4) * np.tanh(3) ** nodes) / 2, atol=0.005)
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("we met Dr. Okafor there. then okafor left", "we met Dr. [NAME] there. then [NAME] left"),
+        ("my name is john smith", "my name is [NAME]"),
+        ("we met Mr. van Dijk there. the van left", "we met Mr. [NAME] there. the van left"),
+        ("we met Dr. 王伟 there. then 王伟 left", "we met Dr. [NAME] there. then [NAME] left"),
+        ("My name is 王伟。今天天气很好", "My name is [NAME]。今天天气很好"),
+        ("My name is محمد علي.", "My name is [NAME]."),
+        ("My name is דוד כהן.", "My name is [NAME]."),
+        ("we met Dr. शर्मा there", "we met Dr. [NAME] there"),
+        ("今天 天气 很好。مرحبا بالعالم", "今天 天气 很好。مرحبا بالعالم"),
+    ],
+)
+def test_a_name_needs_a_cue_but_no_capital(spark, tagger, text, expected):
+    assert redacted(spark, tagger, [text]) == [expected]
+
+
+def test_annotations_of_lower_case_words_are_learnt():
+    random = Random(5)
+    words = ["".join(random.choices("bcdfghk", k=6)) for _ in range(100)]
+    tagger = train_pii_tagger([(f"ask for {word} about {word[::-1]}s", [Span(8, 14, "name")]) for word in words])
+    assert tagger.find(strings(["ask for okafor about parcels"])) == [[(8, 14, "name", False)]]
+
+
 def test_redaction_removes_every_kind_and_nothing_else(spark, tagger):
     cases = {
         "🙂 é ann.lee@mail.example.org, 10.0.0.255 or +1 (555) 010-9999!": "🙂 é [EMAIL], [IP] or [PHONE]!",
