@@ -12,7 +12,7 @@ from shelfrank.operators.events import ingest_date
 from shelfrank.operators.prepare import ROW_ORDER, prepare, weighted_events
 from shelfrank.plans.stages import Run, Workspace, features_stage
 from shelfrank.queries import inputs
-from shelfrank.runtime import run_together, scratch_path
+from shelfrank.runtime import materialize, run_together, scratch_path
 from shelfrank.sources.tables import read_table, save_table, small_table
 from shelfrank.store.feature_store import FeatureStore, Save, version_label
 from shelfrank.store.serving import ServingTables
@@ -74,6 +74,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the serving tables, reload them, and return their numbers of rows and of keys."""
     built = features.features_from_raw(*inputs.shop(spark, data_dir))
+    built = built._replace(users=materialize(built.users))
     serving = ServingTables(spark, scratch_path(spark, "serving"))
     for _ in range(2):
         serving.publish(built)
