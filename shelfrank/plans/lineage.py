@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.features import build_features
 from shelfrank.operators.fingerprints import table_fingerprint
 from shelfrank.operators.prepare import prepare
-from shelfrank.runtime import run_together
+from shelfrank.runtime import run_together, spill
 from shelfrank.store.journal import Journal
 
 DEPENDENCIES = {
@@ -26,8 +26,11 @@ _SCHEMA = """
 
 
 def stage_tables(interactions: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
-    """The tables of :data:`DEPENDENCIES` that a run on these inputs gives."""
-    prepared = prepare(interactions, products)
+    """The tables of :data:`DEPENDENCIES` that a run on these inputs gives.
+
+    The prepared rows are stored, because each of their readers would otherwise repeat the join to the catalogue.
+    """
+    prepared = spill(prepare(interactions, products))
     return {
         "interactions": interactions,
         "products": products,

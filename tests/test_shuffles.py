@@ -57,3 +57,9 @@ def test_key_sums_equal_a_plain_window_but_split_hot_keys(spark, skewed):
     expected = skewed.select("*", F.when(F.col("key").isNotNull(), F.sum("id").over(Window.partitionBy("key"))))
     assert_rows(summed.select("id", "key", "total"), rows_of(expected))
     assert max(count for _, count in summed.groupBy(F.spark_partition_id()).count().collect()) < 1800
+
+
+def test_fingerprinted_tables_do_not_repeat_the_join_to_the_catalogue(spark, awkward_dir):
+    tables = stage_tables(*inputs.shop(spark, awkward_dir))
+    assert "Join" not in plan_of(tables["prepared"]) + plan_of(tables["categories"])
+    assert tables["features"].count() == tables["prepared"].count() > 0
