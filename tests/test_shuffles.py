@@ -59,6 +59,22 @@ def test_key_sums_equal_a_plain_window_but_split_hot_keys(spark, skewed):
     assert max(count for _, count in summed.groupBy(F.spark_partition_id()).count().collect()) < 1800
 
 
+def test_screening_shuffles_in_full_only_rows_that_may_be_copies(spark, limit_broadcasts):
+    rows = spark.range(20_200).selectExpr(
+        "id AS row_seq",
+        "sha2(string(id % 20000), 512) AS user_id",
+        "'p' AS product_id",
+        "'4' AS rating",
+        "'2026-01-02 03:04:05' AS event_timestamp",
+    )
+    limit_broadcasts(10_000)
+    with usage_of(spark) as usage:
+        accepted, rejected = screen(rows, INTERACTIONS, "row_seq")
+        assert_rows(rejected.select("row_seq", "reasons"), [(key, ["duplicate"]) for key in range(20_000, 20_200)])
+        assert accepted.count() == 20_000 and accepted.columns == rows.columns
+    assert usage.shuffled < 64 * 20_000
+
+
 def test_fingerprinted_tables_do_not_repeat_the_join_to_the_catalogue(spark, awkward_dir):
     tables = stage_tables(*inputs.shop(spark, awkward_dir))
     assert "Join" not in plan_of(tables["prepared"]) + plan_of(tables["categories"])
