@@ -10,13 +10,15 @@ from shelfrank import schemas
 from shelfrank.model import search
 from shelfrank.model.box_search import NEGATED_SCORE, SQUARED_DISTANCE, BoxSearch, Cost
 from shelfrank.model.factors import FactorModel
-from shelfrank.model.nmf import NmfSettings
+from shelfrank.model.nmf import NmfSettings, fit_model
 from shelfrank.model.recommend import Recommender, nearest_products, replies
 from shelfrank.model.search import index_products
 from shelfrank.operators.joins import measure
 from shelfrank.operators.split import Ratings
 from shelfrank.plans.training import TrainingRuns
+from shelfrank.runtime import materialize
 from tests.comparison import assert_rows, rows_of
+from tests.usage import usage_of
 
 COSTS = {"score": NEGATED_SCORE, "distance": SQUARED_DISTANCE}
 VECTOR, IDS = pa.list_(pa.float64()), pa.list_(pa.string())
@@ -149,3 +151,13 @@ def test_a_run_is_served_from_its_saved_shards(spark, table, tmp_path, limit_bro
     monkeypatch.setattr(search, "_tile", None)
     assert record["is_sharded"]
     assert_rows(runs.recommender().for_everyone(), rows_of(runs.recommendations()))
+
+
+def test_serving_a_fitted_model_collects_no_product_ids(spark, tmp_path):
+    columns = "string(id % 100) AS user_id", "sha2(string(id), 256) AS product_id", "1D + id % 5 AS rating"
+    ratings = Ratings.of(spark.range(10_000).selectExpr(*columns)).stored()
+    recommender = Recommender(fit_model(ratings, NmfSettings(max_iterations=1)).save(str(tmp_path)))
+    with usage_of(spark) as usage:
+        lists = materialize(recommender.for_everyone())
+    assert lists.count() == 500 and lists.join(ratings.seen, ["user_id", "product_id"]).isEmpty()
+    assert usage.largest_result < 32 * 10_000
