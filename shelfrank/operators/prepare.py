@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.times import to_timestamp
 from shelfrank.operators.events import as_number, rating_events
-from shelfrank.operators.joins import lookup_join, measured
+from shelfrank.operators.joins import SaltedFacts, lookup_join, measured
 from shelfrank.operators.ordering import last_per_key, number_rows
 from shelfrank.operators.scaling import Scaling, fit_columns
 from shelfrank.runtime import materialize, run_together
@@ -48,11 +48,12 @@ def event_counts(events: DataFrame) -> DataFrame:
 def weighted_catalog(weights: DataFrame, products: DataFrame) -> DataFrame:
     """The records of the products in ``weights``, such as :func:`event_counts`, each with that table's columns.
 
-    A product that the catalogue lacks gets a record without values. Null categories become ``Unknown``.
+    A product that the catalogue lacks gets a record without values. Null categories become ``Unknown``. Both tables
+    grow with the catalogue, so they are joined on the executors and neither is broadcast.
     """
-    weights = measured(weights)
-    listed = lookup_join(typed_products(products), weights, "product_id", "inner", salt="record_seq")
-    unlisted = weights.join(products.select("product_id").distinct(), "product_id", "anti")
+    weights = materialize(weights)
+    listed = SaltedFacts(typed_products(products), ["product_id"], salt="record_seq").join(weights, "inner")
+    unlisted = weights.join(products.select("product_id").distinct().hint("merge"), "product_id", "anti")
     records = listed.unionByName(unlisted, allowMissingColumns=True)
     return materialize(records.fillna({"record_seq": NO_RECORD, "category": UNKNOWN_CATEGORY}))
 

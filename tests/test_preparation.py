@@ -18,6 +18,7 @@ from shelfrank.queries import inputs, preparation
 from shelfrank.queries.inputs_sql import EVENTS, JOINED
 from shelfrank.queries.preparation_sql import SPARSITY
 from tests.comparison import assert_rows, rows_of, sql_rows
+from tests.usage import usage_of
 
 
 @pytest.fixture
@@ -161,3 +162,14 @@ def test_reach_summaries_combine_over_any_period_and_days_can_be_redone(spark, a
         FROM events WHERE CAST(received_at AS DATE) BETWEEN '2026-03-07' AND '2026-03-08' GROUP BY ALL
     """
     assert_rows(summaries.reach(date(2026, 3, 7), date(2026, 3, 8)), sql_rows(awkward_dir, expected))
+
+
+def test_weighting_the_catalogue_collects_nothing_per_product(spark):
+    product_id = "sha2(string(id), 256) AS product_id"
+    values = "'c' AS category", "'1' AS price", "'2' AS popularity_score"
+    products = spark.range(20_000).selectExpr("id AS record_seq", product_id, *values)
+    with usage_of(spark) as usage:
+        catalog = weighted_catalog(spark.range(100, 20_050).selectExpr(product_id, "id AS weight"), products)
+    assert catalog.where("record_seq = weight").count() == 19_900
+    assert catalog.where("record_seq != weight").count() == catalog.where("category = 'Unknown'").count() == 50
+    assert usage.largest_result < 32 * 20_000
