@@ -66,4 +66,5 @@ def film_catalog(films: DataFrame, ratings: DataFrame) -> DataFrame:
         derived_price(F.col("movie_id"), flags).alias("price"),
     )
     popularity = film_rating_stats(ratings).select("product_id", "popularity_score")
-    return products.join(popularity, "product_id", "left").fillna({"popularity_score": 0.0})
+    # Both sides have a row per film, so a broadcast through the driver would spare no larger shuffle.
+    return products.join(popularity.hint("merge"), "product_id", "left").fillna({"popularity_score": 0.0})

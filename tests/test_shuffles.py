@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators import joins
 from shelfrank.operators.features import FEATURE_TABLE
+from shelfrank.operators.films import film_catalog
 from shelfrank.operators.quality import INTERACTIONS
 from shelfrank.operators.quarantine import screen
 from shelfrank.plans.lineage import stage_tables
 from shelfrank.queries import inputs
 from shelfrank.runtime import materialize
+from shelfrank.schemas import GENRE_COLUMNS
 from shelfrank.store.feature_store import FeatureStore
 from tests.comparison import assert_rows, plan_of, rows_of
 from tests.usage import usage_of
@@ -79,3 +81,12 @@ def test_fingerprinted_tables_do_not_repeat_the_join_to_the_catalogue(spark, awk
     tables = stage_tables(*inputs.shop(spark, awkward_dir))
     assert "Join" not in plan_of(tables["prepared"]) + plan_of(tables["categories"])
     assert tables["features"].count() == tables["prepared"].count() > 0
+
+
+def test_the_film_catalogue_collects_nothing_per_film(spark):
+    flags = (f"0 AS {name}" for name in GENRE_COLUMNS)
+    films = spark.range(100_010).selectExpr("id AS movie_id", "'t' AS title", *flags)
+    with usage_of(spark) as usage:
+        catalog = materialize(film_catalog(films, spark.range(100_000).selectExpr("id AS item_id", "5D AS rating")))
+    assert_rows(catalog.groupBy("popularity_score").count(), [(5.0, 100_000), (0.0, 10)])
+    assert usage.largest_result < 2 * 100_000
