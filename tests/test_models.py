@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfrank import schemas
 from shelfrank.model import nmf
 from shelfrank.model.biases import BiasModel
+from shelfrank.model.evaluate import evaluate_holdout
 from shelfrank.model.factors import FactorModel
 from shelfrank.model.hybrid import hybrid_model
 from shelfrank.model.liking import LikingModel
@@ -28,6 +29,7 @@ from shelfrank.queries.serving_sql import POPULARITY_BASELINE
 from shelfrank.sources.tables import read_table, table_path
 from tests.comparison import assert_rows, rows_of, sql_rows
 from tests.dense import dense_matrix, factor_matrix, scores_of
+from tests.usage import usage_of
 
 EVENT = "row_seq bigint, user_id string, product_id string, rating double"
 
@@ -282,3 +284,13 @@ def test_every_hybrid_list_has_a_place_for_a_new_product(spark, medium_dir):
     assert all(row.is_new_product == (row.product_id not in known) for row in rows)
     assert {row.user_id for row in rows if row.is_new_product} == {row.user_id for row in rows}
     assert all(row.rank_no == 1 or row.score <= before.score for before, row in pairwise(rows))
+
+
+def test_evaluation_collects_neither_factors_nor_lists(spark):
+    pairs = spark.range(20_000).selectExpr("sha2(string(id), 256) AS user_id", "sha2(string(-id), 256) AS product_id")
+    users, products = (pairs.select(key, F.lit([2.0]).alias("factors")) for key in pairs.columns)
+    model, test = FactorModel(users, products, pairs.limit(0), rank=1), pairs.withColumn("rating", F.lit(5.0))
+    with usage_of(spark) as usage:
+        metrics = evaluate_holdout(model, test, pairs.withColumn("rank_no", F.lit(3))).first()
+    assert tuple(metrics) == pytest.approx((20_000, 20_000, 1.0, 0.2, 1.0, 0.5))
+    assert usage.largest_result < 32 * 20_000
