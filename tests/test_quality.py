@@ -7,6 +7,7 @@ from shelfrank.operators.quality import INTERACTIONS, PRODUCTS, quality_report,
 from shelfrank.operators.quarantine import quarantine
 from shelfrank.sources.tables import read_table
 from tests.comparison import assert_rows, rows_of
+from tests.usage import usage_of
 
 TYPED = """
     user_id string, product_id string, rating bigint, event_timestamp string, purchase_flag bigint, session_id string
@@ -67,3 +68,17 @@ def test_quarantine_divides_the_rows_and_the_accepted_ones_pass(spark, awkward_d
     assert_rows(accepted.union(rejected.drop("reasons")), rows_of(rows))
     result = validate(accepted, INTERACTIONS).first()
     assert result.passed and result.row_count > 0
+
+
+def test_the_report_shuffles_in_full_only_rows_that_may_be_copies(spark):
+    rows = spark.range(20_200).selectExpr("id AS row_seq", "sha2(string(id % 20000), 512) AS user_id", "'4' AS rating")
+    with usage_of(spark) as usage:
+        (report,) = quality_report({INTERACTIONS: rows}).collect()
+    assert (report.row_count, report.duplicate_rows) == (20_200, 200)
+    assert usage.shuffled < 32 * 20_000
+
+
+def test_the_report_tells_apart_different_rows_with_one_hash(table):
+    rows = table("user_id string, product_id string", ("a", None), (None, "a"), (None, None), (None, None), ("a", "b"))
+    (report,) = quality_report({INTERACTIONS: rows}).collect()
+    assert (report.row_count, report.missing_values, report.duplicate_rows) == (5, 6, 1)
