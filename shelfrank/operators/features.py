lookup_features: count the interactions once for all versions

Symptom: Every stored version, and the current table, scanned the interactions and the catalogue up to four times.
Evidence: At sf0.1 the job read 8,352,222 rows for 400,000 interactions. Product counts, hot users and their sums took 4,800,000 of them.
Fix: Take those sums once per period between saves, join the catalogue once, and give each version its share. Every version is still written in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2797 -> 2377 s, shuffle 4.50 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 8.81 -> 5.62 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 13287 -> 12375 s, shuffle 63.51 -> 62.70 GB, spill 0.00 -> 0.00 GB, read 56.94 -> 37.78 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 2397 -> 2280 s, shuffle 4.45 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 8.37 -> 5.37 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -1,15 +1,25 @@
 """Activity and mean rating of users and products, and the feature table that carries them on every prepared row."""
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.times import time_literal
 from shelfrank.operators.events import PAIR, both_sides, rating_events
 from shelfrank.operators.joins import KeySums, is_small, lookup_join, measured
-from shelfrank.operators.prepare import ROW_ORDER, SCALED_COLUMNS, Encoding, weighted_catalog, weighted_events
-from shelfrank.runtime import run_together
+from shelfrank.operators.prepare import (
+    ROW_ORDER,
+    SCALED_COLUMNS,
+    Encoding,
+    repeated_ids,
+    weighted_catalog,
+    weighted_events,
+)
+from shelfrank.runtime import materialize, run_together
 
 INTERACTION_FEATURES = ("user_id", "product_id", "rating", "price_scaled", "popularity_scaled", "category_code")
 FEATURE_COLUMNS = (
@@ -21,6 +31,8 @@ FEATURE_TABLE = """
     item_avg_rating double, item_popularity bigint
 """
 
+_SUMS = ("row_count", "rating_sum", "rating_count")
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -43,23 +55,38 @@ class Features(NamedTuple):
     items: DataFrame
 
 
+class Totals(NamedTuple):
+    """What a feature table needs to know of its events and products as a whole, before any row can be written."""
+
+    catalog: DataFrame
+    repeated_ids: DataFrame
+    user_sums: KeySums
+
+
 def row_weight(rows: DataFrame) -> Column:
     """How many prepared rows a row stands for: its ``weight`` if the table has one, or else 1."""
     return F.col("weight") if "weight" in rows.columns else F.lit(1)
 
 
 def _terms(rows: DataFrame) -> dict[str, Column]:
+    """What each row adds to the three sums. Rows that are partial sums already carry those as columns."""
+    if set(_SUMS) <= set(rows.columns):
+        return {name: F.col(name) for name in _SUMS}
     weight, rating = row_weight(rows), F.col("rating")
-    return {"row_count": weight, "rating_sum": weight * rating, "rating_count": F.when(rating.isNotNull(), weight)}
+    return dict(zip(_SUMS, (weight, weight * rating, F.when(rating.isNotNull(), weight))))
 
 
-def _activity(rows: DataFrame, entity: Entity) -> DataFrame:
+def _activity(rows: DataFrame, entity: Entity, by: Sequence[str] = ()) -> DataFrame:
     count, rating_sum, rating_count = map(F.sum, _terms(rows).values())
-    return rows.groupBy(entity.key).agg(count.alias(entity.count), (rating_sum / rating_count).alias(entity.mean))
+    return rows.groupBy(entity.key, *by).agg(count.alias(entity.count), (rating_sum / rating_count).alias(entity.mean))
+
 
+def _user_sums(rows: DataFrame, by: Sequence[str] = ()) -> KeySums:
+    return KeySums(rows, USER.key, _terms(rows), salt="row_seq", by=by)
 
-def _user_sums(rows: DataFrame) -> KeySums:
-    return KeySums(rows, USER.key, _terms(rows), salt="row_seq")
+
+def _rated_catalog(rows: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return weighted_catalog(item_features(rows, by).withColumnRenamed(ITEM.count, "weight"), products.drop("name"))
 
 
 def _with_user_features(rows: DataFrame, sums: KeySums) -> DataFrame:
@@ -72,9 +99,9 @@ def user_features(rows: DataFrame) -> DataFrame:
     return _activity(rows, USER)
 
 
-def item_features(rows: DataFrame) -> DataFrame:
-    """Per product of prepared rows or weighted events: the mean rating and the number of rows."""
-    return _activity(rows, ITEM).select(ITEM.key, ITEM.mean, ITEM.count)
+def item_features(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per product, and group of ``by``, of prepared rows or weighted events: the mean rating and the number of rows."""
+    return _activity(rows, ITEM, by).select(ITEM.key, *by, ITEM.mean, ITEM.count)
 
 
 def build_features(prepared: DataFrame) -> Features:
@@ -97,23 +124,61 @@ def build_features(prepared: DataFrame) -> Features:
     return Features(table.select(*ROW_ORDER, *FEATURE_COLUMNS), user_features(rows), items)
 
 
-def features_from_raw(interactions: DataFrame, products: DataFrame) -> Features:
+class History:
+    """The :class:`Totals` of the interactions received by each of one or more ``times``; None stands for all of them.
+
+    The times cut the events into periods. Sums are taken per period and then added up, so all times together take the
+    passes over both tables that a single one does.
+    """
+
+    def __init__(self, interactions: DataFrame, products: DataFrame, times: Collection[datetime | None]) -> None:
+        self._ends = sorted(set(times), key=lambda end: (end is None, end))
+        by_then = [F.lit(True) if end is None else F.col("received_at") <= time_literal(end) for end in self._ends]
+        period = F.coalesce(*(F.when(is_received, number) for number, is_received in enumerate(by_then)))
+        received = interactions.where(by_then[-1]).withColumn("period", period)
+        columns = ["row_seq", *PAIR, "rating", "period"]
+
+        def product_side() -> DataFrame:
+            events = rating_events(received).select(*columns)
+            sums = (F.sum(term).alias(name) for name, term in _terms(events).items())
+            from_then_on = F.explode(F.sequence("period", F.lit(len(self._ends) - 1)))
+            carried = events.groupBy(ITEM.key, "period").agg(*sums).withColumn("period", from_then_on)
+            return _rated_catalog(carried, products, by=["period"])
+
+        def user_side() -> tuple[DataFrame, KeySums]:
+            repeated = repeated_ids(products)
+            weighted = weighted_events(received, products, repeated).select(*columns, "weight")
+            return repeated, _user_sums(weighted, by=["period"])
+
+        self._catalogs, (self._repeated, self._user_sums) = run_together(products.sparkSession, product_side, user_side)
+
+    def until(self, time: datetime | None) -> Totals:
+        """The totals at one of the times."""
+        period, number = F.col("period"), self._ends.index(time)
+        catalog = materialize(self._catalogs.where(period == number).drop("period"))
+        return Totals(catalog, self._repeated, self._user_sums.where(period <= number))
+
+
+def features_from_raw(interactions: DataFrame, products: DataFrame, known: Totals | None = None) -> Features:
     """The same as ``build_features(prepare(interactions, products))``, for when the prepared rows are not stored.
 
     All that is known of a product is put together on the catalogue first, which saves the events a pass and a join.
+    If the totals of these interactions are ``known`` from a :class:`History`, only the table itself reads them.
     """
     events = rating_events(interactions).select("row_seq", *PAIR, "rating")
 
     def product_side() -> tuple[DataFrame, DataFrame]:
-        catalog = weighted_catalog(item_features(events).withColumnRenamed(ITEM.count, "weight"), products.drop("name"))
+        catalog = known.catalog if known else _rated_catalog(events, products)
         totals = catalog.groupBy(ITEM.key).agg(F.max(ITEM.mean).alias(ITEM.mean), F.sum("weight").alias(ITEM.count))
         items, encoding = run_together(events.sparkSession, lambda: measured(totals), lambda: Encoding.fit(catalog))
         records = encoding.apply(catalog).select(ITEM.key, "record_seq", *SCALED_COLUMNS.values(), "category_code")
         return items, measured(lookup_join(records, items, ITEM.key, "inner", salt="record_seq"))
 
     def user_side() -> tuple[DataFrame, DataFrame]:
-        weighted = weighted_events(interactions, products).select(*events.columns, "weight")
-        return user_features(weighted), _with_user_features(weighted, _user_sums(weighted))
+        repeated = known.repeated_ids if known else repeated_ids(products)
+        weighted = weighted_events(interactions, products, repeated).select(*events.columns, "weight")
+        sums = known.user_sums if known else _user_sums(weighted)
+        return user_features(weighted), _with_user_features(weighted, sums)
 
     (items, records), (users, rows) = run_together(events.sparkSession, product_side, user_side)
     table = lookup_join(rows, records, ITEM.key, "inner", salt="row_seq", lookup_salt="record_seq", fact_keys=events)

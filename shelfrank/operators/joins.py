@@ -4,8 +4,9 @@ A table is broadcast only after its size has been measured. Beyond the limit, ho
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from functools import partial, reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -193,18 +194,30 @@ class KeySums:
     """The sums of ``terms`` over the rows of each ``key``, to be put on those rows with a single shuffle.
 
     An ordinary key is summed by a window. A hot one is dealt into lanes by ``salt``, and its sums are broadcast.
+    Those are kept apart by the columns ``by``, which should have few values, for use with :meth:`where`.
     """
 
-    def __init__(self, rows: DataFrame, key: str, terms: Mapping[str, Column], salt: str) -> None:
-        self._key, self._terms, self._salt = key, terms, salt
+    def __init__(
+        self, rows: DataFrame, key: str, terms: Mapping[str, Column], salt: str, by: Sequence[str] = ()
+    ) -> None:
+        self._key, self._terms, self._salt, self._by = key, terms, salt, by
         self._lanes = _Lanes([key], hot_keys(rows, [key]), "lane")
         hot_rows = rows.join(F.broadcast(self._lanes.hot), F.xxhash64(key) == F.col("key_hash"), "semi")
         sums = F.struct(*(F.sum(term).alias(name) for name, term in terms.items()))
-        self._hot_sums = materialize(hot_rows.groupBy(key).agg(sums.alias("hot_sums")))
+        self._hot_sums = materialize(hot_rows.groupBy(key, *by).agg(sums.alias("hot_sums")))
+
+    def where(self, condition: Column) -> Self:
+        """The sums for only the rows that meet a ``condition`` on the ``by`` columns, without another pass."""
+        subset = copy(self)
+        subset._hot_sums = self._hot_sums.where(condition)
+        return subset
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add a column per term to the same rows, which may have gained other columns. A null key has no sums."""
-        key = F.col(self._key)
+        key, hot_sums = F.col(self._key), self._hot_sums
+        if self._by:
+            added = F.struct(*(F.sum(F.col("hot_sums")[name]).alias(name) for name in self._terms))
+            hot_sums = hot_sums.groupBy(key).agg(added.alias("hot_sums"))
         lane = Window.partitionBy(key, "lane").orderBy(self._salt)
         whole_lane = lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         sums = {name: F.when(key.isNotNull(), F.coalesce(F.col("hot_sums")[name], name)) for name in self._terms}
@@ -212,7 +225,7 @@ class KeySums:
             self._lanes.deal(rows, self._salt)
             .repartition(key, "lane")
             .withColumns({name: F.sum(term).over(whole_lane) for name, term in self._terms.items()})
-            .join(F.broadcast(self._hot_sums), self._key, "left")
+            .join(F.broadcast(hot_sums), self._key, "left")
             .withColumns(sums)
             .drop("lane", "hot_sums")
         )

@@ -106,13 +106,20 @@ def prepare(interactions: DataFrame, products: DataFrame, encoding: Encoding | N
     return prepared.select(*PREPARED_COLUMNS)
 
 
-def weighted_events(interactions: DataFrame, products: DataFrame) -> DataFrame:
+def repeated_ids(products: DataFrame) -> DataFrame:
+    """The product ids that are listed more than once, each with its number of records as its ``weight``."""
+    records = products.groupBy("product_id").agg(F.count("*").alias("weight"))
+    return measured(records.where(F.col("weight") > 1))
+
+
+def weighted_events(interactions: DataFrame, products: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """The events, each with the number of prepared rows it gives as its ``weight``.
 
     For counts and mean ratings this stands in for :func:`prepare`, and joins only the ids that are listed repeatedly.
+    Those are found here unless the :func:`repeated_ids` of ``products`` are given.
     """
-    records = products.groupBy("product_id").agg(F.count("*").alias("weight"))
-    repeated = measured(records.where(F.col("weight") > 1))
+    if repeated is None:
+        repeated = repeated_ids(products)
     events = lookup_join(rating_events(interactions), repeated, "product_id", "left", salt="row_seq")
     return events.fillna({"weight": 1})
 

@@ -28,13 +28,19 @@ def _save_calls(spark: SparkSession, data_dir: str) -> list[Row]:
     return sorted(read_table(spark, data_dir, "feature_saves").collect(), key=lambda call: call.save_seq)
 
 
-def _replay(spark: SparkSession, data_dir: str, store: FeatureStore, calls: Sequence[Row]) -> FeatureStore:
+def _replay(
+    spark: SparkSession,
+    data_dir: str,
+    store: FeatureStore,
+    calls: Sequence[Row],
+    history: features.History | None = None,
+) -> FeatureStore:
     """Save for each call the features of the interactions that had been received by then."""
     interactions, products = inputs.shop(spark, data_dir)
 
     def write(call: Row) -> Save:
         received = interactions.where(F.col("received_at") <= time_literal(call.saved_at))
-        table = features.features_from_raw(received, products).table
+        table = features.features_from_raw(received, products, history and history.until(call.saved_at)).table
         return store.write(table, call.version_label, call.saved_at)
 
     for save in run_together(spark, *(partial(write, call) for call in calls)):
@@ -141,9 +147,11 @@ def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current features and each label's last save, and answer every request from the version it names."""
     store = _new_store(spark)
     last_calls = {call.version_label: call for call in _save_calls(spark, data_dir)}
-    run_together(
-        spark,
-        lambda: _replay(spark, data_dir, store, list(last_calls.values())),
-        lambda: save_table(features.features_from_raw(*inputs.shop(spark, data_dir)).table, store.current_path),
-    )
+    history = features.History(*inputs.shop(spark, data_dir), [*(call.saved_at for call in last_calls.values()), None])
+
+    def save_current() -> None:
+        current = features.features_from_raw(*inputs.shop(spark, data_dir), history.until(None))
+        save_table(current.table, store.current_path)
+
+    run_together(spark, lambda: _replay(spark, data_dir, store, list(last_calls.values()), history), save_current)
     return store.lookup(read_table(spark, data_dir, "feature_requests"))

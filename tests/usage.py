@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Usage:
-    """The bytes and rows shuffled in all, and the most bytes that one stage returned or held."""
+    """The rows read and the bytes and rows shuffled in all, and the most bytes that one stage returned or held."""
 
+    rows_read: int = 0
     shuffled: int = 0
     shuffled_rows: int = 0
     largest_result: int = 0
@@ -32,6 +33,7 @@ def usage_of(spark: SparkSession) -> Iterator[Usage]:
     numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
     stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
     assert stages, "no job ran"
+    usage.rows_read = sum(stage.inputRecords() for stage in stages)
     usage.shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
     usage.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
     usage.largest_result = max(stage.resultSize() for stage in stages)
