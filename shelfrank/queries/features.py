read_feature_version: share the counting passes between saves

Symptom: Replaying five saves scanned the interactions 18 times and the catalogue 20 times.
Evidence: On 4,000,000 interactions the job read 74,962,017 rows. Product counts, hot users and their sums, taken anew for each save, were 52,000,000 of them.
Fix: A replay takes those sums once for all its saves. Every save is still written in full and registered in order. Listing and comparing versions use the same replay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1874 -> 1636 s, shuffle 3.04 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 3.09 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 9836 -> 8194 s, shuffle 45.03 -> 44.52 GB, spill 0.00 -> 0.00 GB, read 45.50 -> 25.85 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 369 -> 470 MB; with hot keys, at 1 GB of input CPU 1938 -> 1455 s, shuffle 3.10 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 2.95 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -35,12 +35,17 @@ def _replay(
     calls: Sequence[Row],
     history: features.History | None = None,
 ) -> FeatureStore:
-    """Save for each call the features of the interactions that had been received by then."""
+    """Save for each call the features of the interactions that had been received by then.
+
+    The saves share one ``history``, which is made here unless one that covers their times is given.
+    """
     interactions, products = inputs.shop(spark, data_dir)
+    if calls and history is None:
+        history = features.History(interactions, products, [call.saved_at for call in calls])
 
     def write(call: Row) -> Save:
         received = interactions.where(F.col("received_at") <= time_literal(call.saved_at))
-        table = features.features_from_raw(received, products, history and history.until(call.saved_at)).table
+        table = features.features_from_raw(received, products, history.until(call.saved_at)).table
         return store.write(table, call.version_label, call.saved_at)
 
     for save in run_together(spark, *(partial(write, call) for call in calls)):

@@ -5,10 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank import schemas
 from shelfrank.functions.times import time_literal
 from shelfrank.operators.features import History, features_from_raw
 from shelfrank.queries import features, features_sql
-from shelfrank.sources.tables import read_table
+from shelfrank.sources.tables import read_table, table_path
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.usage import usage_of
 
@@ -54,3 +55,25 @@ def test_lookups_count_the_interactions_once_for_all_versions(spark, small_dir):
         assert_matches_sql(features.lookup_features(spark, small_dir), features_sql.LOOKUP_FEATURES, small_dir)
     # Each table is written and searched. Three passes are shared, and a fourth allows for the small inputs.
     assert usage.rows_read < (2 * tables + 4) * read_table(spark, small_dir, "raw_interactions").count()
+
+
+def test_replayed_saves_count_the_interactions_once(spark, small_dir):
+    saves = read_table(spark, small_dir, "feature_saves").count()
+    with usage_of(spark) as usage:
+        version = features.read_feature_version(spark, small_dir)
+    assert_matches_sql(version, features_sql.READ_FEATURE_VERSION, small_dir)
+    assert usage.rows_read < (saves + 4) * read_table(spark, small_dir, "raw_interactions").count()
+
+
+def test_replaying_no_saves_gives_no_rows(spark, table, tmp_path):
+    for name in ("feature_saves", "raw_interactions", "raw_products"):
+        table(schemas.TABLES[name]).write.parquet(table_path(str(tmp_path), name))
+    assert_rows(features.read_feature_version(spark, str(tmp_path)), [])
+
+
+def test_rows_after_the_last_save_change_nothing_without_broadcasts(shop, limit_broadcasts):
+    interactions, products = shop
+    received = interactions.where(F.col("received_at") <= time_literal(DAYS[2]))
+    alone = rows_of(features_from_raw(received, products).table)
+    limit_broadcasts(1)
+    assert_rows(features_from_raw(received, products, History(*shop, DAYS[1:3]).until(DAYS[2])).table, alone)
